@@ -17,14 +17,14 @@ from ridewire.functions.columns import as_column
 
 DEFAULT_TIME_ZONE = "America/New_York"
 
-# The NTZ epoch is written as text: a Python datetime literal would become an
-# instant in the session zone.
-_NTZ_EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+def _ntz_epoch() -> Column:
+    # Written as text: a Python datetime literal would become an instant in the session zone.
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
 def utc_wall_clock(instant: Column | str) -> Column:
     """The UTC wall clock of an instant as ``TIMESTAMP_NTZ``, exact to the microsecond."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(instant)), _NTZ_EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(instant)), _ntz_epoch())
 
 
 def to_local_timestamp(instant: Column | str, time_zone: Column | str = DEFAULT_TIME_ZONE) -> Column:
