@@ -7,12 +7,18 @@ new file and an edited file under a loaded name is not.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.functions import IN_PROGRESS_NAME, file_basename, is_activity_candidate, rider_from_path
 
 
+# Columns of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
 def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Read ``<root>/rider_id=N/...`` as a binary file source, in the listing's column layout.
 
@@ -20,15 +26,40 @@ def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False)
     ``archive/``; the rider folder is parsed from the path and ``activity_manifest``
     keeps only files directly inside a rider folder. The source skips names starting
     with ``_`` or ``.``, as Spark's file sources do.
+
+    The binary file source yields no row for a zero-byte file. In batch mode those
+    files are recovered from the source's own listing (held by Spark's file index on
+    the driver), so a load can report them; only their paths travel, never content.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA) if streaming else spark.read
     df = reader.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return df.select(
+    listed = df.select(
         "path",
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
-        rider_from_path("path").alias("rider_id"),
+    )
+    if not streaming:
+        listed = listed.unionByName(_zero_byte_files(spark, df))
+    return listed.withColumn("rider_id", rider_from_path("path"))
+
+
+def _zero_byte_files(spark: SparkSession, binary: DataFrame) -> DataFrame:
+    """Files in the source's listing that produced no row: the zero-byte ones."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    uris = binary.inputFiles()
+    paths = [str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(u)).toString()) for u in uris]
+    listing = spark.createDataFrame([(p,) for p in paths], "path STRING")
+    missing = [r["path"] for r in listing.join(binary.select("path"), "path", "left_anti").collect()]
+    rows = []
+    for p in missing:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        status = hp.getFileSystem(conf).getFileStatus(hp)
+        modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, tz=dt.timezone.utc)
+        rows.append((p, modified, int(status.getLen()), b""))
+    return spark.createDataFrame(
+        rows, "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
     )
 
 
