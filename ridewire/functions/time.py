@@ -17,6 +17,7 @@ from ridewire.functions.columns import as_column
 
 DEFAULT_TIME_ZONE = "America/New_York"
 
+
 def _ntz_epoch() -> Column:
     # Written as text: a Python datetime literal would become an instant in the session zone.
     return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
@@ -30,10 +31,12 @@ def utc_wall_clock(instant: Column | str) -> Column:
 def to_local_timestamp(instant: Column | str, time_zone: Column | str = DEFAULT_TIME_ZONE) -> Column:
     """Wall-clock time of ``instant`` in ``time_zone`` (IANA name or a string Column), daylight saving applied.
 
-    Null instants stay null. ``time_zone`` may vary per row, e.g. a rider profile column.
+    ``from_utc_timestamp`` shifts the epoch value by the zone's offset at that instant
+    (no session zone involved); the shifted epoch microseconds are then laid on the NTZ
+    epoch. Null instants stay null; ``time_zone`` may vary per row.
     """
     zone = time_zone if isinstance(time_zone, Column) else F.lit(time_zone)
-    return F.convert_timezone(F.lit("UTC"), zone, utc_wall_clock(instant))
+    return utc_wall_clock(F.from_utc_timestamp(as_column(instant), zone))
 
 
 def local_date(local_ts: Column | str) -> Column:
