@@ -202,20 +202,19 @@ def period_zone_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_statistics_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Period page labels of the report year per rider."""
-    aug = _augmented(spark, data_dir)
-    training = marts.daily_training(aug)
+    """Period page labels of the report year per rider, from one daily rollup of the samples."""
+    rollup = marts.daily_rollup(_augmented(spark, data_dir))
+    training = marts.training_from_rollup(rollup)
     riders = reports.riders_of(training)
     totals = reports.training_totals(training, riders, REPORT_YEAR)
-    perf = reports.performance_totals(aug, riders, REPORT_YEAR)
-    zones = reports.period_zone_distribution(_zones_from(aug), riders, REPORT_YEAR)
+    perf = reports.performance_from_rollup(rollup, riders, REPORT_YEAR)
+    zones = reports.period_zone_distribution(marts.zones_from_rollup(rollup), riders, REPORT_YEAR)
     return pages.global_statistics_page(totals, perf, zones)
 
 
 def rider_all_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time totals, performance figures and latest date per rider."""
-    aug = _augmented(spark, data_dir)
-    return reports.rider_summary(marts.daily_training(aug), aug)
+    return reports.rider_summary(marts.daily_rollup(_augmented(spark, data_dir)))
 
 
 def rider_yearly_training_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +239,8 @@ def rider_yearly_zone_distribution(spark: SparkSession, data_dir: str) -> DataFr
 
 def _derived(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     aug = _augmented(spark, data_dir)
-    return aug, marts.daily_training(aug), _zones_from(aug)
+    rollup = marts.daily_rollup(aug)
+    return aug, marts.training_from_rollup(rollup), marts.zones_from_rollup(rollup)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

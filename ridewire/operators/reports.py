@@ -197,6 +197,29 @@ def performance_totals(augmented: DataFrame, riders: DataFrame, year: int | None
     return riders.join(per_rider, list(keys), "left").select(*keys, *PERFORMANCE_COLUMNS)
 
 
+def performance_from_rollup(rollup: DataFrame, riders: DataFrame, year: int | None,
+                            keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
+    """``performance_totals`` from ``marts.daily_rollup``: sample means as summed daily sums
+    over summed daily counts, maxima of daily maxima."""
+    period = filter_year(rollup, year)
+
+    def mean(total: str, count: str):
+        return F.try_divide(F.sum(total).cast("double"), F.sum(count))
+
+    agg = period.groupBy(*keys).agg(
+        F.max("_max_hr").alias("_max_hr"),
+        mean("_sum_hr", "_n_hr").alias("_avg_hr"),
+        F.max("_max_cadence").alias("_max_cad"),
+        mean("_sum_cadence", "_n_cadence").alias("_avg_cad"),
+        F.max("_max_power").alias("_max_pw"),
+        mean("_sum_power", "_n_power").alias("_avg_pw"),
+        F.max("_max_speed_kmh").alias("_max_sp"),
+        mean("_sum_speed_kmh", "_n_speed").alias("_avg_sp"),
+    )
+    per_rider = agg.select(*keys, *_performance_rounding())
+    return riders.join(per_rider, list(keys), "left").select(*keys, *PERFORMANCE_COLUMNS)
+
+
 def _zone_percentages(summed: DataFrame, keys: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     """Five rows per group from summed band counts, on a 0-100 scale at 2 places."""
     counts = [f"_s{k}" for k in range(1, N_ZONES + 1)]
@@ -270,11 +293,15 @@ def yearly_zone_distribution(zones: DataFrame, keys: tuple[str, ...] = ("rider_i
     return _zone_percentages(summed, keys, ("year",))
 
 
-def rider_summary(training: DataFrame, augmented: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
-    """One all-time row per rider: training totals, performance figures and latest date."""
+def rider_summary(rollup: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
+    """One all-time row per rider from ``marts.daily_rollup``: training totals, performance
+    figures and latest date, all from one aggregation of the samples."""
+    from ridewire.operators.marts import training_from_rollup
+
+    training = training_from_rollup(rollup, keys)
     riders = riders_of(training, keys)
     totals = training_totals(training, riders, None, keys)
-    perf = performance_totals(augmented, riders, None, keys)
+    perf = performance_from_rollup(rollup, riders, None, keys)
     latest = training.where(F.col("date").isNotNull()).groupBy(*keys).agg(F.max("date").alias("latest_date"))
     return (
         totals.join(perf, list(keys), "left")

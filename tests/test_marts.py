@@ -115,3 +115,17 @@ def test_zone_counts_add_up_and_survive_repartitioning(aug):
     totals = {r["date"]: sum(r[f"time_zone_{k}"] for k in range(1, 6)) for r in zones.collect()}
     hr_days = aug.where("heart_rate IS NOT NULL").groupBy("date").count().collect()
     assert totals == {r["date"]: r["count"] for r in hr_days}
+
+
+def test_rollup_gives_the_same_marts_and_figures(aug):
+    rollup = marts.daily_rollup(aug)
+    assert sorted(tuple(r) for r in marts.training_from_rollup(rollup).collect()) == sorted(
+        tuple(r) for r in marts.daily_training(aug).collect()
+    )
+    assert sorted(tuple(r) for r in marts.zones_from_rollup(rollup).collect()) == sorted(
+        tuple(r) for r in marts.daily_zones(enrich.hr_intensity(aug)).collect()
+    )
+    riders = reports.riders_of(marts.daily_training(aug))
+    for year in (None, 2023, 2024, 2022):
+        assert reports.performance_from_rollup(rollup, riders, year).collect() == \
+            reports.performance_totals(aug, riders, year).collect()
