@@ -204,12 +204,7 @@ def period_zone_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_statistics_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period page labels of the report year per rider, from one daily rollup of the samples."""
     rollup = marts.daily_rollup(_augmented(spark, data_dir))
-    training = marts.training_from_rollup(rollup)
-    riders = reports.riders_of(training)
-    totals = reports.training_totals(training, riders, REPORT_YEAR)
-    perf = reports.performance_from_rollup(rollup, riders, REPORT_YEAR)
-    zones = reports.period_zone_distribution(marts.zones_from_rollup(rollup), riders, REPORT_YEAR)
-    return pages.global_statistics_page(totals, perf, zones)
+    return pages.global_statistics_page_from_summary(reports.period_summary(rollup, REPORT_YEAR))
 
 
 def rider_all_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:

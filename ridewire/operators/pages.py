@@ -69,3 +69,20 @@ def training_details_page(metrics: DataFrame, zone_rows: DataFrame,
         *_figure_labels(),
         *[F.col(f"zone_{k}") for k in range(1, N_ZONES + 1)],
     )
+
+
+def global_statistics_page_from_summary(summary: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
+    """Period page labels per rider from ``reports.period_summary``: one aggregation of
+    rider-days instead of three reports and two joins."""
+    from ridewire.operators.reports import zone_percentage_columns
+
+    with_zones = summary.select("*", *zone_percentage_columns(summary))
+    return with_zones.select(
+        *keys,
+        integer_text("total_sessions", separators=True).alias("sessions"),
+        one_place("total_distance_km", " km", separators=True).alias("total_distance"),
+        one_place("avg_distance_km", " km").alias("avg_distance"),
+        format_duration("avg_duration_seconds").alias("avg_duration"),
+        *_figure_labels(),
+        *[one_place(F.col(f"`Zone {k}`"), "%").alias(f"zone_{k}") for k in range(1, N_ZONES + 1)],
+    )

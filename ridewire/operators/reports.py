@@ -293,20 +293,76 @@ def yearly_zone_distribution(zones: DataFrame, keys: tuple[str, ...] = ("rider_i
     return _zone_percentages(summed, keys, ("year",))
 
 
+def period_summary(rollup: DataFrame, year: int | None, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
+    """Training totals, performance figures, zone sums and latest date of a period, per rider,
+    in one conditional aggregation over ``marts.daily_rollup``.
+
+    Every rider with a rollup row gets a row; figures over an empty period are null (0
+    sessions). Results equal ``training_totals``, ``performance_totals`` and the band
+    sums behind ``period_zone_distribution``, at the cost of one shuffle of rider-days.
+    """
+    from ridewire.functions import seconds_of_day
+
+    if year is None:
+        in_period = F.lit(True)
+    else:
+        first, last = year_bounds(year)
+        in_period = F.col("date").between(F.lit(first), F.lit(last))
+    dated = in_period & F.col("date").isNotNull()
+    # The daily distance and duration, as the training mart rounds and computes them.
+    distance = round_half_away(F.col("_sum_speed_ms") / 1000, 1)
+    duration = (seconds_of_day("_last") - seconds_of_day("_first")).cast("bigint")
+
+    def when_in(c):
+        return F.when(in_period, c)
+
+    def mean(total: str, count: str):
+        return F.try_divide(F.sum(when_in(F.col(total))).cast("double"), F.sum(when_in(F.col(count))))
+
+    has_zone = dated & (F.col("_n_zone") > 0)
+    agg = rollup.groupBy(*keys).agg(
+        F.count_if(dated).alias("total_sessions"),
+        F.sum(when_in(distance).cast("decimal(20,1)")).alias("_dist"),
+        F.count(when_in(distance)).alias("_n_dist"),
+        F.avg(when_in(duration)).alias("avg_duration_seconds"),
+        F.max(when_in(F.col("_max_hr"))).alias("_max_hr"),
+        mean("_sum_hr", "_n_hr").alias("_avg_hr"),
+        F.max(when_in(F.col("_max_cadence"))).alias("_max_cad"),
+        mean("_sum_cadence", "_n_cadence").alias("_avg_cad"),
+        F.max(when_in(F.col("_max_power"))).alias("_max_pw"),
+        mean("_sum_power", "_n_power").alias("_avg_pw"),
+        F.max(when_in(F.col("_max_speed_kmh"))).alias("_max_sp"),
+        mean("_sum_speed_kmh", "_n_speed").alias("_avg_sp"),
+        *[F.sum(F.when(has_zone, F.col(f"_z{k}"))).alias(f"_s{k}") for k in range(1, N_ZONES + 1)],
+        F.max(F.when(F.col("date").isNotNull(), F.col("date"))).alias("latest_date"),
+    )
+    return agg.select(
+        *keys,
+        F.col("total_sessions").cast("bigint"),
+        round_half_away(F.col("_dist").cast("double"), 2).alias("total_distance_km"),
+        round_half_away(F.try_divide(F.col("_dist").cast("double"), F.col("_n_dist")), 2).alias("avg_distance_km"),
+        "avg_duration_seconds",
+        *_performance_rounding(),
+        *[f"_s{k}" for k in range(1, N_ZONES + 1)],
+        "latest_date",
+    )
+
+
+def zone_percentage_columns(summary: DataFrame) -> list:
+    """0-100 shares at 2 places from the band sums of ``period_summary``, as ``Zone k`` columns."""
+    counts = [f"_s{k}" for k in range(1, N_ZONES + 1)]
+    total = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
+    return [
+        round_half_away(F.try_divide(F.col(c).cast("double"), total.cast("double")) * 100, 2).alias(f"Zone {k}")
+        for k, c in enumerate(counts, start=1)
+    ]
+
+
 def rider_summary(rollup: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """One all-time row per rider from ``marts.daily_rollup``: training totals, performance
-    figures and latest date, all from one aggregation of the samples."""
-    from ridewire.operators.marts import training_from_rollup
-
-    training = training_from_rollup(rollup, keys)
-    riders = riders_of(training, keys)
-    totals = training_totals(training, riders, None, keys)
-    perf = performance_from_rollup(rollup, riders, None, keys)
-    latest = training.where(F.col("date").isNotNull()).groupBy(*keys).agg(F.max("date").alias("latest_date"))
-    return (
-        totals.join(perf, list(keys), "left")
-        .join(latest, list(keys), "left")
-        .select(*keys, *TRAINING_TOTAL_COLUMNS, *PERFORMANCE_COLUMNS, "latest_date")
+    figures and latest date, from one aggregation of the samples and one of rider-days."""
+    return period_summary(rollup, None, keys).select(
+        *keys, *TRAINING_TOTAL_COLUMNS, *PERFORMANCE_COLUMNS, "latest_date"
     )
 
 

@@ -129,3 +129,23 @@ def test_rollup_gives_the_same_marts_and_figures(aug):
     for year in (None, 2023, 2024, 2022):
         assert reports.performance_from_rollup(rollup, riders, year).collect() == \
             reports.performance_totals(aug, riders, year).collect()
+
+
+def test_period_summary_equals_the_three_reports(aug):
+    rollup = marts.daily_rollup(aug)
+    training = marts.daily_training(aug)
+    zones = marts.daily_zones(enrich.hr_intensity(aug))
+    riders = reports.riders_of(training)
+    for year in (None, 2023, 2024, 2022):
+        summary = reports.period_summary(rollup, year).collect()[0]
+        totals = reports.training_totals(training, riders, year).collect()[0]
+        perf = reports.performance_totals(aug, riders, year).collect()[0]
+        for c in reports.TRAINING_TOTAL_COLUMNS:
+            assert summary[c] == totals[c], (year, c)
+        for c in reports.PERFORMANCE_COLUMNS:
+            assert summary[c] == perf[c], (year, c)
+        shares = {r["zone_name"]: r["percentage"]
+                  for r in reports.period_zone_distribution(zones, riders, year).collect()}
+        wide = reports.period_summary(rollup, year).select(*reports.zone_percentage_columns(
+            reports.period_summary(rollup, year))).collect()[0]
+        assert [wide[f"Zone {k}"] for k in range(1, 6)] == [shares[f"Zone {k}"] for k in range(1, 6)]
