@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridewire.plans.ingest import STATUS_COLUMNS, status_rows
 from ridewire.sources import decode, manifest
-from ridewire.sources.tables import RAW_SAMPLES_SCHEMA
+from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, new_staging_dir
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,13 @@ def stream_ingest(spark: SparkSession, arrivals: DataFrame, loaded: DataFrame, p
                   available_now: bool = True):
     """Start the ingest stream over ``arrivals`` (a streaming binary file listing).
 
-    ``loaded`` holds (rider_id, file_name) loaded before the stream starts; it is a
-    static table joined to each micro-batch. Returns the ``StreamingQuery``.
+    ``loaded`` holds (rider_id, file_name) loaded before the stream starts. It is
+    written once to a staging table, so each micro-batch joins a small stored table
+    instead of re-deriving the names from the raw samples. Returns the ``StreamingQuery``.
     """
+    staged = new_staging_dir(spark, "loaded-names")
+    loaded.select("rider_id", "file_name").write.parquet(staged)
+    loaded = spark.read.parquet(staged)
     completed = manifest.completed_files(manifest.activity_manifest(arrivals, with_content=True))
     fresh = completed.join(loaded, ["rider_id", "file_name"], "left_anti")
     decoded = decode.decode_files(fresh)
