@@ -69,16 +69,46 @@ def renamed_copy_loads(samples: DataFrame, keys: tuple[str, ...] = ("rider_id",)
 
     One row per file in a group of two or more: copies (files in the group) and
     group_file (the smallest name in the group, by byte order).
+
+    Files first group by fingerprint; each member is then confirmed against the group's
+    smallest file by joining their distinct rows with multiplicities (nulls equal to
+    nulls), so a fingerprint collision cannot report a false copy. The confirmation reads
+    only the samples of files that share a fingerprint with another file.
     """
     prints = file_fingerprints(samples, keys)
     w = Window.partitionBy(*keys, "_n", "_h1", "_h2")
     grouped = prints.select(
         *keys,
         "file_name",
-        F.count(F.lit(1)).over(w).alias("copies"),
+        F.count(F.lit(1)).over(w).alias("_members"),
         F.min("file_name").over(w).alias("group_file"),
+    ).where(F.col("_members") >= 2)
+
+    members = grouped.select(*keys, "file_name", "group_file")
+    candidate_rows = samples.join(members.select(*keys, "file_name"), [*keys, "file_name"], "left_semi")
+    counted = candidate_rows.groupBy(*keys, "file_name", *SAMPLE_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
+    mine = counted.join(members, [*keys, "file_name"]).where(F.col("file_name") != F.col("group_file"))
+    rep = counted.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys],
+        F.col("file_name").alias("_r_file"),
+        *[F.col(c).alias(f"_r_{c}") for c in SAMPLE_VALUE_COLUMNS],
+        F.col("_m").alias("_r_m"),
     )
-    return grouped.where(F.col("copies") >= 2)
+    cond = [mine[k] == rep[f"_r_{k}"] for k in keys] + [mine["group_file"] == rep["_r_file"]]
+    cond += [mine[c].eqNullSafe(rep[f"_r_{c}"]) for c in SAMPLE_VALUE_COLUMNS]
+    matched = mine.join(rep, cond, "left").select(
+        *keys, "file_name", "group_file", (F.col("_m") == F.col("_r_m")).alias("_same")
+    )
+    confirmed = (
+        matched.groupBy(*keys, "file_name", "group_file")
+        .agg(F.bool_and(F.coalesce("_same", F.lit(False))).alias("_ok"))
+        .where("_ok")
+        .select(*keys, "file_name", "group_file")
+    )
+    representatives = confirmed.select(*keys, F.col("group_file").alias("file_name"), "group_file").distinct()
+    group = confirmed.unionByName(representatives)
+    wg = Window.partitionBy(*keys, "group_file")
+    return group.select(*keys, "file_name", F.count(F.lit(1)).over(wg).alias("copies"), "group_file")
 
 
 def duplicate_content_files(completed: DataFrame) -> DataFrame:

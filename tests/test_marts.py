@@ -149,3 +149,17 @@ def test_period_summary_equals_the_three_reports(aug):
         wide = reports.period_summary(rollup, year).select(*reports.zone_percentage_columns(
             reports.period_summary(rollup, year))).collect()[0]
         assert [wide[f"Zone {k}"] for k in range(1, 6)] == [shares[f"Zone {k}"] for k in range(1, 6)]
+
+
+def test_renamed_copies_are_confirmed_exactly(spark):
+    from ridewire.operators import inventory
+
+    base = [(1, "a.fit", None, 100, 200, 80, 5.0, None), (1, "a.fit", None, 100, 200, 80, 5.0, None)]
+    rows = base + [(1, "copy of a.fit", *r[2:]) for r in base]
+    # Same values once each, and nulls in different places: not copies of a.fit.
+    rows += [(1, "b.fit", None, 100, 200, 80, 5.0, None)]
+    rows += [(1, "c.fit", None, 100, 200, 80, None, 5.0), (1, "c.fit", None, 100, 200, 80, None, 5.0)]
+    rows += [(2, "a.fit", *base[0][2:]), (2, "a.fit", *base[0][2:])]
+    df = spark.createDataFrame(rows, RAW_SAMPLES_SCHEMA)
+    got = sorted(tuple(r) for r in inventory.renamed_copy_loads(df).collect())
+    assert got == [(1, "a.fit", 2, "a.fit"), (1, "copy of a.fit", 2, "a.fit")]
