@@ -93,7 +93,8 @@ def ingest_activity_files(spark: SparkSession, files: DataFrame, paths: IngestPa
     staging = new_staging_dir(spark, "ingest")
 
     pending = files_to_load(spark, files, paths)
-    decode.decode_files(pending).write.mode("overwrite").parquet(f"{staging}/decoded")
+    with decode.small_arrow_batches(spark):
+        decode.decode_files(pending).write.mode("overwrite").parquet(f"{staging}/decoded")
     decoded = spark.read.schema(decode.DECODED_SCHEMA).parquet(f"{staging}/decoded")
 
     decode.decoded_samples(decoded).select(

@@ -138,7 +138,8 @@ def upsert_daily_marts(spark: SparkSession, completed: DataFrame, raw: DataFrame
         _write_mart(marts.daily_training(raw_aug), train_path)
         _write_mart(marts.daily_zones(enrich.hr_intensity(raw_aug)), zone_path)
     staging = new_staging_dir(spark, "upsert")
-    new_loaded_samples(completed, raw).write.mode("overwrite").parquet(f"{staging}/new_samples")
+    with decode.small_arrow_batches(spark):
+        new_loaded_samples(completed, raw).write.mode("overwrite").parquet(f"{staging}/new_samples")
     fresh_aug = enrich.augment_records(spark.read.parquet(f"{staging}/new_samples"))
     fresh_aug.select("rider_id", "date").distinct().write.mode("overwrite").parquet(f"{staging}/keys")
     keys = spark.read.parquet(f"{staging}/keys")

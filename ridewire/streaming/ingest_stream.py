@@ -48,13 +48,14 @@ def stream_ingest(spark: SparkSession, arrivals: DataFrame, loaded: DataFrame, p
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            samples = decode.decoded_samples(batch).select(
-                *[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields]
-            )
-            samples.write.mode("overwrite").parquet(f"{paths.samples}/batch_id={batch_id}")
-            status_rows(decode.decoded_status(batch)).write.mode("overwrite").parquet(
-                f"{paths.status}/batch_id={batch_id}"
-            )
+            with decode.small_arrow_batches(spark):
+                samples = decode.decoded_samples(batch).select(
+                    *[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields]
+                )
+                samples.write.mode("overwrite").parquet(f"{paths.samples}/batch_id={batch_id}")
+                status_rows(decode.decoded_status(batch)).write.mode("overwrite").parquet(
+                    f"{paths.status}/batch_id={batch_id}"
+                )
         finally:
             batch.unpersist()
 
