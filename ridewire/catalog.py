@@ -371,6 +371,7 @@ def initial_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
+    from ridewire.plans import refresh
     from ridewire.sources.tables import new_staging_dir
     from ridewire.streaming import marts_stream
 
@@ -378,7 +379,7 @@ def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     samples = marts_stream.raw_sample_stream(spark, data_dir, name_glob="ride_samples.parquet")
     query = marts_stream.stream_daily_mart(spark, samples, mart, f"{root}/{mart}", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/{mart}")
+    return refresh.read_mart(spark, f"{root}/{mart}")
 
 
 def stream_daily_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,15 @@ def month_of(date: Column | str) -> Column:
     return F.coalesce(F.substring(d.cast("string"), 1, 7), F.lit("none"))
 
 
-def _write_mart(df: DataFrame, path: str) -> None:
-    df.withColumn(MONTH_COLUMN, month_of("date")).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
+def write_mart(df: DataFrame, path: str) -> None:
+    """Write a mart partitioned by month.
+
+    The rebalance hint lets AQE gather each month's rows into few tasks, splitting
+    large months and merging small ones, so a month is a handful of files rather than
+    one file per writing task.
+    """
+    with_month = df.withColumn(MONTH_COLUMN, month_of("date")).hint("rebalance", MONTH_COLUMN)
+    with_month.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -50,8 +57,8 @@ def rebuild_derived_tables(spark: SparkSession, raw: DataFrame, warehouse: str)
     staging = f"{warehouse}/_staging-{uuid.uuid4().hex}"
     enrich.augment_records(raw).write.mode("overwrite").parquet(f"{staging}/augmented_data")
     aug = spark.read.parquet(f"{staging}/augmented_data")
-    _write_mart(marts.daily_training(aug), f"{staging}/training")
-    _write_mart(marts.daily_zones(enrich.hr_intensity(aug)), f"{staging}/zone")
+    write_mart(marts.daily_training(aug), f"{staging}/training")
+    write_mart(marts.daily_zones(enrich.hr_intensity(aug)), f"{staging}/zone")
     counts = {}
     for name in DERIVED_TABLES:
         counts[name] = spark.read.parquet(f"{staging}/{name}").count()
@@ -105,7 +112,7 @@ def _recompute(raw_aug: DataFrame, fresh_aug: DataFrame, keys: DataFrame) -> Dat
     return old.unionByName(old_null).unionByName(fresh_aug)
 
 
-def _merge_months(spark: SparkSession, stored_path: str, recomputed: DataFrame, keys: DataFrame,
+def merge_months(spark: SparkSession, stored_path: str, recomputed: DataFrame, keys: DataFrame,
                   staging: str) -> None:
     """Replace affected rider-days in a month-partitioned mart, rewriting only affected months."""
     months = keys.select(month_of("date").alias(MONTH_COLUMN)).distinct()
@@ -115,7 +122,7 @@ def _merge_months(spark: SparkSession, stored_path: str, recomputed: DataFrame,
     kept = in_months.join(keys, cond, "left_anti")
     merged = kept.unionByName(recomputed.withColumn(MONTH_COLUMN, month_of("date")))
     merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.parquet(staging).hint("rebalance", MONTH_COLUMN)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -135,8 +142,8 @@ def upsert_daily_marts(spark: SparkSession, completed: DataFrame, raw: DataFrame
     train_path, zone_path = f"{warehouse}/training", f"{warehouse}/zone"
     raw_aug = enrich.augment_records(raw)
     if not (table_exists(spark, train_path) and table_exists(spark, zone_path)):
-        _write_mart(marts.daily_training(raw_aug), train_path)
-        _write_mart(marts.daily_zones(enrich.hr_intensity(raw_aug)), zone_path)
+        write_mart(marts.daily_training(raw_aug), train_path)
+        write_mart(marts.daily_zones(enrich.hr_intensity(raw_aug)), zone_path)
     staging = new_staging_dir(spark, "upsert")
     with decode.small_arrow_batches(spark):
         new_loaded_samples(completed, raw).write.mode("overwrite").parquet(f"{staging}/new_samples")
@@ -145,9 +152,9 @@ def upsert_daily_marts(spark: SparkSession, completed: DataFrame, raw: DataFrame
     keys = spark.read.parquet(f"{staging}/keys")
     if keys.limit(1).count() > 0:
         samples = _recompute(raw_aug, fresh_aug, keys)
-        _merge_months(spark, train_path, marts.daily_training(samples), keys, f"{staging}/training")
+        merge_months(spark, train_path, marts.daily_training(samples), keys, f"{staging}/training")
         zone_keys = keys.where(F.col("date").isNotNull())
-        _merge_months(
+        merge_months(
             spark, zone_path, marts.daily_zones(enrich.hr_intensity(samples)), zone_keys, f"{staging}/zone"
         )
     return read_mart(spark, train_path)

@@ -6,8 +6,11 @@ so a stop and restart resumes with the same state. No watermark is set: late sam
 for old dates update those dates and nothing is dropped for lateness, at the cost of
 keeping one aggregate buffer per rider-day in the state store.
 
-Each trigger emits the complete mart, which is written to a fresh folder and swapped
-into place, so readers always see a whole mart.
+Each trigger emits only the rider-days whose aggregates changed (update mode). They
+are merged into the stored mart, which is partitioned by month: only the months holding
+changed rider-days are rewritten, with dynamic partition overwrite from a staged copy,
+and every other file stays as it is. A replayed micro-batch merges the same rows again,
+which leaves the same table.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewire.operators import enrich, marts
-from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, replace_folder
+from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, table_exists
 
 MART_BUILDERS = {
     "training": lambda aug: marts.daily_training(aug),
@@ -40,16 +43,23 @@ def stream_daily_mart(spark: SparkSession, samples: DataFrame, mart: str, table_
     """Start a streaming query maintaining ``mart`` ('training' or 'zone') at ``table_path``.
 
     With ``available_now`` the query processes what has arrived and stops; otherwise it
-    keeps running. Returns the ``StreamingQuery``.
+    keeps running. Read the result with ``refresh.read_mart``. Returns the ``StreamingQuery``.
     """
+    from ridewire.plans import refresh
+
     result = MART_BUILDERS[mart](enrich.augment_records(samples))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{table_path}.batch-{batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        replace_folder(spark, staged, table_path)
+        staging = f"{checkpoint}/merge/batch-{batch_id}"
+        batch.write.mode("overwrite").parquet(f"{staging}/changed")
+        changed = spark.read.parquet(f"{staging}/changed")
+        if not table_exists(spark, table_path):
+            refresh.write_mart(changed, table_path)
+            return
+        keys = changed.select("rider_id", "date")
+        refresh.merge_months(spark, table_path, changed, keys, f"{staging}/merged")
 
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

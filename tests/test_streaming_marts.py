@@ -5,6 +5,7 @@ from __future__ import annotations
 import golden
 
 from ridewire.operators import enrich, marts
+from ridewire.plans import refresh
 from ridewire.sources.tables import RAW_SAMPLES_SCHEMA
 from ridewire.streaming import marts_stream
 
@@ -31,5 +32,5 @@ def test_stream_marts_restart_equals_batch(spark, scratch_dir):
         table, ck = f"{scratch_dir}/{mart}", f"{scratch_dir}/{mart}-ck"
         stream = marts_stream.raw_sample_stream(spark, src, max_files_per_trigger=1)
         marts_stream.stream_daily_mart(spark, stream, mart, table, ck).awaitTermination()
-        got = spark.read.parquet(table).select(*expected[mart].columns)
+        got = refresh.read_mart(spark, table).select(*expected[mart].columns)
         assert _rows(got) == _rows(expected[mart])
