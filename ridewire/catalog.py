@@ -390,3 +390,8 @@ def stream_daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_zone_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart maintained by a streaming aggregation over the raw table."""
     return _stream_mart(spark, data_dir, "zone")
+
+
+def weekly_training_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rider and ISO week: sessions, distance, duration and heart-rate zone seconds."""
+    return reports.weekly_training_load(marts.daily_rollup(_augmented(spark, data_dir)))

@@ -415,3 +415,48 @@ def session_zone_distribution(zones: DataFrame, day: dt.date, keys: tuple[str, .
         *keys, *[round_half_away(s, 4).alias(f"Zone {k}") for k, s in enumerate(shares, start=1)]
     )
     return wide.unpivot(list(keys), [f"Zone {k}" for k in range(1, N_ZONES + 1)], "zone_name", "percentage")
+
+
+def iso_week_parts(date: str = "date") -> list:
+    """Monday of the ISO week, ISO week-numbering year and ISO week number of a date."""
+    d = F.col(date)
+    iso_dow = ((F.dayofweek(d) + 5) % 7) + 1  # Monday 1 .. Sunday 7
+    thursday = F.date_add(d, (F.lit(4) - iso_dow).cast("int"))
+    return [
+        F.date_add(d, (F.lit(1) - iso_dow).cast("int")).alias("week_start"),
+        F.year(thursday).cast("int").alias("iso_year"),
+        F.weekofyear(d).cast("int").alias("iso_week"),
+    ]
+
+
+def weekly_training_load(rollup: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
+    """Per rider and ISO week with dated sessions: sessions, distance (sum of the daily
+    distances, already rounded), total duration and seconds in each heart-rate zone.
+
+    Built from ``marts.daily_rollup``, so the week figures add up exactly to the daily marts.
+    """
+    from ridewire.functions import seconds_of_day
+
+    dated = rollup.where(F.col("date").isNotNull()).select(
+        *keys,
+        *iso_week_parts("date"),
+        round_half_away(F.col("_sum_speed_ms") / 1000, 1).cast("decimal(20,1)").alias("_distance"),
+        (seconds_of_day("_last") - seconds_of_day("_first")).cast("bigint").alias("_duration"),
+        *[f"_z{k}" for k in range(1, N_ZONES + 1)],
+    )
+    agg = dated.groupBy(*keys, "week_start", "iso_year", "iso_week").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("_distance").alias("_dist"),
+        F.sum("_duration").alias("duration_seconds"),
+        *[F.sum(f"_z{k}").alias(f"time_zone_{k}") for k in range(1, N_ZONES + 1)],
+    )
+    return agg.select(
+        *keys,
+        "week_start",
+        "iso_year",
+        "iso_week",
+        F.col("sessions").cast("bigint"),
+        F.col("_dist").cast("double").alias("distance_km"),
+        F.col("duration_seconds").cast("bigint"),
+        *[F.col(f"time_zone_{k}").cast("bigint") for k in range(1, N_ZONES + 1)],
+    )

@@ -163,3 +163,12 @@ def test_renamed_copies_are_confirmed_exactly(spark):
     df = spark.createDataFrame(rows, RAW_SAMPLES_SCHEMA)
     got = sorted(tuple(r) for r in inventory.renamed_copy_loads(df).collect())
     assert got == [(1, "a.fit", 2, "a.fit"), (1, "copy of a.fit", 2, "a.fit")]
+
+
+def test_weekly_load_iso_weeks(aug):
+    weeks = {(r["iso_year"], r["iso_week"]): r for r in reports.weekly_training_load(marts.daily_rollup(aug)).collect()}
+    assert weeks[(2023, 52)]["week_start"] == dt.date(2023, 12, 25)
+    assert weeks[(2024, 1)]["week_start"] == dt.date(2024, 1, 1)
+    assert weeks[(2023, 14)]["duration_seconds"] == 19673 and weeks[(2023, 14)]["distance_km"] == 1.6
+    assert tuple(weeks[(2023, 14)][f"time_zone_{k}"] for k in range(1, 6)) == (60, 0, 60, 0, 60)
+    assert sum(r["sessions"] for r in weeks.values()) == 6
