@@ -65,29 +65,47 @@ def check_unique(augmented: DataFrame, training: DataFrame, zones: DataFrame,
     return reduce(DataFrame.unionByName, [_repeated(tables[t], t, c, keys) for t, c in UNIQUE_RULES])
 
 
+def _table_checks(df: DataFrame, table: str, not_null: tuple[str, ...], unique: str,
+                  keys: tuple[str, ...]) -> DataFrame:
+    """All checks of one table in one grouped pass keyed by (rider, unique column).
+
+    Each group carries its row count and its null counts; a second, tiny aggregation
+    adds them up. A mart grouped by (rider, date) is already partitioned that way, so
+    its pass needs no further shuffle.
+    """
+    others = [c for c in not_null if c != unique]
+    groups = df.groupBy(*keys, unique).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in others]
+    )
+    u = F.col(unique)
+    totals = groups.agg(
+        *[F.sum(c).alias(c) for c in others],
+        F.sum(F.when(u.isNull(), F.col("_rows")).otherwise(0)).alias(unique),
+        F.count_if(u.isNotNull() & (F.col("_rows") > 1)).alias("_unique"),
+    )
+    long = totals.unpivot([], [*not_null, "_unique"], "_check", "failures")
+    is_unique = F.col("_check") == "_unique"
+    return long.select(
+        F.lit(table).alias("table_name"),
+        F.when(is_unique, F.lit(unique)).otherwise(F.col("_check")).alias("column_name"),
+        F.when(is_unique, F.lit("unique")).otherwise(F.lit("not_null")).alias("test"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
 def run_data_tests(augmented: DataFrame, training: DataFrame, zones: DataFrame,
                    keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """All eleven checks: (table_name, column_name, test, failures), 0 when a check passes.
 
-    A unique check fails once per distinct (rider, value) pair that repeats.
+    A unique check fails once per distinct (rider, value) pair that repeats. Each table
+    is read once.
     """
-    nn = check_not_null(augmented, training, zones).select(
-        "table_name", "column_name", F.lit("not_null").alias("test"), "failures"
-    )
     tables = _tables(augmented, training, zones)
-    uniq = []
-    for table, column in UNIQUE_RULES:
-        df = tables[table]
-        repeats = df.where(F.col(column).isNotNull()).groupBy(*keys, column).count().where(F.col("count") > 1)
-        uniq.append(
-            repeats.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit("unique").alias("test"),
-                F.col("failures").cast("bigint"),
-            )
-        )
-    return reduce(DataFrame.unionByName, [nn, *uniq])
+    unique_of = dict(UNIQUE_RULES)
+    parts = [
+        _table_checks(tables[table], table, cols, unique_of[table], keys) for table, cols in NOT_NULL_RULES
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def failing_checks(report: DataFrame) -> DataFrame:
