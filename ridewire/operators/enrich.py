@@ -36,17 +36,19 @@ AUGMENTED_COLUMNS = (
 
 
 def augment_records(samples: DataFrame, time_zone: Column | str = DEFAULT_TIME_ZONE,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """Raw samples to the enriched table, row for row; nothing is filtered.
 
     ``time_zone`` is an IANA name or a per-row string Column (see ``with_rider_profile``).
     The raw instant and both raw speeds are replaced by local time and ``speed_ms``/``speed_kmh``.
-    Columns named in ``keep`` are carried along at the end.
+    Columns named in ``keep`` are carried along at the end. ``keys`` are the columns
+    that identify a rider; with ``keys=()`` the table describes one rider and needs no
+    rider column.
     """
     local = to_local_timestamp("timestamp", time_zone)
     speed_ms = speed_fallback("speed", "enhanced_speed")
     return samples.select(
-        "rider_id",
+        *keys,
         "file_name",
         local.alias("local_timestamp"),
         local_date(local).alias("date"),

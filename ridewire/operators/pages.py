@@ -26,6 +26,14 @@ def _zones_wide(zone_rows: DataFrame, keys: tuple[str, ...], scale: float) -> Da
     )
 
 
+def _join_per_rider(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Left join on the rider keys; a single-rider table (no keys) joins on a constant."""
+    if keys:
+        return left.join(right, list(keys), "left")
+    one = F.lit(1).alias("_one")
+    return left.select("*", one).join(right.select("*", one), ["_one"], "left").drop("_one")
+
+
 def _figure_labels() -> list:
     return [
         integer_text("avg_heart_rate", " bpm").alias("avg_heart_rate"),
@@ -44,7 +52,7 @@ def global_statistics_page(totals: DataFrame, performance: DataFrame, zone_rows:
     """Period page labels per rider from ``training_totals``, ``performance_totals`` and
     ``period_zone_distribution`` (0-100 shares)."""
     zones = _zones_wide(zone_rows, keys, 1.0)
-    joined = totals.join(performance, list(keys), "left").join(zones, list(keys), "left")
+    joined = _join_per_rider(_join_per_rider(totals, performance, keys), zones, keys)
     return joined.select(
         *keys,
         integer_text("total_sessions", separators=True).alias("sessions"),
@@ -61,7 +69,7 @@ def training_details_page(metrics: DataFrame, zone_rows: DataFrame,
     """Day page labels per rider from ``session_metrics`` and ``session_zone_distribution``
     (0-1 shares at 4 places, shown as percent). Zone labels are null without a zone row."""
     zones = _zones_wide(zone_rows, keys, 100.0)
-    joined = metrics.join(zones, list(keys), "left")
+    joined = _join_per_rider(metrics, zones, keys)
     return joined.select(
         *keys,
         one_place("distance_km", " km").alias("distance"),

@@ -68,6 +68,16 @@ def samples_for_day(raw: DataFrame, day: dt.date) -> DataFrame:
     return raw.where(instant_prefilter("timestamp", day, day))
 
 
+def _with_every_rider(riders: DataFrame | None, per_rider: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Give every rider a row, null figures where the period is empty.
+
+    Without keys the aggregation is global, which already yields exactly one row.
+    """
+    if not keys:
+        return per_rider
+    return riders.join(per_rider, list(keys), "left")
+
+
 def riders_of(training: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """Every key present in the samples, taken from the training mart.
 
@@ -112,6 +122,8 @@ def year_options(augmented: DataFrame, riders: DataFrame, keys: tuple[str, ...]
     ranked = years.select(
         *keys, F.row_number().over(w).cast("int").alias("position"), F.col("year").cast("string").alias("label")
     )
+    if not keys:
+        riders = augmented.sparkSession.range(1)
     first = riders.select(*keys, F.lit(0).cast("int").alias("position"), F.lit(ALL_YEARS_LABEL).alias("label"))
     return first.unionByName(ranked)
 
@@ -149,7 +161,7 @@ def training_totals(training: DataFrame, riders: DataFrame, year: int | None,
         round_half_away(F.try_divide(F.col("_dist").cast("double"), F.col("_n_dist")), 2).alias("avg_distance_km"),
         "avg_duration_seconds",
     )
-    out = riders.join(totals, list(keys), "left")
+    out = _with_every_rider(riders, totals, keys)
     return out.select(
         *keys,
         F.coalesce("_sessions", F.lit(0)).cast("bigint").alias("total_sessions"),
@@ -194,7 +206,7 @@ def performance_totals(augmented: DataFrame, riders: DataFrame, year: int | None
     """
     agg = filter_year(augmented, year).groupBy(*keys).agg(*_performance_aggs())
     per_rider = agg.select(*keys, *_performance_rounding())
-    return riders.join(per_rider, list(keys), "left").select(*keys, *PERFORMANCE_COLUMNS)
+    return _with_every_rider(riders, per_rider, keys).select(*keys, *PERFORMANCE_COLUMNS)
 
 
 def performance_from_rollup(rollup: DataFrame, riders: DataFrame, year: int | None,
@@ -217,7 +229,7 @@ def performance_from_rollup(rollup: DataFrame, riders: DataFrame, year: int | No
         mean("_sum_speed_kmh", "_n_speed").alias("_avg_sp"),
     )
     per_rider = agg.select(*keys, *_performance_rounding())
-    return riders.join(per_rider, list(keys), "left").select(*keys, *PERFORMANCE_COLUMNS)
+    return _with_every_rider(riders, per_rider, keys).select(*keys, *PERFORMANCE_COLUMNS)
 
 
 def _zone_percentages(summed: DataFrame, keys: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
@@ -249,7 +261,7 @@ def period_zone_distribution(zones: DataFrame, riders: DataFrame, year: int | No
     summed = filter_year(zones, year).groupBy(*keys).agg(
         *[F.sum(c).alias(f"_s{k}") for k, c in enumerate(counts, start=1)]
     )
-    summed = riders.join(summed, list(keys), "left")
+    summed = _with_every_rider(riders, summed, keys)
     return _zone_percentages(summed, keys)
 
 
