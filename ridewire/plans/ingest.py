@@ -31,7 +31,13 @@ from pyspark.sql import functions as F
 
 from ridewire.sources import decode, manifest
 from ridewire.sources.fit import STATUS_CORRUPT, STATUS_EMPTY, STATUS_LOADED
-from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, new_staging_dir, read_ride_samples, table_exists
+from ridewire.sources.tables import (
+    RAW_SAMPLES_SCHEMA,
+    append_samples,
+    new_staging_dir,
+    read_ride_samples,
+    table_exists,
+)
 
 STATUS_COLUMNS = ("rider_id", "file_name", "status", "rows_loaded")
 
@@ -97,9 +103,7 @@ def ingest_activity_files(spark: SparkSession, files: DataFrame, paths: IngestPa
         decode.decode_files(pending).write.mode("overwrite").parquet(f"{staging}/decoded")
     decoded = spark.read.schema(decode.DECODED_SCHEMA).parquet(f"{staging}/decoded")
 
-    decode.decoded_samples(decoded).select(
-        *[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields]
-    ).write.mode("append").parquet(paths.raw)
+    append_samples(decode.decoded_samples(decoded), paths.raw)
 
     status = status_rows(decode.decoded_status(decoded)).withColumn("run_id", F.lit(run_id))
     status.write.mode("append").parquet(paths.status)

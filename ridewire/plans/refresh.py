@@ -89,12 +89,16 @@ def affected_days(completed: DataFrame, raw: DataFrame) -> DataFrame:
     """Rider-days that a load changes: new_samples per (rider, local date) and whether the
     raw table already had a sample of that rider on that date (null dates included).
 
-    The existing side is reduced to distinct rider-days before the join; AQE
-    broadcasts the affected days when they are small.
+    The stored samples are first cut down to the affected rider-days with a null-safe
+    semi-join, whose small side AQE broadcasts, so only matching rows are shuffled for
+    the distinct.
     """
     fresh = enrich.augment_records(new_loaded_samples(completed, raw))
     days = fresh.groupBy("rider_id", "date").agg(F.count(F.lit(1)).alias("new_samples"))
-    existing = enrich.augment_records(raw).select("rider_id", "date").distinct().withColumn("_hit", F.lit(True))
+    stored = enrich.augment_records(raw).select("rider_id", "date")
+    keys = days.select(F.col("rider_id").alias("_k_rider"), F.col("date").alias("_k_date"))
+    hit_cond = (stored["rider_id"] == keys["_k_rider"]) & stored["date"].eqNullSafe(keys["_k_date"])
+    existing = stored.join(keys, hit_cond, "left_semi").distinct().withColumn("_hit", F.lit(True))
     cond = (days["rider_id"] == existing["rider_id"]) & days["date"].eqNullSafe(existing["date"])
     joined = days.join(existing, cond, "left")
     return joined.select(

@@ -64,6 +64,21 @@ def read_riders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RIDERS_SCHEMA).parquet(path)
 
 
+def append_samples(samples: DataFrame, path: str) -> tuple[int, str]:
+    """Append rows to the raw sample table under its explicit eight-column schema.
+
+    Returns (rows written, target path). The count is observed while the write runs,
+    so the rows are not computed a second time to count them.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    typed = samples.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields])
+    observation = Observation("appended")
+    typed.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return int(observation.get["rows"]), path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path``.
 

@@ -136,3 +136,15 @@ def test_unreadable_raw_table_stops_the_run(spark, scratch_dir):
         fh.write(b"not parquet")  # a damaged table, made up for the test
     with pytest.raises(Exception):
         ingest.ingest_activity_files(spark, read_landing_folder(spark, landing), paths)
+
+
+def test_append_reports_rows_and_target(spark, scratch_dir):
+    from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, append_samples
+
+    rows = [(1, "a.fit", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 120, 200, 85, 8.0, None)] * 2
+    df = spark.createDataFrame(rows, RAW_SAMPLES_SCHEMA)
+    target = f"{scratch_dir}/raw"
+    assert append_samples(df, target) == (2, target)
+    assert append_samples(df, target) == (2, target)
+    back = read_ride_samples(spark, target)
+    assert back.count() == 4 and back.schema == RAW_SAMPLES_SCHEMA
