@@ -3,15 +3,18 @@
 Copies are found without comparing files pairwise. Loaded files get an order-free
 fingerprint of their sample multiset (row count plus two independent sums of 64-bit
 row hashes, added exactly as decimals); landed files are grouped by a SHA-256 of
-their bytes. Files then group by fingerprint with one shuffle, and group sizes and
-representatives come from window aggregates over each fingerprint group.
+their bytes. Group sizes and representatives come from a grouped aggregation, which
+combines map-side, and are joined back to the files: a group of copies holding a
+large share of all files never gathers in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewire.sources.tables import cut_lineage
+
 SAMPLE_VALUE_COLUMNS = ("timestamp", "heart_rate", "power", "cadence", "speed", "enhanced_speed")
 
 
@@ -75,14 +78,12 @@ def renamed_copy_loads(samples: DataFrame, keys: tuple[str, ...] = ("rider_id",)
     nulls), so a fingerprint collision cannot report a false copy. The confirmation reads
     only the samples of files that share a fingerprint with another file.
     """
-    prints = file_fingerprints(samples, keys)
-    w = Window.partitionBy(*keys, "_n", "_h1", "_h2")
-    grouped = prints.select(
-        *keys,
-        "file_name",
-        F.count(F.lit(1)).over(w).alias("_members"),
-        F.min("file_name").over(w).alias("group_file"),
+    prints = cut_lineage(file_fingerprints(samples, keys))
+    fp = [*keys, "_n", "_h1", "_h2"]
+    groups = prints.groupBy(*fp).agg(
+        F.count(F.lit(1)).alias("_members"), F.min("file_name").alias("group_file")
     ).where(F.col("_members") >= 2)
+    grouped = prints.join(groups, fp).select(*keys, "file_name", "group_file")
 
     members = grouped.select(*keys, "file_name", "group_file")
     candidate_rows = samples.join(members.select(*keys, "file_name"), [*keys, "file_name"], "left_semi")
@@ -107,8 +108,8 @@ def renamed_copy_loads(samples: DataFrame, keys: tuple[str, ...] = ("rider_id",)
     )
     representatives = confirmed.select(*keys, F.col("group_file").alias("file_name"), "group_file").distinct()
     group = confirmed.unionByName(representatives)
-    wg = Window.partitionBy(*keys, "group_file")
-    return group.select(*keys, "file_name", F.count(F.lit(1)).over(wg).alias("copies"), "group_file")
+    sizes = group.groupBy(*keys, "group_file").agg(F.count(F.lit(1)).alias("copies"))
+    return group.join(sizes, [*keys, "group_file"]).select(*keys, "file_name", "copies", "group_file")
 
 
 def duplicate_content_files(completed: DataFrame) -> DataFrame:
@@ -117,15 +118,12 @@ def duplicate_content_files(completed: DataFrame) -> DataFrame:
     Zero-byte files are left out. Files group by length and SHA-256 of the content, so
     only 40 bytes per file cross the shuffle.
     """
-    hashed = completed.where(F.col("length") > 0).select(
-        "rider_id", "file_name", "path", "length", F.sha2("content", 256).alias("_sha")
-    )
-    w = Window.partitionBy("length", "_sha")
-    grouped = hashed.select(
-        "rider_id",
-        "file_name",
-        "path",
-        F.count(F.lit(1)).over(w).alias("copies"),
-        F.min("path").over(w).alias("group_path"),
+    hashed = cut_lineage(
+        completed.where(F.col("length") > 0).select(
+            "rider_id", "file_name", "path", "length", F.sha2("content", 256).alias("_sha")
+        )
     )
-    return grouped.where(F.col("copies") >= 2)
+    groups = hashed.groupBy("length", "_sha").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("path").alias("group_path")
+    ).where(F.col("copies") >= 2)
+    return hashed.join(groups, ["length", "_sha"]).select("rider_id", "file_name", "path", "copies", "group_path")

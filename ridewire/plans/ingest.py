@@ -34,6 +34,7 @@ from ridewire.sources.fit import STATUS_CORRUPT, STATUS_EMPTY, STATUS_LOADED
 from ridewire.sources.tables import (
     RAW_SAMPLES_SCHEMA,
     append_samples,
+    cut_lineage,
     new_staging_dir,
     read_ride_samples,
     table_exists,
@@ -172,7 +173,8 @@ def ingest_summary(completed: DataFrame, raw: DataFrame | None) -> DataFrame:
     or not; files_new: found files not loaded, whatever their status; rows_loaded:
     record messages of new files that load.
     """
-    loaded = manifest.loaded_files(raw) if raw is not None else None
+    # The loaded names feed both a count and the anti-join: materialize them once.
+    loaded = cut_lineage(manifest.loaded_files(raw)) if raw is not None else None
     new = manifest.new_files(completed, loaded) if loaded is not None else completed
     status = decode.decoded_status(decode.decode_files(new))
     parts = [

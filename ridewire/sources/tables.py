@@ -79,6 +79,19 @@ def append_samples(samples: DataFrame, path: str) -> tuple[int, str]:
     return int(observation.get["rows"]), path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the shared checkpoint folder and read it from there.
+
+    Used for small intermediate results (one row per file or per group) that feed more
+    than one branch of a plan, so the expensive scan behind them runs once and a lost
+    executor does not recompute it. The session's ``spark.checkpoint.dir`` is used.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(scratch_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path``.
 
