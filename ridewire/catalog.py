@@ -42,13 +42,31 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_training(_augmented(spark, data_dir))
 
 
+def _riders_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rider in the raw table: a one-column scan, reduced map-side before the shuffle."""
+    return _raw(spark, data_dir).select("rider_id").distinct()
+
+
+def _period_augmented(spark: SparkSession, data_dir: str, year: int | None) -> DataFrame:
+    """Enriched samples read through the year's instant-range prefilter (row-group skipping)."""
+    return enrich.augment_records(reports.samples_for_period(_raw(spark, data_dir), year))
+
+
 def _zones_from(augmented: DataFrame) -> DataFrame:
     return marts.daily_zones(enrich.hr_intensity(augmented))
 
 
 def report_day(spark: SparkSession, data_dir: str) -> dt.date | None:
-    """The most recent local training date in the data: the day page's default day."""
-    return _augmented(spark, data_dir).agg(F.max("date")).first()[0]
+    """The most recent local training date in the data: the day page's default day.
+
+    New York's clock changes happen at 2 am, so the local date never decreases as the
+    instant grows and the latest date is the date of the latest instant: a one-column
+    scan instead of enriching every sample.
+    """
+    from ridewire.functions import local_date, to_local_timestamp
+
+    latest = _raw(spark, data_dir).agg(F.max("timestamp").alias("t"))
+    return latest.select(local_date(to_local_timestamp("t"))).first()[0]
 
 
 def _day_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dt.date]:
@@ -184,27 +202,27 @@ def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training totals of the report year per rider."""
-    training = _training(spark, data_dir)
-    return reports.training_totals(training, reports.riders_of(training), REPORT_YEAR)
+    training = marts.daily_training(_period_augmented(spark, data_dir, REPORT_YEAR))
+    return reports.training_totals(training, _riders_present(spark, data_dir), REPORT_YEAR)
 
 
 def performance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performance figures of the report year per rider."""
-    aug = _augmented(spark, data_dir)
-    riders = aug.select("rider_id").distinct()
-    return reports.performance_totals(aug, riders, REPORT_YEAR)
+    aug = _period_augmented(spark, data_dir, REPORT_YEAR)
+    return reports.performance_totals(aug, _riders_present(spark, data_dir), REPORT_YEAR)
 
 
 def period_zone_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone shares of the report year per rider, five rows on a 0-100 scale."""
-    aug = _augmented(spark, data_dir)
-    return reports.period_zone_distribution(_zones_from(aug), aug.select("rider_id").distinct(), REPORT_YEAR)
+    zones = _zones_from(_period_augmented(spark, data_dir, REPORT_YEAR))
+    return reports.period_zone_distribution(zones, _riders_present(spark, data_dir), REPORT_YEAR)
 
 
 def global_statistics_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Period page labels of the report year per rider, from one daily rollup of the samples."""
-    rollup = marts.daily_rollup(_augmented(spark, data_dir))
-    return pages.global_statistics_page_from_summary(reports.period_summary(rollup, REPORT_YEAR))
+    """Period page labels of the report year per rider, from one daily rollup of the year's samples."""
+    rollup = marts.daily_rollup(_period_augmented(spark, data_dir, REPORT_YEAR))
+    summary = reports.period_summary(rollup, REPORT_YEAR, riders=_riders_present(spark, data_dir))
+    return pages.global_statistics_page_from_summary(summary)
 
 
 def rider_all_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -305,13 +305,16 @@ def yearly_zone_distribution(zones: DataFrame, keys: tuple[str, ...] = ("rider_i
     return _zone_percentages(summed, keys, ("year",))
 
 
-def period_summary(rollup: DataFrame, year: int | None, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
+def period_summary(rollup: DataFrame, year: int | None, keys: tuple[str, ...] = ("rider_id",),
+                   riders: DataFrame | None = None) -> DataFrame:
     """Training totals, performance figures, zone sums and latest date of a period, per rider,
     in one conditional aggregation over ``marts.daily_rollup``.
 
-    Every rider with a rollup row gets a row; figures over an empty period are null (0
-    sessions). Results equal ``training_totals``, ``performance_totals`` and the band
-    sums behind ``period_zone_distribution``, at the cost of one shuffle of rider-days.
+    Every rider with a rollup row gets a row, and so does every rider in ``riders``
+    when given (so the rollup may cover only the period's samples); figures over an
+    empty period are null (0 sessions). Results equal ``training_totals``,
+    ``performance_totals`` and the band sums behind ``period_zone_distribution``, at the
+    cost of one shuffle of rider-days.
     """
     from ridewire.functions import seconds_of_day
 
@@ -348,9 +351,11 @@ def period_summary(rollup: DataFrame, year: int | None, keys: tuple[str, ...] =
         *[F.sum(F.when(has_zone, F.col(f"_z{k}"))).alias(f"_s{k}") for k in range(1, N_ZONES + 1)],
         F.max(F.when(F.col("date").isNotNull(), F.col("date"))).alias("latest_date"),
     )
+    if riders is not None and keys:
+        agg = riders.join(agg, list(keys), "left")
     return agg.select(
         *keys,
-        F.col("total_sessions").cast("bigint"),
+        F.coalesce(F.col("total_sessions"), F.lit(0)).cast("bigint").alias("total_sessions"),
         round_half_away(F.col("_dist").cast("double"), 2).alias("total_distance_km"),
         round_half_away(F.try_divide(F.col("_dist").cast("double"), F.col("_n_dist")), 2).alias("avg_distance_km"),
         "avg_duration_seconds",
