@@ -83,11 +83,14 @@ def renamed_copy_loads(samples: DataFrame, keys: tuple[str, ...] = ("rider_id",)
     groups = prints.groupBy(*fp).agg(
         F.count(F.lit(1)).alias("_members"), F.min("file_name").alias("group_file")
     ).where(F.col("_members") >= 2)
-    grouped = prints.join(groups, fp).select(*keys, "file_name", "group_file")
+    # One row per file that shares a fingerprint with another file.
+    members = cut_lineage(prints.join(groups, fp).select(*keys, "file_name", "group_file"))
 
-    members = grouped.select(*keys, "file_name", "group_file")
+    # Distinct rows with multiplicities, for the candidate files only; read once.
     candidate_rows = samples.join(members.select(*keys, "file_name"), [*keys, "file_name"], "left_semi")
-    counted = candidate_rows.groupBy(*keys, "file_name", *SAMPLE_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
+    counted = cut_lineage(
+        candidate_rows.groupBy(*keys, "file_name", *SAMPLE_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
+    )
     mine = counted.join(members, [*keys, "file_name"]).where(F.col("file_name") != F.col("group_file"))
     rep = counted.select(
         *[F.col(k).alias(f"_r_{k}") for k in keys],
@@ -100,7 +103,7 @@ def renamed_copy_loads(samples: DataFrame, keys: tuple[str, ...] = ("rider_id",)
     matched = mine.join(rep, cond, "left").select(
         *keys, "file_name", "group_file", (F.col("_m") == F.col("_r_m")).alias("_same")
     )
-    confirmed = (
+    confirmed = cut_lineage(
         matched.groupBy(*keys, "file_name", "group_file")
         .agg(F.bool_and(F.coalesce("_same", F.lit(False))).alias("_ok"))
         .where("_ok")
@@ -108,7 +111,7 @@ def renamed_copy_loads(samples: DataFrame, keys: tuple[str, ...] = ("rider_id",)
     )
     representatives = confirmed.select(*keys, F.col("group_file").alias("file_name"), "group_file").distinct()
     group = confirmed.unionByName(representatives)
-    sizes = group.groupBy(*keys, "group_file").agg(F.count(F.lit(1)).alias("copies"))
+    sizes = confirmed.groupBy(*keys, "group_file").agg((F.count(F.lit(1)) + 1).alias("copies"))
     return group.join(sizes, [*keys, "group_file"]).select(*keys, "file_name", "copies", "group_file")
 
 
