@@ -43,8 +43,20 @@ def write_mart(df: DataFrame, path: str) -> None:
     with_month.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
 
 
+def write_enriched(aug: DataFrame, path: str) -> None:
+    """Write the enriched sample table partitioned by month, each file sorted by rider and time.
+
+    No shuffle: every task writes the months its rows fall in (load order keeps that to
+    a few), and the local sort gives tight per-row-group statistics on rider and time.
+    """
+    with_month = aug.withColumn(MONTH_COLUMN, month_of("date"))
+    with_month.sortWithinPartitions(MONTH_COLUMN, "rider_id", "local_timestamp").write.mode("overwrite").partitionBy(
+        MONTH_COLUMN
+    ).parquet(path)
+
+
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """A stored mart without its partition column."""
+    """A stored derived table without its month partition column."""
     return spark.read.parquet(path).drop(MONTH_COLUMN)
 
 
@@ -55,8 +67,8 @@ def rebuild_derived_tables(spark: SparkSession, raw: DataFrame, warehouse: str)
     tables agree even if the raw table changes during the rebuild.
     """
     staging = f"{warehouse}/_staging-{uuid.uuid4().hex}"
-    enrich.augment_records(raw).write.mode("overwrite").parquet(f"{staging}/augmented_data")
-    aug = spark.read.parquet(f"{staging}/augmented_data")
+    write_enriched(enrich.augment_records(raw), f"{staging}/augmented_data")
+    aug = read_mart(spark, f"{staging}/augmented_data")
     write_mart(marts.daily_training(aug), f"{staging}/training")
     write_mart(marts.daily_zones(enrich.hr_intensity(aug)), f"{staging}/zone")
     counts = {}
@@ -71,7 +83,7 @@ def rebuild_derived_tables(spark: SparkSession, raw: DataFrame, warehouse: str)
 def read_derived(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three stored derived tables."""
     return (
-        spark.read.parquet(f"{warehouse}/augmented_data"),
+        read_mart(spark, f"{warehouse}/augmented_data"),
         read_mart(spark, f"{warehouse}/training"),
         read_mart(spark, f"{warehouse}/zone"),
     )
