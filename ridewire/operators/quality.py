@@ -48,8 +48,8 @@ def check_not_null(augmented: DataFrame, training: DataFrame, zones: DataFrame)
 def _repeated(df: DataFrame, table: str, column: str, keys: tuple[str, ...]) -> DataFrame:
     value = F.col(column)
     counted = df.where(value.isNotNull()).groupBy(*keys, column).count().where(F.col("count") > 1)
-    fmt = "yyyy-MM-dd" if column == "date" else None
-    text = value.cast("string") if fmt else F.substring(value.cast("string"), 1, 19)
+    # Dates print as yyyy-MM-dd; local times as yyyy-MM-dd HH:mm:ss (fractions dropped).
+    text = value.cast("string") if column == "date" else F.substring(value.cast("string"), 1, 19)
     return counted.select(
         F.lit(table).alias("table_name"), *keys, text.alias("value"), F.col("count").alias("occurrences")
     )
