@@ -86,9 +86,15 @@ def loaded_files(samples: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> D
 
 
 def new_files(completed: DataFrame, loaded: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
-    """Completed files whose (rider, name) is not loaded yet: a left anti-join on exact names.
+    """Completed files whose (rider, name) is not loaded yet, by exact name.
 
-    The loaded side is one row per file, orders of magnitude smaller than the samples;
-    AQE broadcasts it when its measured size allows and otherwise shuffles both sides.
+    The loaded names are first cut down to those of the listed files (a semi-join whose
+    small side is the listing's names; Spark pushes it below the distinct over the raw
+    table), and the listing is then anti-joined with that small set. File bytes thus
+    never cross a shuffle, and the raw table's names are streamed past a broadcast
+    listing whenever AQE measures the listing under the broadcast threshold.
     """
-    return completed.join(loaded, [*keys, "file_name"], "left_anti")
+    on = [*keys, "file_name"]
+    listed = completed.select(*on)
+    already = loaded.join(listed, on, "left_semi")
+    return completed.join(already, on, "left_anti")
