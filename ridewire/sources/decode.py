@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewire.sources.fit import STATUS_LOADED, decode_activity
+from ridewire.sources.fit import STATUS_ERROR, STATUS_LOADED, DecodedFile, decode_activity
 from ridewire.sources.tables import RAW_SAMPLE_COLUMNS
 
 DECODED_SCHEMA = T.StructType(
@@ -86,7 +86,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i in range(batch.num_rows):
-            decoded = decode_activity(contents[i].as_py())
+            try:
+                decoded = decode_activity(contents[i].as_py())
+            except Exception as exc:  # one unreadable file must not fail the task
+                decoded = DecodedFile(STATUS_ERROR, detail=f"unreadable: {type(exc).__name__}")
             rider, name, path = riders[i], names[i], paths[i]
             status_row = {
                 "rider_id": [rider],

@@ -76,3 +76,58 @@ def test_copy_detection_equals_brute_force(spark, rows):
     df = spark.createDataFrame(rows, RAW_SAMPLES_SCHEMA)
     got = {tuple(r) for r in inventory.renamed_copy_loads(df).collect()}
     assert got == _brute_force_copies(rows)
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    data=st.data(),
+    n=st.integers(min_value=1, max_value=40),
+)
+def test_damaged_files_never_raise(data, n):
+    samples = [{"timestamp": T0 + i, "heart_rate": 120, "cadence": 80, "power": 200, "speed": 8.0,
+                "enhanced_speed": 8.0} for i in range(n)]
+    raw = bytearray(encode(samples))
+    # Random damage, made up for the test: flipped bytes, a cut, or bytes spliced in.
+    kind = data.draw(st.sampled_from(["flip", "cut", "splice"]))
+    if kind == "flip":
+        for _ in range(data.draw(st.integers(min_value=1, max_value=5))):
+            pos = data.draw(st.integers(min_value=0, max_value=len(raw) - 1))
+            raw[pos] ^= data.draw(st.integers(min_value=1, max_value=255))
+    elif kind == "cut":
+        raw = raw[: data.draw(st.integers(min_value=0, max_value=len(raw) - 1))]
+    else:
+        pos = data.draw(st.integers(min_value=0, max_value=len(raw)))
+        raw[pos:pos] = data.draw(st.binary(min_size=1, max_size=8))
+    out = decode_activity(bytes(raw))
+    assert out.status in {"loaded", "empty", "corrupt", "error"}
+    if out.status == "loaded":
+        assert all(len(col) == out.n_records for col in out.columns.values())
+
+
+@settings(max_examples=400, deadline=None)
+@given(data=st.data(), n=st.integers(min_value=1, max_value=30))
+def test_damaged_messages_with_valid_framing_never_raise(data, n):
+    import struct
+
+    from ridewire.sources.fit import crc16
+
+    samples = [{"timestamp": T0 + i, "heart_rate": 120, "cadence": 80, "power": 200, "speed": 8.0,
+                "enhanced_speed": 8.0} for i in range(n)]
+    raw = encode(samples, compressed_after_first=data.draw(st.booleans()))
+    body = bytearray(raw[14:-2])
+    # Damage inside the messages, made up for the test; the file is then re-framed so
+    # the header size and checksum are right and the message reader sees the damage.
+    for _ in range(data.draw(st.integers(min_value=1, max_value=6))):
+        pos = data.draw(st.integers(min_value=0, max_value=len(body) - 1))
+        body[pos] = data.draw(st.integers(min_value=0, max_value=255))
+    if data.draw(st.booleans()):
+        cut = data.draw(st.integers(min_value=0, max_value=len(body)))
+        body = body[:cut]
+    header = struct.pack("<BBHI4s", 14, 0x20, 2132, len(body), b".FIT")
+    header += struct.pack("<H", crc16(header))
+    framed = header + bytes(body)
+    framed += struct.pack("<H", crc16(framed))
+    out = decode_activity(framed)
+    assert out.status in {"loaded", "empty", "error"}
+    if out.status == "loaded":
+        assert all(len(col) == out.n_records for col in out.columns.values())
