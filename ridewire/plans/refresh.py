@@ -69,8 +69,11 @@ def rebuild_derived_tables(spark: SparkSession, raw: DataFrame, warehouse: str)
     staging = f"{warehouse}/_staging-{uuid.uuid4().hex}"
     write_enriched(enrich.augment_records(raw), f"{staging}/augmented_data")
     aug = read_mart(spark, f"{staging}/augmented_data")
-    write_mart(marts.daily_training(aug), f"{staging}/training")
-    write_mart(marts.daily_zones(enrich.hr_intensity(aug)), f"{staging}/zone")
+    # One aggregation of the enriched table into rider-days feeds both marts.
+    marts.daily_rollup(aug).write.mode("overwrite").parquet(f"{staging}/_rollup")
+    rollup = spark.read.parquet(f"{staging}/_rollup")
+    write_mart(marts.training_from_rollup(rollup), f"{staging}/training")
+    write_mart(marts.zones_from_rollup(rollup), f"{staging}/zone")
     counts = {}
     for name in DERIVED_TABLES:
         counts[name] = spark.read.parquet(f"{staging}/{name}").count()
@@ -167,12 +170,14 @@ def upsert_daily_marts(spark: SparkSession, completed: DataFrame, raw: DataFrame
     fresh_aug.select("rider_id", "date").distinct().write.mode("overwrite").parquet(f"{staging}/keys")
     keys = spark.read.parquet(f"{staging}/keys")
     if keys.limit(1).count() > 0:
-        samples = _recompute(raw_aug, fresh_aug, keys)
-        merge_months(spark, train_path, marts.daily_training(samples), keys, f"{staging}/training")
-        zone_keys = keys.where(F.col("date").isNotNull())
-        merge_months(
-            spark, zone_path, marts.daily_zones(enrich.hr_intensity(samples)), zone_keys, f"{staging}/zone"
+        # The affected rider-days are aggregated once; both marts come from that rollup.
+        marts.daily_rollup(_recompute(raw_aug, fresh_aug, keys)).write.mode("overwrite").parquet(
+            f"{staging}/rollup"
         )
+        rollup = spark.read.parquet(f"{staging}/rollup")
+        merge_months(spark, train_path, marts.training_from_rollup(rollup), keys, f"{staging}/training")
+        zone_keys = keys.where(F.col("date").isNotNull())
+        merge_months(spark, zone_path, marts.zones_from_rollup(rollup), zone_keys, f"{staging}/zone")
     return read_mart(spark, train_path)
 
 

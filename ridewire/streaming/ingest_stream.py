@@ -1,8 +1,8 @@
 """Activity-file ingest as a file stream.
 
-Arriving files (binary file rows) pass the same manifest rules as the batch load, are
-compared with the names already loaded when the stream starts, decoded in parallel
-and written per micro-batch: samples of loaded files to the stream's own output
+Arriving files (binary file rows) pass the same manifest rules as the batch load; each
+micro-batch is compared with the names already loaded when the stream started, decoded
+in parallel and written: samples of loaded files to the stream's own output
 table, one status row per file to a status table. Each micro-batch writes below
 ``batch_id=N`` folders with overwrite, so a batch replayed after a restart replaces
 its own output instead of adding to it; the file source's checkpoint makes sure every
@@ -42,24 +42,24 @@ def stream_ingest(spark: SparkSession, arrivals: DataFrame, loaded: DataFrame, p
     loaded.select("rider_id", "file_name").write.parquet(staged)
     loaded = spark.read.parquet(staged)
     completed = manifest.completed_files(manifest.activity_manifest(arrivals, with_content=True))
-    fresh = completed.join(loaded, ["rider_id", "file_name"], "left_anti")
-    decoded = decode.decode_files(fresh)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Inside the micro-batch the arrivals are a static frame, so the load's own plan
+        # applies: loaded names cut to the batch's names, then a small anti-join.
+        decoded = decode.decode_files(manifest.new_files(batch, loaded)).persist()
         try:
             with decode.small_arrow_batches(spark):
-                samples = decode.decoded_samples(batch).select(
+                samples = decode.decoded_samples(decoded).select(
                     *[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields]
                 )
                 samples.write.mode("overwrite").parquet(f"{paths.samples}/batch_id={batch_id}")
-                status_rows(decode.decoded_status(batch)).write.mode("overwrite").parquet(
+                status_rows(decode.decoded_status(decoded)).write.mode("overwrite").parquet(
                     f"{paths.status}/batch_id={batch_id}"
                 )
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
-    writer = decoded.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write_batch)
+    writer = completed.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
