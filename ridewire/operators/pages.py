@@ -27,11 +27,18 @@ def _zones_wide(zone_rows: DataFrame, keys: tuple[str, ...], scale: float) -> Da
 
 
 def _join_per_rider(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Left join on the rider keys; a single-rider table (no keys) joins on a constant."""
+    """Left join on the rider keys.
+
+    A single-rider table (no keys) holds at most one row per side; the sides are then
+    stacked and folded into one row by an aggregation, which keeps a row only when the
+    left side has one.
+    """
     if keys:
         return left.join(right, list(keys), "left")
-    one = F.lit(1).alias("_one")
-    return left.select("*", one).join(right.select("*", one), ["_one"], "left").drop("_one")
+    columns = [*left.columns, *[c for c in right.columns if c not in left.columns]]
+    stacked = left.withColumn("_left", F.lit(1)).unionByName(right, allowMissingColumns=True)
+    folded = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns], F.max("_left").alias("_left"))
+    return folded.where(F.col("_left").isNotNull()).drop("_left")
 
 
 def _figure_labels() -> list:

@@ -57,3 +57,18 @@ def test_pages_and_selectors_without_rider_column(aug):
     report = quality.run_data_tests(aug, training, zones, NO_KEYS).collect()
     assert {(r["table_name"], r["column_name"]): r["failures"] for r in report if r["test"] == "unique"} == {
         ("augmented_data", "local_timestamp"): 10, ("training", "date"): 0, ("zone", "date"): 0}
+
+
+def test_day_page_without_training_gives_no_row(aug):
+    training = marts.daily_training(aug, keys=NO_KEYS)
+    zones = marts.daily_zones(enrich.hr_intensity(aug, keys=NO_KEYS), keys=NO_KEYS)
+    day = dt.date(2022, 2, 2)
+    metrics = reports.session_metrics(training, day, NO_KEYS)
+    page = pages.training_details_page(metrics, reports.session_zone_distribution(zones, day, NO_KEYS), NO_KEYS)
+    assert page.count() == 0
+    # A day with training but no heart rate has a row with null zone labels.
+    no_hr = reports.session_metrics(training, dt.date(2024, 6, 1), NO_KEYS)
+    row = pages.training_details_page(
+        no_hr, reports.session_zone_distribution(zones, dt.date(2024, 6, 1), NO_KEYS), NO_KEYS
+    ).collect()
+    assert len(row) == 1 and row[0]["zone_1"] is None and row[0]["duration"] == "00:00:00"
