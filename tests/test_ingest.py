@@ -148,3 +148,22 @@ def test_append_reports_rows_and_target(spark, scratch_dir):
     assert append_samples(df, target) == (2, target)
     back = read_ride_samples(spark, target)
     assert back.count() == 4 and back.schema == RAW_SAMPLES_SCHEMA
+
+
+def test_backfill_resume_duplicates_nothing(spark, scratch_dir):
+    landing = _landing(scratch_dir)
+    rider = os.path.join(landing, "rider_id=1")
+    # Spread arrival times so the archive splits into several batches.
+    for i, name in enumerate(sorted(os.listdir(rider))):
+        path = os.path.join(rider, name)
+        if os.path.isfile(path):
+            os.utime(path, (1_700_000_000 + 3600 * i, 1_700_000_000 + 3600 * i))
+    paths = _paths(f"{scratch_dir}/resume")
+    files = read_landing_folder(spark, landing)
+    # A first run stopped early: only the oldest arrivals were committed.
+    early = files.where("modification_time < timestamp'2023-11-15 00:00:00'")
+    ingest.initial_backfill_load(spark, early, paths, n_batches=2)
+    ingest.initial_backfill_load(spark, read_landing_folder(spark, landing), paths, n_batches=3)
+    raw = read_ride_samples(spark, paths.raw)
+    per_file = {r["file_name"]: r["count"] for r in raw.groupBy("file_name").count().collect()}
+    assert per_file == {"a.fit": 30, "b c%+.fit": 1, "r[1].fit": 1, "UPPER.FIT": 1}
