@@ -7,7 +7,8 @@ rewrites only the months it touches, with dynamic partition overwrite, and leave
 every other file as it is.
 
 Full rebuilds write each table to a fresh folder and swap it in only after the write
-has succeeded, so a failed rebuild leaves the previous tables readable.
+has succeeded, so a failed rebuild leaves the previous tables readable; the replaced
+folders are kept beside the table as rollback copies.
 """
 
 from __future__ import annotations

@@ -123,18 +123,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def replace_folder(spark: SparkSession, staged: str, final: str) -> None:
+def replace_folder(spark: SparkSession, staged: str, final: str) -> str | None:
     """Swap a fully written table folder into place.
 
-    The previous folder is renamed aside and removed only after the new one is in
-    place; if the swap fails the previous table is restored, so readers never see a
-    half-written table.
+    The previous folder is renamed aside to ``<final>.previous-<id>`` and kept as a
+    rollback copy (prune old copies by your own retention rule); if the swap fails the
+    previous table is moved back, so readers never see a half-written table. Returns
+    the path of the kept copy, or None when there was no previous table.
     """
     import uuid
 
     fs, final_p = _fs(spark, final)
     _, staged_p = _fs(spark, staged)
-    _, old_p = _fs(spark, f"{final}.replaced-{uuid.uuid4().hex}")
+    kept = f"{final}.previous-{uuid.uuid4().hex}"
+    _, old_p = _fs(spark, kept)
     had_old = fs.exists(final_p)
     if had_old and not fs.rename(final_p, old_p):
         raise OSError(f"could not move {final} aside")
@@ -142,8 +144,7 @@ def replace_folder(spark: SparkSession, staged: str, final: str) -> None:
         if had_old:
             fs.rename(old_p, final_p)
         raise OSError(f"could not move {staged} into place")
-    if had_old:
-        fs.delete(old_p, True)
+    return kept if had_old else None
 
 
 def delete_own_folder(spark: SparkSession, path: str) -> None:
