@@ -21,8 +21,10 @@ from ridewire.functions.metrics import (
 )
 from ridewire.functions.time import (
     DEFAULT_TIME_ZONE,
+    date_text,
     instant_prefilter,
     local_date,
+    parse_date,
     seconds_of_day,
     time_of_day,
     to_local_timestamp,
@@ -37,6 +39,7 @@ __all__ = [
     "IN_PROGRESS_NAME",
     "N_ZONES",
     "age_max_heart_rate",
+    "date_text",
     "file_basename",
     "format_duration",
     "hr_zone",
@@ -46,6 +49,7 @@ __all__ = [
     "local_date",
     "ms_to_kmh",
     "one_place",
+    "parse_date",
     "parent_folder",
     "percent_of_max",
     "rider_from_path",

@@ -82,3 +82,13 @@ def instant_prefilter(instant: Column | str, first_day: dt.date, last_day: dt.da
 def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     """First and last day of a calendar year."""
     return dt.date(year, 1, 1), dt.date(year, 12, 31)
+
+
+def date_text(date: Column | str) -> Column:
+    """A date as ``yyyy-MM-dd`` text, e.g. for a day selector; null stays null."""
+    return as_column(date).cast("string")
+
+
+def parse_date(text: Column | str) -> Column:
+    """``yyyy-MM-dd`` text back to a date; text that is not a date gives null."""
+    return F.try_to_timestamp(as_column(text), F.lit("yyyy-MM-dd")).cast("date")

@@ -172,3 +172,18 @@ def test_weekly_load_iso_weeks(aug):
     assert weeks[(2023, 14)]["duration_seconds"] == 19673 and weeks[(2023, 14)]["distance_km"] == 1.6
     assert tuple(weeks[(2023, 14)][f"time_zone_{k}"] for k in range(1, 6)) == (60, 0, 60, 0, 60)
     assert sum(r["sessions"] for r in weeks.values()) == 6
+
+
+def test_date_text_round_trip(spark):
+    from ridewire.functions import date_text, parse_date
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        df = spark.createDataFrame([(dt.date(2024, 2, 29),), (None,)], "d DATE")
+        rows = df.select(date_text("d").alias("t"), parse_date(date_text("d")).alias("back")).collect()
+        assert [tuple(r) for r in rows] == [("2024-02-29", dt.date(2024, 2, 29)), (None, None)]
+        bad = spark.createDataFrame([("not a date",)], "t STRING").select(parse_date("t")).collect()
+        assert bad[0][0] is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
