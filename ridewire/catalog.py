@@ -393,9 +393,9 @@ def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     from ridewire.sources.tables import new_staging_dir
     from ridewire.streaming import marts_stream
 
-    root = new_staging_dir(spark, f"stream-{mart}")
+    root = new_staging_dir(spark, "stream-marts")
     samples = marts_stream.raw_sample_stream(spark, data_dir, name_glob="ride_samples.parquet")
-    query = marts_stream.stream_daily_mart(spark, samples, mart, f"{root}/{mart}", f"{root}/checkpoint")
+    query = marts_stream.stream_daily_marts(spark, samples, f"{root}/training", f"{root}/zone", f"{root}/checkpoint")
     query.awaitTermination()
     return refresh.read_mart(spark, f"{root}/{mart}")
 

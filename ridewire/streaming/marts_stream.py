@@ -20,12 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewire.operators import enrich, marts
 from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, table_exists
 
-MART_BUILDERS = {
-    "training": lambda aug: marts.daily_training(aug),
-    "zone": lambda aug: marts.daily_zones(enrich.hr_intensity(aug)),
-}
-
-
 def raw_sample_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw sample table as a file stream: the Parquet files of ``folder``, optionally
@@ -38,28 +32,36 @@ def raw_sample_stream(spark: SparkSession, folder: str, name_glob: str | None =
     return reader.parquet(folder)
 
 
-def stream_daily_mart(spark: SparkSession, samples: DataFrame, mart: str, table_path: str,
-                      checkpoint: str, available_now: bool = True):
-    """Start a streaming query maintaining ``mart`` ('training' or 'zone') at ``table_path``.
+def stream_daily_marts(spark: SparkSession, samples: DataFrame, training_path: str, zone_path: str,
+                       checkpoint: str, available_now: bool = True):
+    """Start one streaming query that keeps both daily marts current.
 
-    With ``available_now`` the query processes what has arrived and stops; otherwise it
-    keeps running. Read the result with ``refresh.read_mart``. Returns the ``StreamingQuery``.
+    A single streaming aggregation keeps the rider-day rollup (``marts.daily_rollup``)
+    in its state store; each micro-batch's changed rider-days become training rows and,
+    where they have heart rate, zone rows, merged into the month-partitioned marts at
+    ``training_path`` and ``zone_path``. One read of the stream and one state store serve
+    both marts. With ``available_now`` the query processes what has arrived and stops.
+    Read the results with ``refresh.read_mart``. Returns the ``StreamingQuery``.
     """
     from ridewire.plans import refresh
 
-    result = MART_BUILDERS[mart](enrich.augment_records(samples))
+    rollup = marts.daily_rollup(enrich.augment_records(samples))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staging = f"{checkpoint}/merge/batch-{batch_id}"
         batch.write.mode("overwrite").parquet(f"{staging}/changed")
         changed = spark.read.parquet(f"{staging}/changed")
-        if not table_exists(spark, table_path):
-            refresh.write_mart(changed, table_path)
-            return
-        keys = changed.select("rider_id", "date")
-        refresh.merge_months(spark, table_path, changed, keys, f"{staging}/merged")
+        for rows, path, name in (
+            (marts.training_from_rollup(changed), training_path, "training"),
+            (marts.zones_from_rollup(changed), zone_path, "zone"),
+        ):
+            if not table_exists(spark, path):
+                refresh.write_mart(rows, path)
+            else:
+                keys = rows.select("rider_id", "date")
+                refresh.merge_months(spark, path, rows, keys, f"{staging}/{name}")
 
-    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+    writer = rollup.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

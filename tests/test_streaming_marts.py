@@ -19,18 +19,20 @@ def test_stream_marts_restart_equals_batch(spark, scratch_dir):
     # Late rows: the oldest day arrives last.
     early, late = rows[180:], rows[:180]
     src = f"{scratch_dir}/raw"
-    spark.createDataFrame(early, RAW_SAMPLES_SCHEMA).coalesce(2).write.parquet(f"{src}/part=1")
-    for mart in ("training", "zone"):
-        table, ck = f"{scratch_dir}/{mart}", f"{scratch_dir}/{mart}-ck"
+    paths = {"training": f"{scratch_dir}/training", "zone": f"{scratch_dir}/zone"}
+    ck = f"{scratch_dir}/marts-ck"
+
+    def run():
         stream = marts_stream.raw_sample_stream(spark, src, max_files_per_trigger=1)
-        marts_stream.stream_daily_mart(spark, stream, mart, table, ck).awaitTermination()
+        marts_stream.stream_daily_marts(spark, stream, paths["training"], paths["zone"], ck).awaitTermination()
 
+    spark.createDataFrame(early, RAW_SAMPLES_SCHEMA).coalesce(2).write.parquet(f"{src}/part=1")
+    run()
     spark.createDataFrame(late, RAW_SAMPLES_SCHEMA).coalesce(1).write.parquet(f"{src}/part=2")
+    run()
+
     full = enrich.augment_records(spark.createDataFrame(rows, RAW_SAMPLES_SCHEMA))
     expected = {"training": marts.daily_training(full), "zone": marts.daily_zones(enrich.hr_intensity(full))}
     for mart in ("training", "zone"):
-        table, ck = f"{scratch_dir}/{mart}", f"{scratch_dir}/{mart}-ck"
-        stream = marts_stream.raw_sample_stream(spark, src, max_files_per_trigger=1)
-        marts_stream.stream_daily_mart(spark, stream, mart, table, ck).awaitTermination()
-        got = refresh.read_mart(spark, table).select(*expected[mart].columns)
+        got = refresh.read_mart(spark, paths[mart]).select(*expected[mart].columns)
         assert _rows(got) == _rows(expected[mart])
