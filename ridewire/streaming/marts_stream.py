@@ -6,8 +6,9 @@ so a stop and restart resumes with the same state. No watermark is set: late sam
 for old dates update those dates and nothing is dropped for lateness, at the cost of
 keeping one aggregate buffer per rider-day in the state store.
 
-Each trigger emits only the rider-days whose aggregates changed (update mode). They
-are merged into the stored mart, which is partitioned by month: only the months holding
+Each trigger emits only the rider-days whose aggregates changed (update mode). Both
+marts are projections of those rollup rows and are merged into their stored tables,
+which are partitioned by month: only the months holding
 changed rider-days are rewritten, with dynamic partition overwrite from a staged copy,
 and every other file stays as it is. A replayed micro-batch merges the same rows again,
 which leaves the same table.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewire.operators import enrich, marts
 from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, table_exists
 
+
 def raw_sample_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw sample table as a file stream: the Parquet files of ``folder``, optionally
