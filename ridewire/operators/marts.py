@@ -165,7 +165,8 @@ def training_from_rollup(rollup: DataFrame, keys: tuple[str, ...] = ("rider_id",
 def zones_from_rollup(rollup: DataFrame, keys: tuple[str, ...] = ("rider_id",), n_zones: int = 5) -> DataFrame:
     """The zone mart from ``daily_rollup``; equal to ``daily_zones``."""
     counts, shares = zone_columns(n_zones)
-    kept = rollup.where((F.col("_n_zone") > 0) & F.col("date").isNotNull())
+    # _n_zone counts samples with heart rate and a date, so it also excludes null dates.
+    kept = rollup.where(F.col("_n_zone") > 0)
     return kept.select(
         *keys,
         "date",
