@@ -103,14 +103,18 @@ def hr_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mart with each rider's own time zone from the profile table."""
-    joined = enrich.with_rider_profile(_raw(spark, data_dir), _riders(spark, data_dir))
-    return marts.daily_training(enrich.augment_records(joined, F.col("profile_time_zone")))
+    riders = _riders(spark, data_dir)
+    joined = enrich.with_rider_profile(_raw(spark, data_dir), riders)
+    zones = enrich.profile_zones(riders)
+    return marts.daily_training(enrich.augment_records(joined, F.col("profile_time_zone"), known_zones=zones))
 
 
 def profile_zone_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone mart with each rider's own time zone and birth year from the profile table."""
-    joined = enrich.with_rider_profile(_raw(spark, data_dir), _riders(spark, data_dir))
-    aug = enrich.augment_records(joined, F.col("profile_time_zone"), keep=("profile_birth_year",))
+    riders = _riders(spark, data_dir)
+    joined = enrich.with_rider_profile(_raw(spark, data_dir), riders)
+    aug = enrich.augment_records(joined, F.col("profile_time_zone"), keep=("profile_birth_year",),
+                                 known_zones=enrich.profile_zones(riders))
     return marts.daily_zones(enrich.hr_intensity(aug, F.col("profile_birth_year")))
 
 

@@ -36,16 +36,17 @@ AUGMENTED_COLUMNS = (
 
 
 def augment_records(samples: DataFrame, time_zone: Column | str = DEFAULT_TIME_ZONE,
-                    keep: tuple[str, ...] = (), keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
+                    keep: tuple[str, ...] = (), keys: tuple[str, ...] = ("rider_id",),
+                    known_zones: tuple[str, ...] = ()) -> DataFrame:
     """Raw samples to the enriched table, row for row; nothing is filtered.
 
     ``time_zone`` is an IANA name or a per-row string Column (see ``with_rider_profile``).
     The raw instant and both raw speeds are replaced by local time and ``speed_ms``/``speed_kmh``.
     Columns named in ``keep`` are carried along at the end. ``keys`` are the columns
     that identify a rider; with ``keys=()`` the table describes one rider and needs no
-    rider column.
+    rider column. ``known_zones`` speeds up a per-row zone (see ``profile_zones``).
     """
-    local = to_local_timestamp("timestamp", time_zone)
+    local = to_local_timestamp("timestamp", time_zone, known_zones)
     speed_ms = speed_fallback("speed", "enhanced_speed")
     return samples.select(
         *keys,
@@ -83,6 +84,25 @@ def with_rider_profile(samples: DataFrame, riders: DataFrame, default_time_zone:
     ).drop("_tz", "_birth")
 
 
+# Largest number of distinct profile zones resolved with literal branches; beyond it
+# every row looks its zone up by name.
+MAX_KNOWN_ZONES = 64
+
+
+def profile_zones(riders: DataFrame, default_time_zone: str = DEFAULT_TIME_ZONE,
+                  limit: int = MAX_KNOWN_ZONES) -> tuple[str, ...]:
+    """Distinct zone names of the profiles (plus the default), for ``augment_records``.
+
+    The names are deduplicated by Spark and at most ``limit + 1`` of them reach the
+    driver; with more than ``limit`` distinct zones nothing is returned and the per-row
+    lookup is used.
+    """
+    names = riders.where(F.col("time_zone").isNotNull()).select("time_zone").distinct().limit(limit + 1).collect()
+    if len(names) > limit:
+        return ()
+    return tuple(sorted({default_time_zone, *(r[0] for r in names)}))
+
+
 def hr_intensity(augmented: DataFrame, birth_year: Column | int = DEFAULT_BIRTH_YEAR,
                  keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """Each heart-rate sample with a date as a fraction of the age-predicted maximum.

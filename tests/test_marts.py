@@ -187,3 +187,18 @@ def test_date_text_round_trip(spark):
         assert bad[0][0] is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_known_zone_branches_equal_per_row_lookup(spark):
+    from pyspark.sql import functions as F
+
+    from ridewire.functions import to_local_timestamp
+
+    rows = [(dt.datetime(2024, 3, 31, 0, 30, tzinfo=dt.timezone.utc), z)
+            for z in ("Europe/Berlin", "Asia/Kolkata", "America/Sao_Paulo", "Pacific/Auckland")]
+    df = spark.createDataFrame(rows, "ts TIMESTAMP, tz STRING")
+    per_row = df.select(to_local_timestamp("ts", F.col("tz"))).collect()
+    # Two zones get literal branches, the others fall back to the per-row lookup.
+    branched = df.select(to_local_timestamp("ts", F.col("tz"), ("Asia/Kolkata", "Europe/Berlin"))).collect()
+    assert per_row == branched
+    assert per_row[0][0] == dt.datetime(2024, 3, 31, 1, 30)  # Berlin switches to summer time at 01:00 UTC
