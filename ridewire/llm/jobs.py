@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewire.llm import simhash
+from ridewire.llm import packing, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +18,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: four-word shingles, up to four differing bits."""
     return simhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, max_bits=4)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and packed into sequences of at most 1,024 tokens, in stored order."""
+    return packing.pack_documents(_documents(spark, data_dir), max_tokens=1024).drop("ids")
