@@ -7,8 +7,10 @@ one DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridewire.llm import packing, simhash
+from ridewire.llm import block_neighbors, packing, simhash, virtual_slots
+from ridewire.sources.tables import new_staging_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +25,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut and packed into sequences of at most 1,024 tokens, in stored order."""
     return packing.pack_documents(_documents(spark, data_dir), max_tokens=1024).drop("ids")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of eight shards of near-equal bytes; the slot map is a new table in the shared folder."""
+    map_path = f"{new_staging_dir(spark, 'slot-map')}/slots"
+    shards = virtual_slots.shard_documents(spark, _documents(spark, data_dir), map_path, shards=8)
+    return shards.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
+    return block_neighbors.nearest_neighbors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "id % 50 = 0", k=5)

@@ -130,9 +130,10 @@ def pack_documents(
 
         doc_ids, encoded, held, partition = [], [], 0, 0
         for batch in rows:
-            for doc_id, text, partition in zip(*(c.to_pylist() for c in batch.columns)):
+            partition = batch.column(2)[0].as_py() if batch.num_rows else 0
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.each(batch.column(1), end_id)):
                 doc_ids.append(doc_id)
-                encoded.append(encoder.ids(text, end_id))
+                encoded.append(ids)
                 held += len(encoded[-1])
                 if held >= SECTION_IDS:
                     yield flush(doc_ids, encoded, partition)

@@ -1,24 +1,26 @@
 """Encode whole texts with a public tokenizer, paying for each distinct word once.
 
-A byte-level BPE tokenizer splits a text before every run of white space, and encodes the
-parts one by one. So a text is cut there first, and a part seen before is looked up
-instead of encoded again. The ids are the same as those of the whole text.
+A byte-level BPE tokenizer never joins what stands before a space to the space, so a text
+is cut before its spaces and the parts are encoded one by one, each distinct part once. The
+ids are the same as those of the whole text. The exception are runs of three or more white
+space characters with a space inside, which the tokenizer takes together; texts with such
+runs are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-PARTS = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
-PART_STARTS = re.compile(r"(?<=[^\t-\r ])[\t-\r ]")
-# White space beyond ASCII, which may join the run before a word.
-OTHER_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-SECTION_CHARS = 1_000_000
+WHITE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+JOINED_SPACES = f"{WHITE} {WHITE}|{WHITE} \\z"
+# Texts are encoded in groups of about this many bytes, which bounds the memory of a task.
+GROUP_BYTES = 8_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,63 +31,60 @@ def tokenizer_file(name: str) -> str:
 class PartCache(dict):
     """Maps each distinct part to a number, and numbers to token ids.
 
-    ``encode`` turns a list of parts into lists of ids. The cache is emptied once the parts
-    in it hold ``max_chars`` characters, so its memory doesn't grow with the input.
+    ``encode`` turns a list of parts into lists of ids. The cache is emptied once it holds
+    about ``max_chars`` characters, so its memory doesn't grow with the input.
     """
 
-    def __init__(self, encode: Callable[[list], list[list[int]]], max_chars: int = 6_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 60_000_000):
         super().__init__()
         self._encode, self._max_chars = encode, max_chars
         self._empty()
 
     def _empty(self) -> None:
         self.clear()
-        self._new: list = []
-        self._chars = self._used = 0
-        self._starts, self._lengths, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1 << 16, np.int32)
+        self._new: list[str] = []
+        self._chars = 0
+        self._lengths, self._ids = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self._starts = np.zeros(0, np.int64)
 
-    def __missing__(self, part) -> int:
+    def __missing__(self, part: str) -> int:
         self[part] = number = len(self)
         self._new.append(part)
         self._chars += len(part) + 50
         return number
 
-    def numbers(self, parts: list) -> np.ndarray:
+    def numbers(self, parts: list[str]) -> np.ndarray:
         """The number of each part. Numbers hold until ``trim`` is called."""
         numbers = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
         if self._new:
             encoded = self._encode(self._new)
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            end = self._used + int(lengths.sum())
-            if end > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros(max(end, len(self._ids)), np.int32)])
-            self._ids[self._used : end] = np.fromiter((i for ids in encoded for i in ids), np.int32, end - self._used)
-            self._starts = np.concatenate([self._starts, self._used + np.cumsum(lengths) - lengths])
+            lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths, dtype=np.int64) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
-            self._used, self._new = end, []
+            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))])
+            self._new = []
         return numbers
 
-    def ids(self, numbers: np.ndarray) -> np.ndarray:
-        """The token ids of numbered parts, one after another."""
+    def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of numbered parts, one after another, and how many each part has."""
         lengths = self._lengths[numbers]
-        shift = self._starts[numbers] - (np.cumsum(lengths) - lengths)
-        return self._ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
+        shift = self._starts[numbers] - (np.cumsum(lengths, dtype=np.int64) - lengths)
+        return self._ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))], lengths
 
     def trim(self) -> None:
         if self._chars > self._max_chars:
             self._empty()
 
 
-def sections(text: str) -> Iterator[str]:
-    """The text in sections of about a million characters, cut before white space."""
+def groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in groups of whole texts; only a text larger than a group exceeds its bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
-    while len(text) - start > SECTION_CHARS:
-        cut = PART_STARTS.search(text, start + SECTION_CHARS)
-        if cut is None:
-            break
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+    while start < len(texts):
+        held = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, held + GROUP_BYTES, "right")))
+        yield texts[start:stop]
+        start = stop
 
 
 class TextEncoder:
@@ -102,16 +101,31 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str | None, end_id: int) -> np.ndarray:
-        """The ids of the text, then ``end_id``; only ``end_id`` for a null or empty text."""
-        found = []
-        if text and OTHER_SPACE.search(text):
-            found.append(np.array(self._encode([text])[0], np.int32))
-        elif text:
-            for section in sections(text):
-                found.append(self._cache.ids(self._cache.numbers(PARTS.findall(section))))
-                self._cache.trim()
-        return np.concatenate([*found, np.array([end_id], np.int32)])
+    def each(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        """The ids of each text, then ``end_id``; only ``end_id`` for a null or empty text."""
+        end = np.array([end_id], np.int32)
+        for group in groups(texts.cast(pa.string())):
+            group = pc.fill_null(group, "")
+            whole = pc.match_substring_regex(group, JOINED_SPACES).to_numpy(zero_copy_only=False)
+            cut = self._cut(group.filter(pa.array(~whole)))
+            for text, is_whole in zip(group, whole.tolist()):
+                ids = np.array(self._encode([text.as_py()])[0], np.int32) if is_whole else next(cut)
+                yield np.concatenate([ids, end])
+
+    def _cut(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of texts that may be cut before every space."""
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
+        numbers = self._cache.numbers([f" {w}" for w in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
+        starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+        numbers[starts] = self._cache.numbers(words.flatten().take(pa.array(starts)).to_pylist())
+        ids, lengths = self._cache.ids(numbers)
+        self._cache.trim()
+        ends = np.cumsum(np.add.reduceat(lengths, starts, dtype=np.int64)) if len(starts) else starts
+        begin = 0
+        for stop in ends.tolist():
+            yield ids[begin:stop]
+            begin = stop
 
 
 @lru_cache(maxsize=2)

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -29,11 +30,12 @@ def _whole(text):
 def test_ids_equal_those_of_the_whole_text(monkeypatch):
     encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
     rng = random.Random(1)
-    texts = ODD_TEXTS + ["".join(rng.choices("ab é.'\n\t 1!\xa0", k=60)) for _ in range(300)]
-    for section in (1_000_000, 7):
-        monkeypatch.setattr("ridewire.llm.vocabulary.SECTION_CHARS", section)
-        for text in texts:
-            assert encoder.ids(text, 0).tolist() == _whole(text), repr(text)
+    texts = ODD_TEXTS + ["".join(rng.choices("ab é.'\n\t 1!\xa0 ", k=60)) for _ in range(300)]
+    texts += ["".join(rng.choices(["ab", " ", "\n", " c"], k=9)) for _ in range(500)]
+    for size in (8_000_000, 100):
+        monkeypatch.setattr("ridewire.llm.vocabulary.GROUP_BYTES", size)
+        for text, ids in zip(texts, encoder.each(pa.array(texts), 0), strict=True):
+            assert ids.tolist() == _whole(text), repr(text)
 
 
 def test_cuts_have_the_smallest_cost():
