@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.llm import block_neighbors, packing, simhash, virtual_slots
+from ridewire.llm import block_neighbors, language_profiles, packing, simhash, tokenizer_fertility, virtual_slots
 from ridewire.sources.tables import new_staging_dir
 
 
@@ -46,3 +46,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
     return block_neighbors.nearest_neighbors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "id % 50 = 0", k=5)
+
+
+def tokenizer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line counts, tokenizer measures and the keep-or-drop verdict of every document."""
+    return tokenizer_fertility.judge_documents(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from four fifths of the labelled ones.
+
+    Documents whose id has a CRC-32 divisible by five are held out, to measure accuracy on.
+    """
+    documents = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    profiles = language_profiles.learn_profiles(documents.where(~held_out))
+    return language_profiles.identify_languages(documents, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
