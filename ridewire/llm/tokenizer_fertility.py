@@ -9,7 +9,7 @@ taken from the corpus itself, per language, or per script where the language isn
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -139,20 +139,15 @@ def measure_documents(
     return docs.select(F.col(id_col).cast("long"), language.alias("language"), text.alias("text")).mapInArrow(run, schema)
 
 
-def usual_ranges(measured: DataFrame, width: float) -> DataFrame:
-    """Per language and measure the bounds ``width`` interquartile ranges away from the median.
+def usual_values(measured: DataFrame) -> DataFrame:
+    """Per language the median of each measure, and how widely it spreads (interquartile range).
 
     Values are rounded to three decimals first, so a language's quantiles need little memory
-    whatever the number of its documents. A range is never narrower than a tenth of the median.
+    whatever the number of its documents.
     """
-    quartiles = [F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]).alias(m) for m in MEASURES]
-
-    def bounds(q: Column) -> Column:
-        spread = F.greatest(q[2] - q[0], F.abs(q[1]) * 0.1, F.lit(0.01)) * width
-        return F.struct((q[1] - spread).alias("low"), (q[1] + spread).alias("high"))
-
-    usual = measured.groupBy("language").agg(*quartiles)
-    return usual.select(F.col("language").alias("of"), *[bounds(F.col(m)).alias(f"{m}_range") for m in MEASURES])
+    usual = measured.groupBy("language").agg(*[F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]).alias(m) for m in MEASURES])
+    columns = [F.struct(F.col(m)[1].alias("median"), F.greatest(F.col(m)[2] - F.col(m)[0], F.lit(0.02)).alias("spread")) for m in MEASURES]
+    return usual.select(F.col("language").alias("of"), *[c.alias(f"usual_{m}") for c, m in zip(columns, MEASURES)])
 
 
 def judge_documents(
@@ -160,7 +155,7 @@ def judge_documents(
     vocabulary: str | None = None,
     min_words: int = 20,
     max_repeat_percent: int = 30,
-    width: float = 5.0,
+    width: float = 3.5,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -170,22 +165,22 @@ def judge_documents(
     ``base_failed`` marks texts with too few words, or too many in repeated windows of eight
     words. ``kept`` is false for them, and for texts outside the usual range of their
     language: too few or too many characters a token, too many single-byte tokens, or too
-    low a token entropy (as a share of the highest possible). Words end at ASCII white space.
+    low a token entropy (as a share of the highest possible). The range reaches ``width``
+    spreads from the median, and further for short texts, which vary more. Words end at ASCII white space.
     A null or empty text has no words and fails. Repeated rows are judged alike. An empty
     table gives an empty result.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = cut_lineage(measure_documents(docs, vocabulary, id_col, text_col, lang_col).withColumn("base_failed", failed))
-    ranges = usual_ranges(measured.where("not base_failed"), width)
-    outside = reduce(
-        Column.__or__,
-        [
-            F.col("chars_per_token") < F.col("chars_per_token_range.low"),
-            F.col("chars_per_token") > F.col("chars_per_token_range.high"),
-            F.col("byte_share") > F.col("byte_share_range.high"),
-            F.col("token_entropy") < F.col("token_entropy_range.low"),
-        ],
+    usual = usual_values(measured.where("not base_failed"))
+    reach = F.sqrt(1 + 100 / F.greatest("n_words", F.lit(1))) * width
+
+    def distance(measure: str) -> Column:
+        return (F.col(measure) - F.col(f"usual_{measure}.median")) / F.col(f"usual_{measure}.spread")
+
+    outside = (
+        (F.abs(distance("chars_per_token")) > reach) | (distance("byte_share") > reach) | (distance("token_entropy") < -reach)
     )
-    judged = measured.join(ranges, measured["language"].eqNullSafe(ranges["of"]), "left")
+    judged = measured.join(usual, measured["language"].eqNullSafe(usual["of"]), "left")
     kept = ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "language", "n_tokens", *MEASURES)
