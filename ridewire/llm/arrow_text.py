@@ -11,26 +11,32 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def map_texts(
     docs: DataFrame,
-    run: Callable[[pa.Array, list], dict[str, object]],
+    run: Callable[[list], dict[str, pa.Array]],
     schema: str,
     id_col: str = "doc_id",
     text_col: str = "text",
     as_bytes: bool = True,
+    whole_rows: bool = False,
 ) -> DataFrame:
-    """One output row per document: ``run(ids, texts)`` returns the columns of a batch by name.
+    """One output row per document: ``run(texts)`` returns the columns of ``schema`` by name.
 
-    Only the id and the text are read, so other columns may bear any name. Texts arrive as
-    UTF-8 bytes (or ``str``), None where null.
+    Texts arrive as UTF-8 bytes (or ``str``), None where null. Before the new columns comes
+    doc_id, or with ``whole_rows`` the struct ``row`` of all columns, which may bear any name.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             if batch.num_rows:
-                texts = batch.column(1).cast(pa.binary()) if as_bytes else batch.column(1)
-                yield pa.RecordBatch.from_pydict(run(batch.column(0), texts.to_pylist()))
-
-    return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(batches, schema)
+                key, texts = batch.column(0), batch.column(0).field(place) if whole_rows else batch.column(1)
+                texts = texts.cast(pa.binary()) if as_bytes else texts
+                yield pa.RecordBatch.from_pydict({name: key, **run(texts.to_pylist())})
+
+    name, place = "row" if whole_rows else "doc_id", docs.columns.index(text_col)
+    key = F.struct("*").alias("row") if whole_rows else F.col(id_col).alias("doc_id")
+    rows = docs.select(key) if whole_rows else docs.select(key, F.col(text_col).cast("string"))
+    return rows.mapInArrow(batches, T.StructType([rows.schema[0], *T.StructType.fromDDL(schema)]))

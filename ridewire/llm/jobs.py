@@ -6,10 +6,19 @@ one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.llm import block_neighbors, language_profiles, packing, simhash, tokenizer_fertility, virtual_slots
+from ridewire.llm import (
+    block_neighbors,
+    disclosure,
+    language_profiles,
+    mixing,
+    packing,
+    simhash,
+    tokenizer_fertility,
+    virtual_slots,
+)
 from ridewire.sources.tables import new_staging_dir
 
 
@@ -62,3 +71,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     profiles = language_profiles.learn_profiles(documents.where(~held_out))
     return language_profiles.identify_languages(documents, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data and revealing words of every document."""
+
+    def listed(spans: str) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = disclosure.sanitise(_documents(spark, data_dir))
+    base = F.sha2(F.array_join(listed("entities"), ",").cast("binary"), 256)
+    every = F.array_join(F.concat(listed("entities"), listed("words")), ",")
+    return found.select("doc_id", *[count(k) for k in disclosure.PATTERNS], base.alias("base_sha256"), every.alias("spans"))
+
+
+def calibrated_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampling rate and decision of every document, raked to source, language and topic targets."""
+    return mixing.mix(_documents(spark, data_dir)).drop("row")

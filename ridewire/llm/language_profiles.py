@@ -114,8 +114,15 @@ class Profiles:
         return self.langs[best], float(1 - distances[best] / (self.size * len(own)))
 
 
-def identify_languages(docs: DataFrame, profiles: DataFrame, size: int = 300, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs``.
+def identify_languages(
+    docs: DataFrame,
+    profiles: DataFrame,
+    size: int = 300,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    whole_rows: bool = False,
+) -> DataFrame:
+    """(doc_id, lang_pred, score) for every row of ``docs``; with ``whole_rows`` the struct ``row`` instead of the id.
 
     ``profiles`` comes from ``learn_profiles`` with the same ``size``; it holds ``size`` rows
     a language, so it fits in every task. A text that is null or has no letters is ``und``
@@ -124,8 +131,8 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, size: int = 300, id
     """
     learned = Profiles(profiles.collect(), size)
 
-    def run(ids: pa.Array, texts: list[str | None]) -> dict[str, object]:
+    def run(texts: list[str | None]) -> dict[str, pa.Array]:
         found = [learned.nearest(t) for t in texts]
-        return {"doc_id": ids, "lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())}
+        return {"lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())}
 
-    return map_texts(docs, run, "doc_id long, lang_pred string, score double", id_col, text_col, as_bytes=False)
+    return map_texts(docs, run, "lang_pred string, score double", id_col, text_col, as_bytes=False, whole_rows=whole_rows)

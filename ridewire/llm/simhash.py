@@ -52,10 +52,10 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, fingerprint) for every row of ``docs``; a null text counts as empty."""
 
-    def run(ids: pa.Array, texts: list[bytes | None]) -> dict[str, object]:
-        return {"doc_id": ids, "fingerprint": pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())}
+    def run(texts: list[bytes | None]) -> dict[str, pa.Array]:
+        return {"fingerprint": pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())}
 
-    return map_texts(docs, run, "doc_id long, fingerprint long", id_col, text_col)
+    return map_texts(docs, run, "fingerprint long", id_col, text_col)
 
 
 def segment_plan(max_bits: int, segments: int) -> list[tuple[int, int, list[int]]]:
