@@ -15,6 +15,7 @@ from ridewire.llm import (
     language_profiles,
     mixing,
     packing,
+    repeated_passages,
     simhash,
     tokenizer_fertility,
     virtual_slots,
@@ -91,3 +92,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrated_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampling rate and decision of every document, raked to source, language and topic targets."""
     return mixing.mix(_documents(spark, data_dir)).drop("row")
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    left = repeated_passages.remove_repeated_passages(_documents(spark, data_dir), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
