@@ -17,6 +17,7 @@ from ridewire.llm import (
     packing,
     repeated_passages,
     simhash,
+    token_store,
     tokenizer_fertility,
     virtual_slots,
 )
@@ -98,3 +99,10 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur more than once."""
     left = repeated_passages.remove_repeated_passages(_documents(spark, data_dir), length=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to a new store in the shared folder, and account for what it holds."""
+    path = f"{new_staging_dir(spark, 'tokens')}/store"
+    token_store.write_tokens(_documents(spark, data_dir), path)
+    return token_store.read_tokens(spark, path, with_ids=False).drop("ids")

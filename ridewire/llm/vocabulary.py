@@ -96,6 +96,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self.size = self._tokenizer.get_vocab_size()
         self._cache = PartCache(self._encode)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
