@@ -21,7 +21,7 @@ from ridewire.llm.arrow_text import map_texts
 UNKNOWN = "und"
 SPACE = 1  # a code point that is no letter
 # N-grams are counted in sections of about this many characters, which bounds memory.
-SECTION_CHARS = 1_000_000
+SECTION_CHARS = 200_000
 
 
 @lru_cache(maxsize=1)

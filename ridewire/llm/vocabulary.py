@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 WHITE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 JOINED_SPACES = f"{WHITE} {WHITE}|{WHITE} \\z"
 # Texts are encoded in groups of about this many bytes, which bounds the memory of a task.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,7 +36,7 @@ class PartCache(dict):
     about ``max_chars`` characters, so its memory doesn't grow with the input.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 60_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 32_000_000):
         super().__init__()
         self._encode, self._max_chars = encode, max_chars
         self._empty()
@@ -57,12 +58,13 @@ class PartCache(dict):
         """The number of each part. Numbers hold until ``trim`` is called."""
         numbers = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
         if self._new:
-            encoded = self._encode(self._new)
-            lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
-            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths, dtype=np.int64) - lengths])
-            self._lengths = np.concatenate([self._lengths, lengths])
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))])
-            self._new = []
+            lengths, ids = [self._lengths], [self._ids]
+            for i in range(0, len(self._new), 2000):  # what an encoder returns takes much more memory than the ids
+                encoded = self._encode(self._new[i : i + 2000])
+                lengths.append(np.fromiter(map(len, encoded), np.int32, len(encoded)))
+                ids.append(np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths[-1].sum())))
+            self._lengths, self._ids, self._new = np.concatenate(lengths), np.concatenate(ids), []
+            self._starts = np.cumsum(self._lengths, dtype=np.int64) - self._lengths
         return numbers
 
     def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
