@@ -105,8 +105,9 @@ def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, mi
     entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
     pairs = contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
     candidates = cut_lineage(pairs.where(F.col("n_both") >= min_contexts).join(entities, "entity"))
-    in_text = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
-    counts = in_text.join(broadcast_if_small(candidates.select("word").distinct()), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    # Counted before the join, so a common word is one row there and not one a document.
+    in_text = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    counts = in_text.join(broadcast_if_small(candidates.select("word").distinct()), "word")
     total = float(max(found.count(), 1))
     shared = F.log2(total * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
     whole = F.log2(total / F.col("n_entity"))
