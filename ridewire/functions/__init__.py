@@ -14,6 +14,7 @@ from ridewire.functions.metrics import (
     N_ZONES,
     age_max_heart_rate,
     hr_zone,
+    mean_half_away,
     ms_to_kmh,
     percent_of_max,
     round_half_away,
@@ -47,6 +48,7 @@ __all__ = [
     "integer_text",
     "is_activity_candidate",
     "local_date",
+    "mean_half_away",
     "ms_to_kmh",
     "one_place",
     "parse_date",

@@ -35,6 +35,18 @@ def round_half_away(value: Column | str, places: int) -> Column:
     return F.round(as_column(value).cast("double") * scale) / scale
 
 
+def mean_half_away(total: Column | str, count: Column | str, places: int) -> Column:
+    """``total / count`` rounded to ``places`` decimals, half away from zero; null for a count of 0.
+
+    ``total`` is a decimal with at most ``places`` decimals. The quotient is rounded in whole
+    numbers, so an exact tie such as 77.1 / 4 = 19.275 is seen as one.
+    """
+    units = (F.abs(as_column(total)) * 10**places).cast("bigint")
+    twice = F.nullif(as_column(count) * 2, F.lit(0))
+    doubled = units * 2 + as_column(count)
+    return F.signum(as_column(total)) * ((doubled - doubled % twice) / twice) / float(10**places)
+
+
 def age_max_heart_rate(date: Column | str, birth_year: Column | int = DEFAULT_BIRTH_YEAR) -> Column:
     """Age-predicted maximum heart rate, ``220 - (year(date) - birth_year)``.
 

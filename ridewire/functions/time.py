@@ -28,27 +28,16 @@ def utc_wall_clock(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(instant)), _ntz_epoch())
 
 
-def to_local_timestamp(instant: Column | str, time_zone: Column | str = DEFAULT_TIME_ZONE,
-                       known_zones: tuple[str, ...] = ()) -> Column:
+def to_local_timestamp(instant: Column | str, time_zone: Column | str = DEFAULT_TIME_ZONE) -> Column:
     """Wall-clock time of ``instant`` in ``time_zone`` (IANA name or a string Column), daylight saving applied.
 
     ``from_utc_timestamp`` shifts the epoch value by the zone's offset at that instant
     (no session zone involved); the shifted epoch microseconds are then laid on the NTZ
     epoch. Null instants stay null; ``time_zone`` may vary per row.
-
-    With a per-row zone, ``known_zones`` lists zone names expected in the column: each
-    gets a branch with a literal zone, resolved once per task instead of once per row;
-    other names fall back to the per-row lookup.
     """
     ts = as_column(instant)
-    if not isinstance(time_zone, Column):
-        return utc_wall_clock(F.from_utc_timestamp(ts, F.lit(time_zone)))
-    expr = None
-    for name in known_zones:
-        branch = utc_wall_clock(F.from_utc_timestamp(ts, F.lit(name)))
-        expr = F.when(time_zone == name, branch) if expr is None else expr.when(time_zone == name, branch)
-    per_row = utc_wall_clock(F.from_utc_timestamp(ts, time_zone))
-    return per_row if expr is None else expr.otherwise(per_row)
+    zone = time_zone if isinstance(time_zone, Column) else F.lit(time_zone)
+    return utc_wall_clock(F.from_utc_timestamp(ts, zone))
 
 
 def local_date(local_ts: Column | str) -> Column:

@@ -36,17 +36,16 @@ AUGMENTED_COLUMNS = (
 
 
 def augment_records(samples: DataFrame, time_zone: Column | str = DEFAULT_TIME_ZONE,
-                    keep: tuple[str, ...] = (), keys: tuple[str, ...] = ("rider_id",),
-                    known_zones: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """Raw samples to the enriched table, row for row; nothing is filtered.
 
     ``time_zone`` is an IANA name or a per-row string Column (see ``with_rider_profile``).
     The raw instant and both raw speeds are replaced by local time and ``speed_ms``/``speed_kmh``.
     Columns named in ``keep`` are carried along at the end. ``keys`` are the columns
     that identify a rider; with ``keys=()`` the table describes one rider and needs no
-    rider column. ``known_zones`` speeds up a per-row zone (see ``profile_zones``).
+    rider column.
     """
-    local = to_local_timestamp("timestamp", time_zone, known_zones)
+    local = to_local_timestamp("timestamp", time_zone)
     speed_ms = speed_fallback("speed", "enhanced_speed")
     return samples.select(
         *keys,
@@ -63,46 +62,39 @@ def augment_records(samples: DataFrame, time_zone: Column | str = DEFAULT_TIME_Z
     )
 
 
+# Tasks over which the samples of one rider are spread when riders are joined by a shuffle.
+RIDER_SALTS = 32
+
+
+def join_riders(samples: DataFrame, riders: DataFrame) -> DataFrame:
+    """Left join of samples with one short row per rider.
+
+    Each rider's row is repeated for every salt, and a sample takes the salt of its values, so
+    a rider with a large share of all samples is spread over many tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[c for c in samples.columns if c != "rider_id"]), F.lit(RIDER_SALTS)).cast("int")
+    repeated = riders.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(RIDER_SALTS - 1))))
+    return samples.withColumn("_salt", salt).join(repeated, ["rider_id", "_salt"], "left").drop("_salt")
+
+
 def with_rider_profile(samples: DataFrame, riders: DataFrame, default_time_zone: str = DEFAULT_TIME_ZONE,
                        default_birth_year: int = DEFAULT_BIRTH_YEAR) -> DataFrame:
     """Attach each rider's ``profile_time_zone`` and ``profile_birth_year``, with defaults for
     riders missing from the profile table or with null fields.
 
-    The profile side is reduced to three columns first. Spark broadcasts it when AQE
-    measures it under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise runs a
-    shuffle join, whose skewed partitions (a rider with a large share of the samples)
-    AQE splits.
+    The profile side is reduced to three columns first, and joined by ``join_riders``.
     """
     profile = riders.select(
         "rider_id",
         F.col("time_zone").alias("_tz"),
         F.year("birth_date").alias("_birth"),
     ).dropDuplicates(["rider_id"])
-    joined = samples.join(profile, "rider_id", "left")
+    joined = join_riders(samples, profile)
     return joined.withColumn("profile_time_zone", F.coalesce("_tz", F.lit(default_time_zone))).withColumn(
         "profile_birth_year", F.coalesce("_birth", F.lit(default_birth_year))
     ).drop("_tz", "_birth")
 
 
-# Largest number of distinct profile zones resolved with literal branches; beyond it
-# every row looks its zone up by name.
-MAX_KNOWN_ZONES = 64
-
-
-def profile_zones(riders: DataFrame, default_time_zone: str = DEFAULT_TIME_ZONE,
-                  limit: int = MAX_KNOWN_ZONES) -> tuple[str, ...]:
-    """Distinct zone names of the profiles (plus the default), for ``augment_records``.
-
-    The names are deduplicated by Spark and at most ``limit + 1`` of them reach the
-    driver; with more than ``limit`` distinct zones nothing is returned and the per-row
-    lookup is used.
-    """
-    names = riders.where(F.col("time_zone").isNotNull()).select("time_zone").distinct().limit(limit + 1).collect()
-    if len(names) > limit:
-        return ()
-    return tuple(sorted({default_time_zone, *(r[0] for r in names)}))
-
-
 def hr_intensity(augmented: DataFrame, birth_year: Column | int = DEFAULT_BIRTH_YEAR,
                  keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """Each heart-rate sample with a date as a fraction of the age-predicted maximum.

@@ -29,16 +29,16 @@ def daily_power_zones(augmented: DataFrame, riders: DataFrame,
     ftp = riders.select("rider_id", F.col("ftp_watts").alias("ftp")).where(F.col("ftp") > 0).dropDuplicates(
         ["rider_id"]
     )
-    samples = augmented.where(F.col("power").isNotNull() & F.col("date").isNotNull()).select(
-        "rider_id", "date", "power"
-    )
-    joined = samples.join(ftp, "rider_id", "left")
+    measured = augmented.where(F.col("power").isNotNull() & F.col("date").isNotNull())
+    # One row per rider, date and power value, so that a busy rider has few rows to join.
+    seconds = measured.groupBy("rider_id", "date", "power").agg(F.count(F.lit(1)).alias("seconds"))
+    joined = enrich.join_riders(seconds, ftp)
     zone = power_zone(F.try_divide(F.col("power").cast("double"), F.col("ftp").cast("double")), limits)
     n = len(limits) + 1
     return joined.groupBy("rider_id", "date").agg(
         F.max("ftp").alias("ftp_watts"),
         *[
-            F.when(F.max("ftp").isNotNull(), F.count_if(zone == k)).alias(f"power_zone_{k}")
+            F.when(F.max("ftp").isNotNull(), F.coalesce(F.sum(F.when(zone == k, F.col("seconds"))), F.lit(0))).alias(f"power_zone_{k}")
             for k in range(1, n + 1)
         ],
     )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewire.functions import N_ZONES, instant_prefilter, round_half_away, year_bounds
+from ridewire.functions import N_ZONES, instant_prefilter, mean_half_away, round_half_away, year_bounds
 from ridewire.operators.marts import zone_columns
 
 ALL_YEARS_LABEL = "All Years"
@@ -158,7 +158,7 @@ def training_totals(training: DataFrame, riders: DataFrame, year: int | None,
         *keys,
         "_sessions",
         round_half_away(F.col("_dist").cast("double"), 2).alias("total_distance_km"),
-        round_half_away(F.try_divide(F.col("_dist").cast("double"), F.col("_n_dist")), 2).alias("avg_distance_km"),
+        mean_half_away("_dist", "_n_dist", 2).alias("avg_distance_km"),
         "avg_duration_seconds",
     )
     out = _with_every_rider(riders, totals, keys)
@@ -285,7 +285,7 @@ def yearly_training_totals(training: DataFrame, keys: tuple[str, ...] = ("rider_
         "year",
         F.col("total_sessions").cast("bigint"),
         round_half_away(F.col("_dist").cast("double"), 2).alias("total_distance_km"),
-        round_half_away(F.try_divide(F.col("_dist").cast("double"), F.col("_n_dist")), 2).alias("avg_distance_km"),
+        mean_half_away("_dist", "_n_dist", 2).alias("avg_distance_km"),
         "avg_duration_seconds",
     )
 
@@ -357,7 +357,7 @@ def period_summary(rollup: DataFrame, year: int | None, keys: tuple[str, ...] =
         *keys,
         F.coalesce(F.col("total_sessions"), F.lit(0)).cast("bigint").alias("total_sessions"),
         round_half_away(F.col("_dist").cast("double"), 2).alias("total_distance_km"),
-        round_half_away(F.try_divide(F.col("_dist").cast("double"), F.col("_n_dist")), 2).alias("avg_distance_km"),
+        mean_half_away("_dist", "_n_dist", 2).alias("avg_distance_km"),
         "avg_duration_seconds",
         *_performance_rounding(),
         *[f"_s{k}" for k in range(1, N_ZONES + 1)],

@@ -4,7 +4,7 @@ t AS (
     SELECT rider_id,
            count(DISTINCT date) AS total_sessions,
            round(CAST(sum(CAST(distance_km AS DECIMAL(20, 1))) AS DOUBLE) * 100) / 100 AS total_distance_km,
-           round(CAST(sum(CAST(distance_km AS DECIMAL(20, 1))) AS DOUBLE) / count(distance_km) * 100) / 100 AS avg_distance_km,
+           ((2 * CAST(sum(CAST(distance_km AS DECIMAL(20, 1))) * 100 AS BIGINT) + count(distance_km)) // (2 * count(distance_km))) / 100 AS avg_distance_km,
            avg(duration) AS avg_duration_seconds,
            max(date) AS latest_date
     FROM tr GROUP BY rider_id

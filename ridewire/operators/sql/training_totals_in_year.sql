@@ -11,6 +11,6 @@ t AS (
 SELECT r.rider_id,
        CAST(coalesce(t.sessions, 0) AS BIGINT) AS total_sessions,
        round(CAST(t.dist AS DOUBLE) * 100) / 100 AS total_distance_km,
-       round(CAST(t.dist AS DOUBLE) / t.n_dist * 100) / 100 AS avg_distance_km,
+       ((2 * CAST(t.dist * 100 AS BIGINT) + t.n_dist) // (2 * t.n_dist)) / 100 AS avg_distance_km,
        t.avg_duration_seconds
 FROM riders r LEFT JOIN t ON r.rider_id = t.rider_id

@@ -1,16 +1,13 @@
--- Daily heart-rate zone mart: band counts and 0-1 shares per rider and local date.
-SELECT
-    rider_id,
-    date,
-    CAST(count_if(percent_of_max_hr < 0.6) AS BIGINT) AS time_zone_1,
-    CAST(count_if(percent_of_max_hr >= 0.6 AND percent_of_max_hr < 0.7) AS BIGINT) AS time_zone_2,
-    CAST(count_if(percent_of_max_hr >= 0.7 AND percent_of_max_hr < 0.8) AS BIGINT) AS time_zone_3,
-    CAST(count_if(percent_of_max_hr >= 0.8 AND percent_of_max_hr < 0.9) AS BIGINT) AS time_zone_4,
-    CAST(count_if(percent_of_max_hr >= 0.9) AS BIGINT) AS time_zone_5,
-    count_if(percent_of_max_hr < 0.6) / count(*) AS percentage_time_zone_1,
-    count_if(percent_of_max_hr >= 0.6 AND percent_of_max_hr < 0.7) / count(*) AS percentage_time_zone_2,
-    count_if(percent_of_max_hr >= 0.7 AND percent_of_max_hr < 0.8) / count(*) AS percentage_time_zone_3,
-    count_if(percent_of_max_hr >= 0.8 AND percent_of_max_hr < 0.9) / count(*) AS percentage_time_zone_4,
-    count_if(percent_of_max_hr >= 0.9) / count(*) AS percentage_time_zone_5
-FROM $hr_intensity_samples
-GROUP BY rider_id, date
+-- Daily heart-rate zone mart. A sample's band is one more than the number of limits it has reached.
+WITH banded AS (
+    SELECT rider_id, date, 1 + len(list_filter([0.6, 0.7, 0.8, 0.9], lambda lower: percent_of_max_hr >= lower)) AS band FROM $hr_intensity_samples
+),
+counted AS (
+    SELECT rider_id, date, count(*) AS n,
+           count(*) FILTER (band = 1) AS time_zone_1, count(*) FILTER (band = 2) AS time_zone_2, count(*) FILTER (band = 3) AS time_zone_3,
+           count(*) FILTER (band = 4) AS time_zone_4, count(*) FILTER (band = 5) AS time_zone_5
+    FROM banded GROUP BY rider_id, date
+)
+SELECT * EXCLUDE (n), time_zone_1 / n AS percentage_time_zone_1, time_zone_2 / n AS percentage_time_zone_2,
+       time_zone_3 / n AS percentage_time_zone_3, time_zone_4 / n AS percentage_time_zone_4, time_zone_5 / n AS percentage_time_zone_5
+FROM counted

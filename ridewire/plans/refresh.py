@@ -143,12 +143,8 @@ def merge_months(spark: SparkSession, stored_path: str, recomputed: DataFrame, k
     merged = kept.unionByName(recomputed.withColumn(MONTH_COLUMN, month_of("date")))
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging).hint("rebalance", MONTH_COLUMN)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(stored_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH_COLUMN).parquet(stored_path)
 
 
 def upsert_daily_marts(spark: SparkSession, completed: DataFrame, raw: DataFrame, warehouse: str) -> DataFrame:

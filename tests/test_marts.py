@@ -189,16 +189,36 @@ def test_date_text_round_trip(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_known_zone_branches_equal_per_row_lookup(spark):
+def test_zone_of_each_row(spark):
     from pyspark.sql import functions as F
 
     from ridewire.functions import to_local_timestamp
 
-    rows = [(dt.datetime(2024, 3, 31, 0, 30, tzinfo=dt.timezone.utc), z)
-            for z in ("Europe/Berlin", "Asia/Kolkata", "America/Sao_Paulo", "Pacific/Auckland")]
-    df = spark.createDataFrame(rows, "ts TIMESTAMP, tz STRING")
-    per_row = df.select(to_local_timestamp("ts", F.col("tz"))).collect()
-    # Two zones get literal branches, the others fall back to the per-row lookup.
-    branched = df.select(to_local_timestamp("ts", F.col("tz"), ("Asia/Kolkata", "Europe/Berlin"))).collect()
-    assert per_row == branched
-    assert per_row[0][0] == dt.datetime(2024, 3, 31, 1, 30)  # Berlin switches to summer time at 01:00 UTC
+    rows = [(dt.datetime(2024, 3, 31, h, 30, tzinfo=dt.timezone.utc), "Europe/Berlin") for h in (0, 1)]
+    local = spark.createDataFrame(rows, "ts TIMESTAMP, tz STRING").select(to_local_timestamp("ts", F.col("tz"))).collect()
+    # Berlin switches to summer time at 01:00 UTC.
+    assert [r[0] for r in local] == [dt.datetime(2024, 3, 31, 1, 30), dt.datetime(2024, 3, 31, 3, 30)]
+
+
+def test_mean_distance_rounds_exact_ties_up(spark):
+    from ridewire.operators import reports
+
+    rows = [(1, dt.date(2024, 1, d), km, 60) for d, km in ((1, 20.0), (2, 20.0), (3, 20.0), (4, 17.1))]
+    training = spark.createDataFrame(rows, "rider_id BIGINT, date DATE, distance_km DOUBLE, duration BIGINT")
+    riders = spark.createDataFrame([(1,), (2,)], "rider_id BIGINT")
+    got = {r.rider_id: r.avg_distance_km for r in reports.training_totals(training, riders, 2024).collect()}
+    assert got == {1: 19.28, 2: None}
+    assert reports.yearly_training_totals(training).first().avg_distance_km == 19.28
+
+
+def test_busy_rider_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from ridewire.operators import enrich
+
+    samples = spark.range(5000).select((F.col("id") % 50 == 0).cast("bigint").alias("rider_id"), F.col("id").alias("power"))
+    riders = spark.createDataFrame([(0, "Asia/Kolkata", dt.date(1990, 1, 1))], "rider_id BIGINT, time_zone STRING, birth_date DATE")
+    joined = enrich.with_rider_profile(samples, riders)
+    assert joined.groupBy("rider_id", "profile_time_zone").count().count() == 2 and joined.count() == 5000
+    plan = enrich.join_riders(samples.hint("merge"), riders)._jdf.queryExecution().toString()
+    assert "hashpartitioning(rider_id" in plan and "_salt" in plan.split("hashpartitioning(rider_id")[1][:40]
