@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 
 from ridewire.functions import DEFAULT_BIRTH_YEAR
 from ridewire.operators import enrich, inventory, marts, pages, power, quality, reports
+from ridewire.plans import ingest, refresh
 from ridewire.sources import decode, manifest
-from ridewire.sources.tables import read_activity_files, read_ride_samples, read_riders
+from ridewire.sources.tables import (
+    cut_lineage,
+    new_run_id,
+    new_staging_dir,
+    read_activity_files,
+    read_ride_samples,
+    read_riders,
+)
 
 # Year shown by the period reports.
 REPORT_YEAR = 2024
@@ -81,19 +89,24 @@ def _day_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dt.date
 # ---------------------------------------------------------------------------
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a derived table to a new warehouse folder and read it back."""
+    return refresh.replace_table(df, new_staging_dir(df.sparkSession, "warehouse"), name)
+
+
 def build_augmented_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw sample with New York local time, date, time of day and both speeds."""
-    return _augmented(spark, data_dir)
+    """Store every raw sample with New York local time, date, time of day and both speeds."""
+    return _stored(_augmented(spark, data_dir), "augmented_data")
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily training mart per rider and local date."""
-    return _training(spark, data_dir)
+    """Store the daily training mart per rider and local date."""
+    return _stored(_training(spark, data_dir), "training")
 
 
 def build_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily heart-rate zone mart per rider and local date."""
-    return _zones_from(_augmented(spark, data_dir))
+    """Store the daily heart-rate zone mart per rider and local date."""
+    return _stored(_zones_from(_augmented(spark, data_dir)), "zone")
 
 
 def hr_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +267,8 @@ def rider_yearly_zone_distribution(spark: SparkSession, data_dir: str) -> DataFr
 
 def _derived(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     aug = _augmented(spark, data_dir)
-    rollup = marts.daily_rollup(aug)
+    # Stored once: both marts and several checks read it.
+    rollup = cut_lineage(marts.daily_rollup(aug))
     return aug, marts.training_from_rollup(rollup), marts.zones_from_rollup(rollup)
 
 
@@ -269,8 +283,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eleven data tests with failure counts."""
-    return quality.run_data_tests(*_derived(spark, data_dir))
+    """All eleven data tests with failure counts; the report is stored under the id of the run."""
+    report = quality.run_data_tests(*_derived(spark, data_dir))
+    return refresh.store_report(report, new_staging_dir(spark, "data-tests"), new_run_id())
 
 
 def loaded_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,8 +347,8 @@ def decode_real_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triage_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of each completed file: loaded, empty, corrupt or error."""
-    return decode.decoded_status(decode.decode_files(_completed(spark, data_dir, with_content=True)))
+    """Status of each completed file: loaded, empty, corrupt or error; the last three go to a quarantine list."""
+    return ingest.triage_files(_completed(spark, data_dir, with_content=True), new_staging_dir(spark, "quarantine"))
 
 
 def duplicate_content_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,15 +358,11 @@ def duplicate_content_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row account of what a load over the folder would do."""
-    from ridewire.plans import ingest
-
     return ingest.ingest_summary(_completed(spark, data_dir, with_content=True), _raw(spark, data_dir))
 
 
 def late_file_affected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rider-days that a load of the folder changes, with whether each existed."""
-    from ridewire.plans import refresh
-
     return refresh.affected_days(_completed(spark, data_dir, with_content=True), _raw(spark, data_dir))
 
 
@@ -362,18 +373,12 @@ def late_file_affected_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the enriched table and both marts into a fresh warehouse; report row counts."""
-    from ridewire.plans import refresh
-    from ridewire.sources.tables import new_staging_dir
-
     warehouse = new_staging_dir(spark, "warehouse")
     return refresh.rebuild_derived_tables(spark, _raw(spark, data_dir), warehouse)
 
 
 def upsert_daily_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marts over the raw table, then the rider-days a load of the folder changes merged in."""
-    from ridewire.plans import refresh
-    from ridewire.sources.tables import new_staging_dir
-
     warehouse = new_staging_dir(spark, "warehouse")
     completed = _completed(spark, data_dir, with_content=True)
     return refresh.upsert_daily_marts(spark, completed, _raw(spark, data_dir), warehouse)
@@ -381,18 +386,13 @@ def upsert_daily_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the whole landing folder into a new raw table, in arrival-time batches."""
-    from ridewire.plans import ingest
-    from ridewire.sources.tables import new_staging_dir
-
     root = new_staging_dir(spark, "backfill")
     paths = ingest.IngestPaths(raw=f"{root}/ride_samples", status=f"{root}/load_status",
                                quarantine=f"{root}/quarantine")
-    return ingest.initial_backfill_load(spark, _files(spark, data_dir), paths, n_batches=4)
+    return ingest.initial_backfill_load(spark, _files(spark, data_dir), paths)
 
 
 def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    from ridewire.plans import refresh
-    from ridewire.sources.tables import new_staging_dir
     from ridewire.streaming import marts_stream
 
     root = new_staging_dir(spark, "stream-marts")

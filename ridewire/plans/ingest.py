@@ -1,46 +1,47 @@
 """Incremental load of activity files into the raw sample table.
 
 One run: manifest -> drop the in-progress file -> anti-join against loaded names and
-files already set aside -> decode the rest in parallel -> stage the decoded result
-once -> append the samples of loaded files -> record every new file's status.
+files already set aside -> open and decode the rest in parallel -> stage the decoded
+result -> publish samples, quarantine list and statuses from it.
 
 Guarantees:
 
 * A file loads whole or not at all (the decoder emits a file's samples only when the
   whole file decodes).
-* The append is the commit point. Files whose samples were appended count as loaded
-  on a rerun, so a run stopped after its append and rerun adds nothing twice; a run
-  stopped before it leaves nothing behind.
+* Each of the three tables gets one part a run, which appears by a rename. A run stopped
+  after its staging is finished by the next one from what it staged, parts that are there
+  already stay, and a run stopped earlier leaves nothing that readers see. So each file's
+  samples are there once, and each file has a status.
 * ``empty`` and ``corrupt`` files are kept aside in the quarantine table and not tried
   again; ``error`` files are tried again on every run. Input files are never changed.
 * A missing raw table counts as nothing loaded; any other failure to read it stops the run.
-* The decoded result is staged below ``spark.checkpoint.dir`` so files are decoded
-  once even though two outputs are written from it, and so a lost executor only
-  re-decodes its own files.
+* One load runs at a time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewire.sources import decode, manifest
 from ridewire.sources.fit import STATUS_CORRUPT, STATUS_EMPTY, STATUS_LOADED
 from ridewire.sources.tables import (
-    RAW_SAMPLES_SCHEMA,
     append_samples,
     cut_lineage,
-    new_staging_dir,
+    delete_own_folder,
+    new_run_id,
+    part_names,
     read_ride_samples,
     table_exists,
+    write_part,
 )
 
 STATUS_COLUMNS = ("rider_id", "file_name", "status", "rows_loaded")
+STATUS_SCHEMA = "rider_id BIGINT, file_name STRING, status STRING, rows_loaded BIGINT, run_id STRING"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,11 @@ class IngestPaths:
     status: str  # status log: one row per new file per run
     quarantine: str  # files kept aside: non-loaded statuses
 
+    @property
+    def staged(self) -> str:
+        """Decoded files of runs that are not finished."""
+        return f"{self.status}-staged"
+
 
 def _empty_loaded(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "rider_id BIGINT, file_name STRING")
@@ -67,14 +73,19 @@ def set_aside_names(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Files recorded as empty or corrupt by earlier runs; these are not tried again."""
     if not table_exists(spark, quarantine_path):
         return _empty_loaded(spark)
-    q = spark.read.parquet(quarantine_path)
+    q = spark.read.schema(STATUS_SCHEMA).parquet(quarantine_path)
     return q.where(F.col("status").isin(STATUS_EMPTY, STATUS_CORRUPT)).select("rider_id", "file_name").distinct()
 
 
-def files_to_load(spark: SparkSession, files: DataFrame, paths: IngestPaths) -> DataFrame:
-    """Completed files of the listing that are neither loaded nor set aside, with content."""
-    completed = manifest.completed_files(manifest.activity_manifest(files, with_content=True))
-    pending = manifest.new_files(completed, loaded_names(spark, paths.raw))
+def files_to_load(
+    spark: SparkSession, files: DataFrame, paths: IngestPaths, loaded_elsewhere: DataFrame | None = None
+) -> DataFrame:
+    """Completed files of the listing that are neither loaded nor set aside; their content is not read."""
+    completed = manifest.completed_files(manifest.activity_manifest(files))
+    loaded = loaded_names(spark, paths.raw)
+    if loaded_elsewhere is not None:
+        loaded = loaded.unionByName(loaded_elsewhere.select("rider_id", "file_name"))
+    pending = manifest.new_files(completed, loaded)
     return pending.join(set_aside_names(spark, paths.quarantine), ["rider_id", "file_name"], "left_anti")
 
 
@@ -90,69 +101,107 @@ def status_rows(status: DataFrame) -> DataFrame:
     )
 
 
-def ingest_activity_files(spark: SparkSession, files: DataFrame, paths: IngestPaths,
-                          run_label: str | None = None) -> DataFrame:
-    """Load new files of a landing listing (binary file rows) into the raw table.
-
-    Returns the status of every new file of this run (read back from the status log).
-    """
-    run_id = run_label or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = new_staging_dir(spark, "ingest")
+def _publish(spark: SparkSession, paths: IngestPaths, part: str) -> None:
+    """Write what a staged run adds to each table; the status comes last and marks the run as finished."""
+    decoded = spark.read.schema(decode.DECODED_SCHEMA).parquet(f"{paths.staged}/{part}")
+    status = status_rows(decode.decoded_status(decoded))
+    append_samples(decode.decoded_samples(decoded), paths.raw, part)
+    write_part(status.where(F.col("status") != STATUS_LOADED), paths.quarantine, part)
+    write_part(status, paths.status, part)
 
-    pending = files_to_load(spark, files, paths)
-    with decode.small_arrow_batches(spark):
-        decode.decode_files(pending).write.mode("overwrite").parquet(f"{staging}/decoded")
-    decoded = spark.read.schema(decode.DECODED_SCHEMA).parquet(f"{staging}/decoded")
 
-    append_samples(decode.decoded_samples(decoded), paths.raw)
+def finish_stopped_runs(spark: SparkSession, paths: IngestPaths) -> list[str]:
+    """Publish what earlier runs staged but did not finish; returns their ids."""
+    finished = set(part_names(spark, paths.status))
+    stopped = [part for part in part_names(spark, paths.staged) if part not in finished]
+    for part in stopped:
+        _publish(spark, paths, part)
+    return [part.removeprefix("run_id=") for part in stopped]
 
-    status = status_rows(decode.decoded_status(decoded)).withColumn("run_id", F.lit(run_id))
-    status.write.mode("append").parquet(paths.status)
-    status.where(F.col("status") != STATUS_LOADED).write.mode("append").parquet(paths.quarantine)
-    return spark.read.parquet(paths.status).where(F.col("run_id") == run_id).select(*STATUS_COLUMNS)
 
+def latest_statuses(spark: SparkSession, paths: IngestPaths, run_ids: list[str] | None = None) -> DataFrame:
+    """Each file's status in the last run that tried it, of all runs or the given ones."""
+    log = spark.read.schema(STATUS_SCHEMA).parquet(paths.status)
+    log = log if run_ids is None else log.where(F.col("run_id").isin(run_ids))
+    last = F.max_by(F.struct("status", "rows_loaded"), "run_id").alias("last")
+    return log.groupBy("rider_id", "file_name").agg(last).select("rider_id", "file_name", "last.*")
 
-def arrival_cuts(files: DataFrame, n_batches: int) -> list:
-    """Modification-time boundaries that split a listing into about ``n_batches`` arrival ranges.
 
-    Quantiles are computed in one distributed pass; only the ``n_batches - 1`` cut
-    points reach the driver.
-    """
-    if n_batches <= 1:
-        return []
-    probs = [k / n_batches for k in range(1, n_batches)]
-    seconds = files.select(F.unix_micros("modification_time").cast("double").alias("t"))
-    cuts = seconds.approxQuantile("t", probs, 0.001)
-    return sorted(set(int(c) for c in cuts))
+def ingest_activity_files(
+    spark: SparkSession,
+    files: DataFrame,
+    paths: IngestPaths,
+    open_files: Callable[[DataFrame], DataFrame] | None = None,
+    loaded_elsewhere: DataFrame | None = None,
+) -> DataFrame:
+    """Load new files of a landing listing into the raw table.
 
+    ``open_files`` turns listed files into files with content; by default the content
+    comes from ``files`` itself. For a folder, ``manifest.open_files`` opens no file but
+    the new ones. ``loaded_elsewhere`` names files that another table holds already.
 
-def initial_backfill_load(spark: SparkSession, files: DataFrame, paths: IngestPaths,
-                          n_batches: int = 8) -> DataFrame:
+    Returns the status of every new file, those of a stopped run that this one finished
+    included.
+    """
+    run_ids = [*finish_stopped_runs(spark, paths), new_run_id()]
+    part = f"run_id={run_ids[-1]}"
+    pending = cut_lineage(files_to_load(spark, files, paths, loaded_elsewhere))
+    if open_files is None:
+        opened = manifest.activity_manifest(files, with_content=True).join(pending.select("path"), "path", "left_semi")
+    else:
+        opened = open_files(pending)
+    write_part(decode.decode_files(opened), paths.staged, part)
+    _publish(spark, paths, part)
+    delete_own_folder(spark, f"{paths.staged}/{part}")
+    return latest_statuses(spark, paths, run_ids)
+
+
+def arrival_cuts(files: DataFrame, batch_bytes: int) -> list[int]:
+    """Times, in microseconds, that cut a listing into arrival ranges of about ``batch_bytes`` each.
+
+    Files that arrived within one minute stay together. The running sum goes over minutes,
+    not files, and only the cuts reach the driver.
+    """
+    minute = F.unix_micros(F.date_trunc("minute", "modification_time")).alias("minute")
+    minutes = files.where(F.col("modification_time").isNotNull()).groupBy(minute).agg(F.sum("length").alias("bytes"))
+    before = F.sum("bytes").over(Window.orderBy("minute")) - F.col("bytes")
+    batches = minutes.select("minute", F.floor(before / batch_bytes).alias("batch")).groupBy("batch").agg(F.min("minute").alias("start"))
+    return sorted(row["start"] for row in batches.collect())[1:]
+
+
+def initial_backfill_load(
+    spark: SparkSession,
+    files: DataFrame,
+    paths: IngestPaths,
+    batch_bytes: int = 64 << 30,
+    open_files: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """First load of a whole archive in arrival-time batches that each commit on their own.
 
     Each batch is an ordinary incremental load restricted to one modification-time
-    range, so resuming after a stop skips files whose samples were already appended and
-    duplicates nothing. The raw table is created by the first batch with its
-    eight-column schema. Returns the status of every candidate file.
+    range, so resuming after a stop skips what was loaded and duplicates nothing. The
+    first batch creates the raw table with its eight-column schema. Returns the latest
+    status of every candidate file, whichever call loaded it.
     """
-    if not table_exists(spark, paths.raw):
-        spark.createDataFrame([], RAW_SAMPLES_SCHEMA).write.mode("overwrite").parquet(paths.raw)
-    cuts = arrival_cuts(files, n_batches)
-    t = F.unix_micros("modification_time")
-    bounds = [None, *cuts, None]
-    run_ids = []
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > F.lit(lo))
-        if hi is not None:
-            cond = cond & (t <= F.lit(hi))
-        run_id = f"backfill-{i:04d}-{uuid.uuid4().hex[:8]}"
-        ingest_activity_files(spark, files.where(cond), paths, run_label=run_id)
-        run_ids.append(run_id)
-    log = spark.read.parquet(paths.status).where(F.col("run_id").isin(run_ids))
-    return log.select(*STATUS_COLUMNS)
+    cuts = arrival_cuts(files, batch_bytes)
+    arrived = F.col("modification_time")
+    for start, end in zip([None, *cuts], [*cuts, None]):
+        batch = files
+        if start is not None:
+            batch = batch.where(arrived >= F.timestamp_micros(F.lit(start)))
+        if end is not None:
+            in_time = arrived < F.timestamp_micros(F.lit(end))
+            batch = batch.where(in_time if start is not None else in_time | arrived.isNull())
+        ingest_activity_files(spark, batch, paths, open_files)
+    candidates = manifest.completed_files(manifest.activity_manifest(files)).select("rider_id", "file_name")
+    return latest_statuses(spark, paths).join(candidates, ["rider_id", "file_name"], "left_semi")
+
+
+def triage_files(completed: DataFrame, quarantine: str) -> DataFrame:
+    """Status of every file with content; those that would not load are written to a new quarantine list."""
+    status = cut_lineage(decode.decoded_status(decode.decode_files(completed)))
+    status.where(F.col("status") != STATUS_LOADED).write.parquet(quarantine)
+    return status
 
 
 def _one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
@@ -176,7 +225,7 @@ def ingest_summary(completed: DataFrame, raw: DataFrame | None) -> DataFrame:
     # The loaded names feed both a count and the anti-join: materialize them once.
     loaded = cut_lineage(manifest.loaded_files(raw)) if raw is not None else None
     new = manifest.new_files(completed, loaded) if loaded is not None else completed
-    status = decode.decoded_status(decode.decode_files(new))
+    status = cut_lineage(decode.decoded_status(decode.decode_files(new)))
     parts = [
         completed.agg(F.count(F.lit(1))),
         loaded.agg(F.count(F.lit(1))) if loaded is not None else completed.limit(0).agg(F.count(F.lit(1))),

@@ -6,21 +6,31 @@ the local date, ``none`` for samples without a timestamp) so an incremental refr
 rewrites only the months it touches, with dynamic partition overwrite, and leaves
 every other file as it is.
 
-Full rebuilds write each table to a fresh folder and swap it in only after the write
-has succeeded, so a failed rebuild leaves the previous tables readable; the replaced
-folders are kept beside the table as rollback copies.
+A full rebuild writes a new set of tables, ``tables-<id>``, under a name that readers skip
+and makes it visible by one rename. So a rebuild that fails or is killed leaves the previous
+tables as they were, and no reader sees old and new ones mixed. A set may hold one table
+only; readers take each table from the newest set that has it. Earlier sets stay as rollback
+copies, to be pruned by your own retention rule.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.operators import enrich, marts, quality
 from ridewire.sources import decode
-from ridewire.sources.tables import delete_own_folder, new_staging_dir, replace_folder, table_exists
+from ridewire.sources.tables import (
+    cut_lineage,
+    hidden_folder,
+    new_run_id,
+    new_staging_dir,
+    part_names,
+    publish_folder,
+    table_exists,
+)
 
 DERIVED_TABLES = ("augmented_data", "training", "zone")
 
@@ -61,36 +71,56 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(MONTH_COLUMN)
 
 
+def store_tables(spark: SparkSession, warehouse: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder with tables and publish them together; returns their folder."""
+    hidden, final = hidden_folder(warehouse), f"{warehouse}/tables-{new_run_id()}"
+    write(hidden)
+    publish_folder(spark, hidden, final)
+    return final
+
+
+def table_path(spark: SparkSession, warehouse: str, name: str) -> str | None:
+    """Where the current version of a derived table lies; None if there is none."""
+    for tables in reversed(part_names(spark, warehouse)):
+        if tables.startswith("tables-") and table_exists(spark, f"{warehouse}/{tables}/{name}"):
+            return f"{warehouse}/{tables}/{name}"
+    return None
+
+
+def replace_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Replace one derived table in full; returns the stored table."""
+    write = write_enriched if name == "augmented_data" else write_mart
+    folder = store_tables(df.sparkSession, warehouse, lambda folder: write(df, f"{folder}/{name}"))
+    return read_mart(df.sparkSession, f"{folder}/{name}")
+
+
 def rebuild_derived_tables(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
     """Replace ``augmented_data``, then ``training`` and ``zone`` built from it; report row counts.
 
     The marts read the freshly written enriched table, not the raw plan, so the three
     tables agree even if the raw table changes during the rebuild.
     """
-    staging = f"{warehouse}/_staging-{uuid.uuid4().hex}"
-    write_enriched(enrich.augment_records(raw), f"{staging}/augmented_data")
-    aug = read_mart(spark, f"{staging}/augmented_data")
-    # One aggregation of the enriched table into rider-days feeds both marts.
-    marts.daily_rollup(aug).write.mode("overwrite").parquet(f"{staging}/_rollup")
-    rollup = spark.read.parquet(f"{staging}/_rollup")
-    write_mart(marts.training_from_rollup(rollup), f"{staging}/training")
-    write_mart(marts.zones_from_rollup(rollup), f"{staging}/zone")
-    counts = {}
-    for name in DERIVED_TABLES:
-        counts[name] = spark.read.parquet(f"{staging}/{name}").count()
-    for name in DERIVED_TABLES:
-        replace_folder(spark, f"{staging}/{name}", f"{warehouse}/{name}")
-    delete_own_folder(spark, staging)
-    return spark.createDataFrame([(n, counts[n]) for n in DERIVED_TABLES], "table_name STRING, rows BIGINT")
+
+    def write(folder: str) -> None:
+        write_enriched(enrich.augment_records(raw), f"{folder}/augmented_data")
+        # One aggregation of the enriched table into rider-days feeds both marts.
+        rollup = cut_lineage(marts.daily_rollup(read_mart(spark, f"{folder}/augmented_data")))
+        write_mart(marts.training_from_rollup(rollup), f"{folder}/training")
+        write_mart(marts.zones_from_rollup(rollup), f"{folder}/zone")
+
+    folder = store_tables(spark, warehouse, write)
+    counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in DERIVED_TABLES]
+    return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
 
 
 def read_derived(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three stored derived tables."""
-    return (
-        read_mart(spark, f"{warehouse}/augmented_data"),
-        read_mart(spark, f"{warehouse}/training"),
-        read_mart(spark, f"{warehouse}/zone"),
-    )
+    paths = {name: table_path(spark, warehouse, name) for name in DERIVED_TABLES}
+    missing = [name for name, path in paths.items() if path is None]
+    if missing:
+        raise FileNotFoundError(f"no table {', '.join(missing)} in {warehouse}")
+    augmented, training, zone = (read_mart(spark, path) for path in paths.values())
+    return augmented, training, zone
 
 
 def new_loaded_samples(completed: DataFrame, raw: DataFrame | None) -> DataFrame:
@@ -110,7 +140,8 @@ def affected_days(completed: DataFrame, raw: DataFrame) -> DataFrame:
     the distinct.
     """
     fresh = enrich.augment_records(new_loaded_samples(completed, raw))
-    days = fresh.groupBy("rider_id", "date").agg(F.count(F.lit(1)).alias("new_samples"))
+    # One row a rider-day, used twice below: stored once, so the files are decoded once.
+    days = cut_lineage(fresh.groupBy("rider_id", "date").agg(F.count(F.lit(1)).alias("new_samples")))
     stored = enrich.augment_records(raw).select("rider_id", "date")
     keys = days.select(F.col("rider_id").alias("_k_rider"), F.col("date").alias("_k_date"))
     hit_cond = (stored["rider_id"] == keys["_k_rider"]) & stored["date"].eqNullSafe(keys["_k_date"])
@@ -155,14 +186,19 @@ def upsert_daily_marts(spark: SparkSession, completed: DataFrame, raw: DataFrame
     the months holding them are rewritten. Returns the resulting training mart, equal
     to a full rebuild over raw plus new samples. With no new files nothing changes.
     """
-    train_path, zone_path = f"{warehouse}/training", f"{warehouse}/zone"
     raw_aug = enrich.augment_records(raw)
-    if not (table_exists(spark, train_path) and table_exists(spark, zone_path)):
-        write_mart(marts.daily_training(raw_aug), train_path)
-        write_mart(marts.daily_zones(enrich.hr_intensity(raw_aug)), zone_path)
+    train_path, zone_path = (table_path(spark, warehouse, name) for name in ("training", "zone"))
+    if train_path is None or zone_path is None:
+
+        def write(folder: str) -> None:
+            rollup = cut_lineage(marts.daily_rollup(raw_aug))
+            write_mart(marts.training_from_rollup(rollup), f"{folder}/training")
+            write_mart(marts.zones_from_rollup(rollup), f"{folder}/zone")
+
+        folder = store_tables(spark, warehouse, write)
+        train_path, zone_path = f"{folder}/training", f"{folder}/zone"
     staging = new_staging_dir(spark, "upsert")
-    with decode.small_arrow_batches(spark):
-        new_loaded_samples(completed, raw).write.mode("overwrite").parquet(f"{staging}/new_samples")
+    new_loaded_samples(completed, raw).write.mode("overwrite").parquet(f"{staging}/new_samples")
     fresh_aug = enrich.augment_records(spark.read.parquet(f"{staging}/new_samples"))
     fresh_aug.select("rider_id", "date").distinct().write.mode("overwrite").parquet(f"{staging}/keys")
     keys = spark.read.parquet(f"{staging}/keys")
@@ -180,6 +216,11 @@ def upsert_daily_marts(spark: SparkSession, completed: DataFrame, raw: DataFrame
 
 def run_data_tests_on(spark: SparkSession, warehouse: str, report_path: str, run_id: str) -> DataFrame:
     """Run the eleven data tests on the stored derived tables and append the report."""
-    report = quality.run_data_tests(*read_derived(spark, warehouse)).withColumn("run_id", F.lit(run_id))
-    report.write.mode("append").parquet(report_path)
-    return spark.read.parquet(report_path).where(F.col("run_id") == run_id).drop("run_id")
+    return store_report(quality.run_data_tests(*read_derived(spark, warehouse)), report_path, run_id)
+
+
+def store_report(report: DataFrame, report_path: str, run_id: str) -> DataFrame:
+    """Append a test report under the id of its run; returns it as stored."""
+    report.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(report_path)
+    stored = report.sparkSession.read.parquet(report_path)
+    return stored.where(F.col("run_id") == run_id).drop("run_id")

@@ -58,9 +58,6 @@ _ARROW_SCHEMA = pa.schema(
 # Rows per emitted Arrow batch; a 4-hour ride is about 14 400 rows.
 _OUTPUT_BATCH_ROWS = 65536
 
-# Input rows per Arrow batch recommended for decode jobs: each row carries a whole file.
-RECOMMENDED_ARROW_RECORDS_PER_BATCH = 64
-
 
 def _emit(parts: list[dict[str, list]]) -> pa.RecordBatch:
     merged: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
@@ -140,30 +137,3 @@ def decoded_status(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status").isNotNull()).select(
         "rider_id", "file_name", "path", "status", F.col("n_records").cast("bigint")
     )
-
-
-class small_arrow_batches:
-    """Context manager that lowers ``spark.sql.execution.arrow.maxRecordsPerBatch`` while a
-    decode job executes, so one Arrow batch holds a few dozen files, not thousands.
-
-    The setting is read when an action runs, so wrap the action (a write or a count).
-    """
-
-    KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-    def __init__(self, spark, records: int = RECOMMENDED_ARROW_RECORDS_PER_BATCH):
-        self.spark = spark
-        self.records = records
-        self.previous = None
-
-    def __enter__(self):
-        self.previous = self.spark.conf.get(self.KEY, None)
-        self.spark.conf.set(self.KEY, str(self.records))
-        return self
-
-    def __exit__(self, *exc):
-        if self.previous is None:
-            self.spark.conf.unset(self.KEY)
-        else:
-            self.spark.conf.set(self.KEY, self.previous)
-        return False

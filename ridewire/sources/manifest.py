@@ -8,6 +8,7 @@ new file and an edited file under a loaded name is not.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ridewire.functions import IN_PROGRESS_NAME, file_basename, is_activity_cand
 
 # Columns of Spark's binary file source.
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Most files that one micro-batch of a stream takes.
+STREAM_FILES_PER_BATCH = 10_000
 
 
 def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
@@ -31,7 +34,9 @@ def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False)
     files are recovered from the source's own listing (held by Spark's file index on
     the driver), so a load can report them; only their paths travel, never content.
     """
-    reader = spark.readStream.schema(BINARY_FILE_SCHEMA) if streaming else spark.read
+    reader = spark.read
+    if streaming:
+        reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFilesPerTrigger", str(STREAM_FILES_PER_BATCH))
     df = reader.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     listed = df.select(
         "path",
@@ -63,6 +68,21 @@ def _zero_byte_files(spark: SparkSession, binary: DataFrame) -> DataFrame:
     )
 
 
+def open_files(pending: DataFrame) -> DataFrame:
+    """Files of a manifest with their content. No other file of the folder is opened.
+
+    Their paths pass through the driver, as for any read of named files, so load a large
+    archive in batches. Names may hold characters that stand for patterns in paths.
+    """
+    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", row["path"]) for row in pending.where("length > 0").select("path").collect()]
+    opened = pending.where("length = 0").withColumn("content", F.lit(b""))
+    if paths:
+        read = pending.sparkSession.read.format("binaryFile").load(paths)
+        read = read.withColumnRenamed("modificationTime", "modification_time").withColumn("rider_id", rider_from_path("path"))
+        opened = opened.unionByName(activity_manifest(read, with_content=True))
+    return opened
+
+
 def activity_manifest(files: DataFrame, with_content: bool = False) -> DataFrame:
     """Every ``.fit`` file (any letter case) directly inside a rider folder; zero-byte files included."""
     cols = ["rider_id", file_basename("path").alias("file_name"), "path", "length", "modification_time"]

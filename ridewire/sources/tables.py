@@ -6,7 +6,11 @@ and so column pruning and filter pushdown reach the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw samples: one row per decoded record message of a loaded activity file.
@@ -50,8 +54,8 @@ RIDERS_SCHEMA = T.StructType(
 
 
 def read_ride_samples(spark: SparkSession, path: str) -> DataFrame:
-    """The raw sample table at ``path``."""
-    return spark.read.schema(RAW_SAMPLES_SCHEMA).parquet(path)
+    """The raw sample table at ``path``: files of the folder itself and of the parts that loads added."""
+    return spark.read.schema(RAW_SAMPLES_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_activity_files(spark: SparkSession, path: str) -> DataFrame:
@@ -64,19 +68,60 @@ def read_riders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RIDERS_SCHEMA).parquet(path)
 
 
-def append_samples(samples: DataFrame, path: str) -> tuple[int, str]:
+def append_samples(samples: DataFrame, path: str, part: str | None = None) -> tuple[int, str]:
     """Append rows to the raw sample table under its explicit eight-column schema.
 
-    Returns (rows written, target path). The count is observed while the write runs,
-    so the rows are not computed a second time to count them.
+    The rows become one part of the table (see ``write_part``); without a name they get a
+    new one. Returns (rows written, target path). The count is observed while the write
+    runs, so the rows are not computed a second time to count them.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     typed = samples.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields])
     observation = Observation("appended")
-    typed.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(observation.get["rows"]), path
+    counted = typed.observe(observation, F.count(F.lit(1)).alias("rows"))
+    written = write_part(counted, path, part or f"run_id={new_run_id()}")
+    return int(observation.get["rows"]) if written else 0, path
+
+
+def new_run_id() -> str:
+    """A name for a run; later runs have names that sort later."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S-%f}-{uuid.uuid4().hex[:8]}"
+
+
+def write_part(df: DataFrame, table: str, part: str) -> bool:
+    """Write ``df`` as the folder ``part`` of a table, whole or not at all.
+
+    The rows are written to a folder that readers skip, which is then renamed. A part that
+    exists stays as it is, so repeating the write after a stop changes nothing. Returns
+    whether the part was written.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, f"{table}/{part}"):
+        return False
+    hidden = hidden_folder(table)
+    df.write.parquet(hidden)
+    publish_folder(spark, hidden, f"{table}/{part}")
+    return True
+
+
+def hidden_folder(parent: str) -> str:
+    """A new folder name below ``parent`` that Spark's readers skip."""
+    return f"{parent}/_writing-{uuid.uuid4().hex}"
+
+
+def publish_folder(spark: SparkSession, written: str, final: str) -> None:
+    """Make a fully written folder visible under its final name, by one rename."""
+    fs, source = _fs(spark, written)
+    if not fs.rename(source, _fs(spark, final)[1]):
+        raise OSError(f"could not move {written} to {final}")
+
+
+def part_names(spark: SparkSession, table: str) -> list[str]:
+    """Names of the folders of a table in ascending order, without hidden ones; none if there is no table."""
+    fs, folder = _fs(spark, table)
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -112,8 +157,6 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_staging_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run's staged tables."""
-    import uuid
-
     return f"{scratch_root(spark)}/ridewire-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -123,30 +166,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def replace_folder(spark: SparkSession, staged: str, final: str) -> str | None:
-    """Swap a fully written table folder into place.
-
-    The previous folder is renamed aside to ``<final>.previous-<id>`` and kept as a
-    rollback copy (prune old copies by your own retention rule); if the swap fails the
-    previous table is moved back, so readers never see a half-written table. Returns
-    the path of the kept copy, or None when there was no previous table.
-    """
-    import uuid
-
-    fs, final_p = _fs(spark, final)
-    _, staged_p = _fs(spark, staged)
-    kept = f"{final}.previous-{uuid.uuid4().hex}"
-    _, old_p = _fs(spark, kept)
-    had_old = fs.exists(final_p)
-    if had_old and not fs.rename(final_p, old_p):
-        raise OSError(f"could not move {final} aside")
-    if not fs.rename(staged_p, final_p):
-        if had_old:
-            fs.rename(old_p, final_p)
-        raise OSError(f"could not move {staged} into place")
-    return kept if had_old else None
-
-
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that this run created."""
     fs, p = _fs(spark, path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridewire.plans.ingest import STATUS_COLUMNS, status_rows
 from ridewire.sources import decode, manifest
-from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, new_staging_dir
+from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, delete_own_folder, new_staging_dir
 
 
 @dataclass(frozen=True)
@@ -46,18 +46,16 @@ def stream_ingest(spark: SparkSession, arrivals: DataFrame, loaded: DataFrame, p
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Inside the micro-batch the arrivals are a static frame, so the load's own plan
         # applies: loaded names cut to the batch's names, then a small anti-join.
-        decoded = decode.decode_files(manifest.new_files(batch, loaded)).persist()
-        try:
-            with decode.small_arrow_batches(spark):
-                samples = decode.decoded_samples(decoded).select(
-                    *[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields]
-                )
-                samples.write.mode("overwrite").parquet(f"{paths.samples}/batch_id={batch_id}")
-                status_rows(decode.decoded_status(decoded)).write.mode("overwrite").parquet(
-                    f"{paths.status}/batch_id={batch_id}"
-                )
-        finally:
-            decoded.unpersist()
+        # Staged in the shared folder, so a lost executor loses no decoded file.
+        staging = new_staging_dir(spark, "stream-batch")
+        decode.decode_files(manifest.new_files(batch, loaded)).write.parquet(staging)
+        decoded = spark.read.schema(decode.DECODED_SCHEMA).parquet(staging)
+        samples = decode.decoded_samples(decoded).select(
+            *[F.col(f.name).cast(f.dataType) for f in RAW_SAMPLES_SCHEMA.fields]
+        )
+        samples.write.mode("overwrite").parquet(f"{paths.samples}/batch_id={batch_id}")
+        status_rows(decode.decoded_status(decoded)).write.mode("overwrite").parquet(f"{paths.status}/batch_id={batch_id}")
+        delete_own_folder(spark, staging)
 
     writer = completed.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -9,7 +9,7 @@ import pytest
 from fit_writer import encode, ride
 
 from ridewire.plans import ingest
-from ridewire.sources.manifest import activity_manifest, completed_files, read_landing_folder
+from ridewire.sources.manifest import activity_manifest, completed_files, open_files, read_landing_folder
 from ridewire.sources.tables import read_ride_samples
 from ridewire.streaming import ingest_stream
 
@@ -120,10 +120,43 @@ def test_stream_load_matches_batch_and_survives_restart(spark, scratch_dir):
     assert len(names) == len(set(names))
 
 
+@pytest.mark.parametrize("stop_before", ["append_samples", "quarantine", "status"])
+def test_rerun_finishes_a_stopped_load(spark, scratch_dir, monkeypatch, stop_before):
+    landing, paths = _landing(scratch_dir), _paths(scratch_dir)
+    write_part = ingest.write_part
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    def stop_at_table(df, table, part):
+        return stop() if table == getattr(paths, stop_before) else write_part(df, table, part)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, *(("append_samples", stop) if stop_before == "append_samples" else ("write_part", stop_at_table)))
+        with pytest.raises(KeyboardInterrupt):
+            ingest.ingest_activity_files(spark, read_landing_folder(spark, landing), paths)
+    assert _status(ingest.ingest_activity_files(spark, read_landing_folder(spark, landing), paths)) == EXPECTED
+    assert read_ride_samples(spark, paths.raw).count() == 33
+
+
+def test_a_load_opens_no_loaded_file(spark, scratch_dir):
+    landing, paths = _landing(scratch_dir), _paths(scratch_dir)
+    opened = []
+
+    def watched(pending):
+        opened.append({r["file_name"] for r in pending.collect()})
+        return open_files(pending)
+
+    for _ in range(2):
+        ingest.ingest_activity_files(spark, read_landing_folder(spark, landing), paths, watched)
+    assert opened == [set(EXPECTED), {name for name, (status, _) in EXPECTED.items() if status == "error"}]
+    assert read_ride_samples(spark, paths.raw).count() == 33
+
+
 def test_missing_raw_table_counts_as_nothing_loaded(spark, scratch_dir):
     landing = _landing(scratch_dir)
     paths = _paths(f"{scratch_dir}/fresh")
-    result = ingest.initial_backfill_load(spark, read_landing_folder(spark, landing), paths, n_batches=3)
+    result = ingest.initial_backfill_load(spark, read_landing_folder(spark, landing), paths)
     assert _status(result) == EXPECTED
     assert read_ride_samples(spark, paths.raw).count() == 33
 
@@ -162,8 +195,11 @@ def test_backfill_resume_duplicates_nothing(spark, scratch_dir):
     files = read_landing_folder(spark, landing)
     # A first run stopped early: only the oldest arrivals were committed.
     early = files.where("modification_time < timestamp'2023-11-15 00:00:00'")
-    ingest.initial_backfill_load(spark, early, paths, n_batches=2)
-    ingest.initial_backfill_load(spark, read_landing_folder(spark, landing), paths, n_batches=3)
+    assert len(ingest.arrival_cuts(files, batch_bytes=1000)) > 1
+    ingest.initial_backfill_load(spark, early, paths, batch_bytes=1000)
+    resumed = ingest.initial_backfill_load(spark, read_landing_folder(spark, landing), paths, 1000, open_files)
+    # Files that the first call loaded are reported too.
+    assert _status(resumed) == EXPECTED
     raw = read_ride_samples(spark, paths.raw)
     per_file = {r["file_name"]: r["count"] for r in raw.groupBy("file_name").count().collect()}
     assert per_file == {"a.fit": 30, "b c%+.fit": 1, "r[1].fit": 1, "UPPER.FIT": 1}

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import golden
+import pytest
 from fit_writer import encode, ride
 
 from ridewire.operators import enrich, marts
@@ -28,6 +29,27 @@ def test_rebuild_reports_counts_and_replaces_tables(spark, scratch_dir):
     assert aug.count() == 60 and training.count() == 1
 
 
+def test_a_failed_rebuild_leaves_the_tables(spark, scratch_dir, monkeypatch):
+    raw = spark.createDataFrame(golden.rows(), RAW_SAMPLES_SCHEMA)
+    refresh.rebuild_derived_tables(spark, raw, scratch_dir)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(refresh, "publish_folder", stop)
+    with pytest.raises(KeyboardInterrupt):
+        refresh.rebuild_derived_tables(spark, raw.limit(60), scratch_dir)
+    assert [table.count() for table in refresh.read_derived(spark, scratch_dir)] == [381, 6, 5]
+
+
+def test_one_table_is_replaced_in_full(spark, scratch_dir):
+    raw = spark.createDataFrame(golden.rows(), RAW_SAMPLES_SCHEMA)
+    refresh.rebuild_derived_tables(spark, raw, scratch_dir)
+    for _ in range(2):
+        refresh.replace_table(marts.daily_training(enrich.augment_records(raw.limit(60))), scratch_dir, "training")
+        assert [table.count() for table in refresh.read_derived(spark, scratch_dir)] == [381, 1, 5]
+
+
 def test_upsert_equals_full_rebuild(spark, scratch_dir):
     raw = spark.createDataFrame(golden.rows(), RAW_SAMPLES_SCHEMA)
     # New rides: one on an existing day (late file), one on a new day; made up for the test.
@@ -48,7 +70,7 @@ def test_upsert_equals_full_rebuild(spark, scratch_dir):
     expected_training = marts.daily_training(aug)
     assert _rows(merged, expected_training.columns) == _rows(expected_training, expected_training.columns)
     expected_zone = marts.daily_zones(enrich.hr_intensity(aug))
-    zone = refresh.read_mart(spark, f"{warehouse}/zone")
+    zone = refresh.read_mart(spark, refresh.table_path(spark, warehouse, "zone"))
     assert _rows(zone, expected_zone.columns) == _rows(expected_zone, expected_zone.columns)
 
     days = {(r["date"], r["existed"]): r["new_samples"] for r in refresh.affected_days(completed, raw).collect()}
