@@ -101,7 +101,8 @@ def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, mi
     near = F.array_distinct(
         F.concat(F.reverse(F.slice(F.reverse(_words(left)), 1, NEAR_WORDS)), F.slice(_words(right), 1, NEAR_WORDS))
     )
-    contexts = spans.select(F.lower("e.value").alias("entity"), near.alias("near")).distinct()
+    # Stored, as two counts read it and finding the entities costs more than anything else here.
+    contexts = cut_lineage(spans.select(F.lower("e.value").alias("entity"), near.alias("near")).distinct())
     entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
     pairs = contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
     candidates = cut_lineage(pairs.where(F.col("n_both") >= min_contexts).join(entities, "entity"))
