@@ -129,19 +129,27 @@ def words_by_document(docs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _clean(text: Column, spans: Column) -> Column:
-    """The text with its spans replaced by their labels; where spans overlap, the first one counts."""
+    """The text with its spans replaced by their labels.
+
+    Spans that overlap are replaced as one, so no part of any stays. It gets the label of
+    its first entity, or of its first word if it has none.
+    """
     labels = F.create_map(*[F.lit(x) for pair in LABELS.items() for x in pair])
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], labels[s["kind"]].alias("label"))))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
     def replace(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        replaced = F.struct(span["end"].alias("at"), F.concat(done["out"], before, span["label"]).alias("out"))
-        return F.when(span["start"] >= done["at"], replaced).otherwise(done)
+        before = F.concat(done["out"], labels[done["kind"]], F.substring(text, done["at"] + 1, span["start"] - done["at"]))
+        apart = F.struct(span["end"].alias("at"), span["kind"].alias("kind"), before.alias("out"))
+        kind = F.when(done["kind"].isin(*PATTERNS), done["kind"]).when(span["kind"].isin(*PATTERNS), span["kind"]).otherwise(done["kind"])
+        merged = F.struct(F.greatest(done["at"], span["end"]).alias("at"), kind.alias("kind"), done["out"].alias("out"))
+        return F.when(span["start"] >= done["at"], apart).otherwise(merged)
 
     def rest(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+        return F.concat(done["out"], labels[done["kind"]], F.substring(text, done["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, rest)).otherwise(text)
+    # The label of a removed word is empty, so the fold starts as if after one.
+    none = F.struct(F.lit(0).alias("at"), F.lit("remove").alias("kind"), F.lit("").alias("out"))
+    return F.when(F.size(spans) > 0, F.aggregate(ordered, none, replace, rest)).otherwise(text)
 
 
 def sanitise(

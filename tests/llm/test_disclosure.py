@@ -69,3 +69,21 @@ def test_revealing_words_are_removed_and_copies_prove_nothing(spark):
     assert [(w.kind, w.start, w.end, w.value) for w in got[2000].words] == [("remove", 10, 17, "Zelmira")]
     assert got[2000].clean_text == "Yesterday  and Quorvin met"
     assert all(not got[i].words and got[i].clean_text == rows[i][1] for i in range(300))
+
+
+def test_nothing_stays_of_overlapping_spans(spark):
+    text = "John Smith john.smith@example.org or +4111111111111111 x, éjohn@example.org"
+    spans = [("remove", 0, 4), ("remove", 11, 15), ("email", 11, 33), ("phone", 37, 49), ("card", 38, 54), ("generalise", 58, 63), ("email", 59, 75)]
+    rows = [(text, [(k, a, b, text[a:b]) for k, a, b in spans])]
+    got = spark.createDataFrame(rows, f"text string, spans array<{disclosure.SPAN}>").select(disclosure._clean(F.col("text"), F.col("spans")))
+    assert got.first()[0] == " Smith [email] or [phone] x, [email]"
+
+
+def test_a_revealing_word_that_starts_an_address_leaves_no_part_of_it(spark):
+    rng = random.Random(12)
+    filler = ["stone", "river", "light", "morning", "walking", "house", "paper", "silver", "garden", "window"]
+    some = lambda: " ".join(rng.choices(filler, k=6))
+    rows = [(i, some(), None, None) for i in range(300)]
+    rows += [(1000 + i, f"{some()} Zelmira Quorvin zelmira.quorvin@example.org {some()}", None, None) for i in range(6)]
+    got = {r.doc_id: r.clean_text for r in disclosure.sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all("[email]" in got[1000 + i] and not re.search("zelmira|quorvin|example", got[1000 + i], re.I) for i in range(6))
