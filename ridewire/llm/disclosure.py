@@ -92,8 +92,8 @@ def _words(text: Column) -> Column:
 def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, min_contexts: int) -> DataFrame:
     """(word, action) for the words that reveal an entity of ``found``; action is remove or generalise.
 
-    A word and an entity count as met once for each distinct surrounding, so copies of a
-    document prove nothing, and at least ``min_contexts`` times.
+    A word and an entity count as met once for each distinct text, so copies of a document
+    prove nothing, and at least ``min_contexts`` times.
     """
     spans = found.where(F.size("entities") > 0).select("text", F.explode("entities").alias("e"))
     left = F.substring("text", F.greatest(F.col("e.start") - NEAR_CHARS, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(NEAR_CHARS)))
@@ -102,7 +102,8 @@ def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, mi
         F.concat(F.reverse(F.slice(F.reverse(_words(left)), 1, NEAR_WORDS)), F.slice(_words(right), 1, NEAR_WORDS))
     )
     # Stored, as two counts read it and finding the entities costs more than anything else here.
-    contexts = cut_lineage(spans.select(F.lower("e.value").alias("entity"), near.alias("near")).distinct())
+    in_one_text = spans.select("text", F.lower("e.value").alias("entity"), near.alias("near")).groupBy("text", "entity")
+    contexts = cut_lineage(in_one_text.agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near")).drop("text"))
     entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
     pairs = contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
     candidates = cut_lineage(pairs.where(F.col("n_both") >= min_contexts).join(entities, "entity"))

@@ -87,3 +87,16 @@ def test_a_revealing_word_that_starts_an_address_leaves_no_part_of_it(spark):
     rows += [(1000 + i, f"{some()} Zelmira Quorvin zelmira.quorvin@example.org {some()}", None, None) for i in range(6)]
     got = {r.doc_id: r.clean_text for r in disclosure.sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert all("[email]" in got[1000 + i] and not re.search("zelmira|quorvin|example", got[1000 + i], re.I) for i in range(6))
+
+
+def _revealing(spark, texts):
+    rng = random.Random(13)
+    others = [" ".join(rng.choices(["stone", "river", "light", "morning"], k=6)) + f" {i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(others + texts)], "doc_id long, text string")
+    return {r.word: r.action for r in disclosure.revealing_words(disclosure.find_entities(docs), 0.8, 0.5, 3).collect()}
+
+
+def test_the_same_signature_in_different_texts_counts_for_each(spark):
+    signature = "with many kind regards from all of us in the office, Zelmira, zm@example.org, Acme"
+    assert _revealing(spark, [f"letter {i} {signature}" for i in range(5)])["zelmira"] == "remove"
+    assert "zelmira" not in _revealing(spark, [f"letter {signature}"] * 5)
