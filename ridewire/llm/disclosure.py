@@ -92,8 +92,8 @@ def _words(text: Column) -> Column:
 def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, min_contexts: int) -> DataFrame:
     """(word, action) for the words that reveal an entity of ``found``; action is remove or generalise.
 
-    A word and an entity count as met once for each distinct text, so copies of a document
-    prove nothing, and at least ``min_contexts`` times.
+    Everything is counted in distinct texts, so copies of a document prove nothing. A word
+    and an entity have to meet in at least ``min_contexts`` texts.
     """
     spans = found.where(F.size("entities") > 0).select("text", F.explode("entities").alias("e"))
     left = F.substring("text", F.greatest(F.col("e.start") - NEAR_CHARS, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(NEAR_CHARS)))
@@ -107,10 +107,14 @@ def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, mi
     entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
     pairs = contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
     candidates = cut_lineage(pairs.where(F.col("n_both") >= min_contexts).join(entities, "entity"))
+    # Every text also counts under the empty word, which gives their number in the same pass.
+    listed = F.concat(F.array(F.lit("")), F.array_distinct(_words(F.col("text"))))
     # Counted before the join, so a common word is one row there and not one a document.
-    in_text = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    counts = in_text.join(broadcast_if_small(candidates.select("word").distinct()), "word")
-    total = float(max(found.count(), 1))
+    in_text = found.where("text is not null").select("text").distinct().select(F.explode(listed).alias("word"))
+    wanted = cut_lineage(candidates.select("word").union(found.sparkSession.range(1).select(F.lit("").alias("word"))).distinct())
+    counts = cut_lineage(in_text.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).join(broadcast_if_small(wanted), "word"))
+    all_texts = counts.where("word = ''").first()
+    total = float(all_texts["n_word"] if all_texts else 1)
     shared = F.log2(total * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
     whole = F.log2(total / F.col("n_entity"))
     revealed = candidates.join(counts, "word").groupBy("word").agg(F.max(F.when(whole > 0, shared / whole)).alias("share"))

@@ -100,3 +100,8 @@ def test_the_same_signature_in_different_texts_counts_for_each(spark):
     signature = "with many kind regards from all of us in the office, Zelmira, zm@example.org, Acme"
     assert _revealing(spark, [f"letter {i} {signature}" for i in range(5)])["zelmira"] == "remove"
     assert "zelmira" not in _revealing(spark, [f"letter {signature}"] * 5)
+
+
+def test_many_copies_do_not_hide_a_revealing_word(spark):
+    texts = [f"{word} Zelmira zm@example.org" for word in ("stone", "river", "light")]
+    assert _revealing(spark, texts + texts[:1] * 300)["zelmira"] == "remove"
