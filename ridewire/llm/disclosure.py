@@ -29,8 +29,6 @@ OCTET = "^0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])$"
 # What stands in the clean text for an entity or a revealing word.
 LABELS = {"email": "[email]", "ip": "[ip]", "card": "[card]", "phone": "[phone]", "generalise": "[word]", "remove": ""}
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
-# Words looked at on each side of an entity, and the characters that hold them.
-NEAR_WORDS, NEAR_CHARS = 3, 60
 
 
 def _digits(value: Column) -> Column:
@@ -93,20 +91,19 @@ def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, mi
     """(word, action) for the words that reveal an entity of ``found``; action is remove or generalise.
 
     Everything is counted in distinct texts, so copies of a document prove nothing. A word
-    and an entity have to meet in at least ``min_contexts`` texts.
+    and an entity meet in a text that has both, wherever they stand in it, and have to meet
+    in at least ``min_contexts`` texts.
     """
-    spans = found.where(F.size("entities") > 0).select("text", F.explode("entities").alias("e"))
-    left = F.substring("text", F.greatest(F.col("e.start") - NEAR_CHARS, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(NEAR_CHARS)))
-    right = F.substring("text", F.col("e.end") + 1, F.lit(NEAR_CHARS))
-    near = F.array_distinct(
-        F.concat(F.reverse(F.slice(F.reverse(_words(left)), 1, NEAR_WORDS)), F.slice(_words(right), 1, NEAR_WORDS))
-    )
+    values = F.array_distinct(F.transform("entities", lambda e: F.lower(e["value"])))
+    with_entities = found.where(F.size("entities") > 0).select("text", values.alias("values")).dropDuplicates(["text"])
     # Stored, as two counts read it and finding the entities costs more than anything else here.
-    in_one_text = spans.select("text", F.lower("e.value").alias("entity"), near.alias("near")).groupBy("text", "entity")
-    contexts = cut_lineage(in_one_text.agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near")).drop("text"))
-    entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
-    pairs = contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
-    candidates = cut_lineage(pairs.where(F.col("n_both") >= min_contexts).join(entities, "entity"))
+    texts = cut_lineage(with_entities.select("values", F.array_distinct(_words(F.col("text"))).alias("words")))
+    each = texts.select(F.explode("values").alias("entity"), "words")
+    entities = cut_lineage(each.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts))
+    # An entity in too few texts meets no word often enough, so its words are not even listed.
+    pairs = each.join(broadcast_if_small(entities), "entity").select("entity", "n_entity", F.explode("words").alias("word"))
+    met = pairs.groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
+    candidates = cut_lineage(met.where(F.col("n_both") >= min_contexts))
     # Every text also counts under the empty word, which gives their number in the same pass.
     listed = F.concat(F.array(F.lit("")), F.array_distinct(_words(F.col("text"))))
     # Counted before the join, so a common word is one row there and not one a document.

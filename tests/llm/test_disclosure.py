@@ -105,3 +105,9 @@ def test_the_same_signature_in_different_texts_counts_for_each(spark):
 def test_many_copies_do_not_hide_a_revealing_word(spark):
     texts = [f"{word} Zelmira zm@example.org" for word in ("stone", "river", "light")]
     assert _revealing(spark, texts + texts[:1] * 300)["zelmira"] == "remove"
+
+
+def test_a_revealing_word_may_stand_anywhere_in_the_text(spark):
+    texts = [f"Zelmira Quorvin, senior account manager, phone +1 (555) 010-9999. {'stone river ' * 20} {i}" for i in range(5)]
+    found = _revealing(spark, texts + [f"account manager {i}" for i in range(100)])
+    assert found["zelmira"] == found["quorvin"] == "remove"
