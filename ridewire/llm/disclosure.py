@@ -174,7 +174,8 @@ def sanitise(
     plain = docs.select(*plain_columns)
     found = find_entities(docs.select(*plain_columns, F.struct("*").alias("row")))
     words = cut_lineage(revealing_words(found, remove_at, generalise_at, min_contexts))
-    by_document = broadcast_if_small(cut_lineage(words_by_document(plain, words)))
+    pattern_bytes = F.octet_length(F.concat_ws("", "remove", "generalise"))
+    by_document = broadcast_if_small(cut_lineage(words_by_document(plain, words)), pattern_bytes)
     joined = found.join(by_document, F.col("doc_id").eqNullSafe(F.col("word_doc")), "left")
 
     def spans_of(action: str) -> Column:

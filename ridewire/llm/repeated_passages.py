@@ -25,6 +25,8 @@ from ridewire.sources.tables import cut_lineage
 FACTOR = 0x9E3779B97F4A7C15
 # Windows looked at together and bytes in a suffix array: they bound the memory of a task.
 SECTION, SHARD_BYTES = 1_000_000, 2_000_000
+# What a run and a span take in a list of a row.
+RUN_BYTES, SPAN_BYTES = 64, 32
 # The lowest bits of an anchor's hash give way to its place in the section.
 PLACE = np.uint64(2**21 - 1)
 
@@ -266,7 +268,7 @@ def remove_repeated_passages(
     )
     keys = ["doc_key", "text_key"]
     runs = cut_lineage(_find_runs(texts, length))
-    wanted = broadcast_if_small(cut_lineage(_distinct_runs(runs, shard_runs)))
+    wanted = broadcast_if_small(cut_lineage(_distinct_runs(runs, shard_runs)), F.size("runs") * RUN_BYTES)
 
     def cut(run: Column) -> Column:
         taken = F.substring("bytes", run["first"].cast("int") + 1, (run["count"] + length - 1).cast("int"))
@@ -295,5 +297,6 @@ def remove_repeated_passages(
             columns = [pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 4, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(broadcast_if_small(cut_lineage(spans)), keys, "left").select(F.col("doc_id").cast("long"), "bytes", "spans")
+    spans = broadcast_if_small(cut_lineage(spans), F.size("spans") * SPAN_BYTES)
+    joined = texts.join(spans, keys, "left").select(F.col("doc_id").cast("long"), "bytes", "spans")
     return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
