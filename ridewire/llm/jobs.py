@@ -13,12 +13,14 @@ from ridewire.llm import (
     block_neighbors,
     disclosure,
     language_profiles,
+    lexical_search,
     mixing,
     packing,
     repeated_passages,
     simhash,
     token_store,
     tokenizer_fertility,
+    toxicity,
     virtual_slots,
 )
 from ridewire.sources.tables import new_staging_dir
@@ -106,3 +108,21 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_staging_dir(spark, 'tokens')}/store"
     token_store.write_tokens(_documents(spark, data_dir), path)
     return token_store.read_tokens(spark, path, with_ids=False).drop("ids")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, learned from three quarters of the labelled ones.
+
+    Documents whose id has a CRC-32 with remainder two by four are held out, to measure accuracy on.
+    """
+    documents, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scores = toxicity.score_toxicity(documents, labels, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark passage; the index is a new table in the shared folder."""
+    index = f"{new_staging_dir(spark, 'lexical-index')}/blocks"
+    lexical_search.write_index(_documents(spark, data_dir), index)
+    return lexical_search.search(spark, index, spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=50)
