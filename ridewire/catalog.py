@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.functions import DEFAULT_BIRTH_YEAR
-from ridewire.operators import enrich, inventory, marts, pages, power, quality, reports
-from ridewire.plans import ingest, refresh
+from ridewire.operators import dedupe, enrich, fitness, inventory, marts, pages, power, quality, reports
+from ridewire.plans import history, ingest, refresh
 from ridewire.sources import decode, manifest
 from ridewire.sources.tables import (
     cut_lineage,
@@ -260,6 +260,16 @@ def rider_yearly_zone_distribution(spark: SparkSession, data_dir: str) -> DataFr
     return reports.yearly_zone_distribution(_zones_from(_augmented(spark, data_dir)))
 
 
+def power_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rider's best mean power over five seconds to an hour, and when it was ridden."""
+    return fitness.power_duration_curve(_raw(spark, data_dir))
+
+
+def fitness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rider's daily training load with fitness and fatigue, from the stored zone table."""
+    return fitness.fitness_trend(build_zone_table(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Data checks and inventories
 # ---------------------------------------------------------------------------
@@ -392,6 +402,24 @@ def initial_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.initial_backfill_load(spark, _files(spark, data_dir), paths)
 
 
+def publish_period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the derived tables, then publish the period page's figures for every rider and period from them."""
+    warehouse = new_staging_dir(spark, "warehouse")
+    refresh.rebuild_derived_tables(spark, _raw(spark, data_dir), warehouse)
+    return refresh.publish_period_statistics(spark, warehouse)
+
+
+def deduplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sample table in which rides loaded twice or under two names count once; the raw table stays as it is."""
+    return refresh.replace_plain_table(dedupe.deduplicate_samples(_raw(spark, data_dir)), new_staging_dir(spark, "warehouse"), "unique_samples")
+
+
+def file_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt of every daily load to read a file, replayed over the landing folder and stored as a log."""
+    log = f"{new_staging_dir(spark, 'load-history')}/log"
+    return history.replay_daily_loads(_completed(spark, data_dir, with_content=True), manifest.loaded_files(_raw(spark, data_dir)), log)
+
+
 def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     from ridewire.streaming import marts_stream
 

@@ -33,7 +33,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PIECE_BYTES = 1 << 20
 
 # A block is closed when it holds this many cells or documents.
-BLOCK_CELLS, BLOCK_DOCUMENTS = 1 << 21, 1 << 16
+BLOCK_CELLS, BLOCK_DOCUMENTS = 1 << 20, 1 << 16
 # Impacts in the tree are rounded up to one of these steps, so a node's takes one byte.
 STEPS = np.ceil(2.0 ** (np.arange(256) / 12)).astype(np.int64)
 # Ranges of documents opened at once, and (item, term) pairs searched for at once.
@@ -89,15 +89,17 @@ def build_tree(paths: np.ndarray, impacts: np.ndarray, height: int) -> list[byte
     return levels
 
 
-def _block(ids: list, counts: list[Counter], n_docs: int, n_terms: int) -> pa.RecordBatch:
-    """One block of the index. Documents stand by length and terms by frequency, so that like impacts lie together."""
-    lengths = np.array([c.total() for c in counts], np.int64)
+def _block(ids: list, terms: list[bytes], documents: list[tuple[np.ndarray, np.ndarray]], n_docs: int, n_terms: int) -> pa.RecordBatch:
+    """One block of the index, from the places in ``terms`` and the occurrences of each document's terms.
+
+    Documents stand by length and terms by frequency, so that like impacts lie together.
+    """
+    lengths = np.array([occurrences.sum() for _, occurrences in documents], np.int64)
     order = np.argsort(lengths, kind="stable")
-    encoded = pa.array([term for i in order for term in counts[i]], pa.binary()).dictionary_encode()
-    occurrences = np.fromiter((n for i in order for n in counts[i].values()), np.int64, len(encoded))
-    columns = np.repeat(np.arange(len(order)), [len(counts[i]) for i in order])
-    codes = encoded.indices.to_numpy()
-    doc_counts = np.bincount(codes, minlength=len(encoded.dictionary))
+    codes = np.concatenate([documents[i][0] for i in order])
+    occurrences = np.concatenate([documents[i][1] for i in order]).astype(np.int64)
+    columns = np.repeat(np.arange(len(order)), [len(documents[i][0]) for i in order])
+    doc_counts = np.bincount(codes, minlength=len(terms))
     by_frequency = np.argsort(-doc_counts, kind="stable")
     row_of = np.empty_like(by_frequency)
     row_of[by_frequency] = np.arange(len(by_frequency))
@@ -110,7 +112,7 @@ def _block(ids: list, counts: list[Counter], n_docs: int, n_terms: int) -> pa.Re
         "n_terms": n_terms,
         "doc_ids": [ids[i] for i in order],
         "lengths": lengths[order].tolist(),
-        "terms": b" ".join(encoded.dictionary.take(pa.array(by_frequency)).to_pylist()),
+        "terms": b" ".join(terms[i] for i in by_frequency),
         "doc_counts": doc_counts[by_frequency].astype(np.int32).tobytes(),
         "tree": build_tree(paths[leaves], impacts[leaves], height),
         "cells": occurrences[leaves].astype(np.int32).tobytes(),
@@ -130,19 +132,20 @@ def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     n_docs, n_terms = int(totals[0]), int(totals[1])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, counts, cells = [], [], 0
+        ids, places, documents, cells = [], {}, [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 own = term_counts(text.as_py() or b"")
                 if own:
                     ids.append(doc_id)
-                    counts.append(own)
+                    codes = np.fromiter((places.setdefault(term, len(places)) for term in own), np.int32, len(own))
+                    documents.append((codes, np.fromiter(own.values(), np.int32, len(own))))
                     cells += len(own)
                 if cells >= BLOCK_CELLS or len(ids) >= BLOCK_DOCUMENTS:
-                    yield _block(ids, counts, n_docs, n_terms)
-                    ids, counts, cells = [], [], 0
+                    yield _block(ids, list(places), documents, n_docs, n_terms)
+                    ids, places, documents, cells = [], {}, [], 0
         if ids:
-            yield _block(ids, counts, n_docs, n_terms)
+            yield _block(ids, list(places), documents, n_docs, n_terms)
 
     texts.mapInArrow(build, BLOCK_SCHEMA).write.parquet(path)
 

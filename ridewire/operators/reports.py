@@ -232,20 +232,16 @@ def performance_from_rollup(rollup: DataFrame, riders: DataFrame, year: int | No
     return _with_every_rider(riders, per_rider, keys).select(*keys, *PERFORMANCE_COLUMNS)
 
 
+def _exact_shares(counts: list[str], scale: int, places: int) -> list:
+    """Each count as a share of their sum, as ``Zone k`` columns, rounded from the counts so that ties are exact."""
+    total = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
+    return [mean_half_away(F.col(c) * scale, total, places).alias(f"Zone {k}") for k, c in enumerate(counts, start=1)]
+
+
 def _zone_percentages(summed: DataFrame, keys: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     """Five rows per group from summed band counts, on a 0-100 scale at 2 places."""
     counts = [f"_s{k}" for k in range(1, N_ZONES + 1)]
-    total = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
-    wide = summed.select(
-        *keys,
-        *extra,
-        *[
-            round_half_away(F.try_divide(F.col(c).cast("double"), total.cast("double")) * 100, 2).alias(
-                f"Zone {k}"
-            )
-            for k, c in enumerate(counts, start=1)
-        ],
-    )
+    wide = summed.select(*keys, *extra, *_exact_shares(counts, 100, 2))
     return wide.unpivot(
         [*keys, *extra], [f"Zone {k}" for k in range(1, N_ZONES + 1)], "zone_name", "percentage"
     )
@@ -367,12 +363,7 @@ def period_summary(rollup: DataFrame, year: int | None, keys: tuple[str, ...] =
 
 def zone_percentage_columns(summary: DataFrame) -> list:
     """0-100 shares at 2 places from the band sums of ``period_summary``, as ``Zone k`` columns."""
-    counts = [f"_s{k}" for k in range(1, N_ZONES + 1)]
-    total = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
-    return [
-        round_half_away(F.try_divide(F.col(c).cast("double"), total.cast("double")) * 100, 2).alias(f"Zone {k}")
-        for k, c in enumerate(counts, start=1)
-    ]
+    return _exact_shares([f"_s{k}" for k in range(1, N_ZONES + 1)], 100, 2)
 
 
 def rider_summary(rollup: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
@@ -383,6 +374,47 @@ def rider_summary(rollup: DataFrame, keys: tuple[str, ...] = ("rider_id",)) -> D
     )
 
 
+def period_statistics(augmented: DataFrame, training: DataFrame, zones: DataFrame) -> DataFrame:
+    """The period page's figures for every rider and selectable period, from the derived tables.
+
+    ``period`` is the selector's label: ``All Years``, or a year in which the rider trained.
+    The figures are those of ``training_totals``, ``performance_totals`` and
+    ``period_zone_distribution`` for it, as numbers. Each table is aggregated once, for all
+    periods together; samples without a date count only towards all years.
+    """
+    counts, _ = zone_columns(N_ZONES)
+    dist = F.col("distance_km").cast("decimal(20,1)")
+
+    def by_period(table: DataFrame, *figures) -> DataFrame:
+        """Both groupings in one pass; the year is null for all years together and for rows without a date."""
+        with_year = table.withColumn("year", F.year("date"))
+        both = with_year.groupingSets([["rider_id", "year"], ["rider_id"]], "rider_id", "year").agg(F.grouping("year").alias("_all"), *figures)
+        period = F.when(F.col("_all") == 1, ALL_YEARS_LABEL).otherwise(F.col("year").cast("string"))
+        return both.withColumn("period", period).where("period is not null").drop("year", "_all")
+
+    totals = by_period(
+        training,
+        F.count("date").alias("total_sessions"),
+        F.sum(dist).alias("_dist"),
+        F.count("distance_km").alias("_n_dist"),
+        F.avg("duration").alias("avg_duration_seconds"),
+    )
+    performance = by_period(augmented, *_performance_aggs())
+    in_zones = by_period(zones, *[F.sum(c).alias(f"_s{k}") for k, c in enumerate(counts, start=1)])
+    joined = totals.join(performance, ["rider_id", "period"], "left").join(in_zones, ["rider_id", "period"], "left")
+    shares = _exact_shares([f"_s{k}" for k in range(1, N_ZONES + 1)], 100, 2)
+    return joined.select(
+        "rider_id",
+        "period",
+        "total_sessions",
+        round_half_away(F.col("_dist").cast("double"), 2).alias("total_distance_km"),
+        mean_half_away("_dist", "_n_dist", 2).alias("avg_distance_km"),
+        "avg_duration_seconds",
+        *_performance_rounding(),
+        *[share.alias(f"zone_{k}") for k, share in enumerate(shares, start=1)],
+    )
+
+
 # ---------------------------------------------------------------------------
 # Day reports
 # ---------------------------------------------------------------------------
@@ -427,10 +459,8 @@ def session_hr_chart(augmented: DataFrame, day: dt.date, birth_year: int,
 
 def session_zone_distribution(zones: DataFrame, day: dt.date, keys: tuple[str, ...] = ("rider_id",)) -> DataFrame:
     """One day's zone shares per rider as five rows, 0-1 at 4 places; none without a zone row."""
-    _, shares = zone_columns(N_ZONES)
-    wide = filter_date(zones, day).select(
-        *keys, *[round_half_away(s, 4).alias(f"Zone {k}") for k, s in enumerate(shares, start=1)]
-    )
+    counts, _ = zone_columns(N_ZONES)
+    wide = filter_date(zones, day).select(*keys, *_exact_shares(counts, 1, 4))
     return wide.unpivot(list(keys), [f"Zone {k}" for k in range(1, N_ZONES + 1)], "zone_name", "percentage")
 
 

@@ -2,16 +2,17 @@
 WITH riders AS (SELECT DISTINCT rider_id FROM ride_samples),
 s AS (
     SELECT rider_id, sum(time_zone_1) AS s1, sum(time_zone_2) AS s2, sum(time_zone_3) AS s3,
-           sum(time_zone_4) AS s4, sum(time_zone_5) AS s5
+           sum(time_zone_4) AS s4, sum(time_zone_5) AS s5,
+           sum(time_zone_1 + time_zone_2 + time_zone_3 + time_zone_4 + time_zone_5) AS n
     FROM $zones_by_rider_day WHERE year(date) = $year GROUP BY rider_id
 ),
 w AS (
     SELECT r.rider_id,
-           round(s1 / (s1 + s2 + s3 + s4 + s5) * 100 * 100) / 100 AS "Zone 1",
-           round(s2 / (s1 + s2 + s3 + s4 + s5) * 100 * 100) / 100 AS "Zone 2",
-           round(s3 / (s1 + s2 + s3 + s4 + s5) * 100 * 100) / 100 AS "Zone 3",
-           round(s4 / (s1 + s2 + s3 + s4 + s5) * 100 * 100) / 100 AS "Zone 4",
-           round(s5 / (s1 + s2 + s3 + s4 + s5) * 100 * 100) / 100 AS "Zone 5"
+           ((20000 * s1 + n) // (2 * n)) / 100 AS "Zone 1",
+           ((20000 * s2 + n) // (2 * n)) / 100 AS "Zone 2",
+           ((20000 * s3 + n) // (2 * n)) / 100 AS "Zone 3",
+           ((20000 * s4 + n) // (2 * n)) / 100 AS "Zone 4",
+           ((20000 * s5 + n) // (2 * n)) / 100 AS "Zone 5"
     FROM riders r LEFT JOIN s ON r.rider_id = s.rider_id
 )
 SELECT * FROM w UNPIVOT INCLUDE NULLS (percentage FOR zone_name IN ("Zone 1", "Zone 2", "Zone 3", "Zone 4", "Zone 5"))

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.operators import enrich, marts, quality
+from ridewire.operators import enrich, marts, quality, reports
 from ridewire.sources import decode
 from ridewire.sources.tables import (
     cut_lineage,
@@ -94,6 +94,17 @@ def replace_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     return read_mart(df.sparkSession, f"{folder}/{name}")
 
 
+def replace_plain_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Replace a table that has no months, such as a report, in full; returns the stored table."""
+    folder = store_tables(df.sparkSession, warehouse, lambda folder: df.write.parquet(f"{folder}/{name}"))
+    return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+
+def publish_period_statistics(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Store the period page's figures for every rider and period, read from the stored derived tables."""
+    return replace_plain_table(reports.period_statistics(*read_derived(spark, warehouse)), warehouse, "period_statistics")
+
+
 def rebuild_derived_tables(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
     """Replace ``augmented_data``, then ``training`` and ``zone`` built from it; report row counts.
 
