@@ -346,13 +346,11 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_real_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample rows with the source path, for files written by head units and apps.
+    """Sample rows with the source path, also of files that lack sensors or hold several recordings.
 
-    The reader follows the protocol's general message layout (either byte order,
-    compressed timestamps, developer fields, array fields), so device files decode
-    into the same rows.
+    ``ingest.import_device_files`` loads such files into the raw table.
     """
-    decoded = decode.decode_files(_completed(spark, data_dir, with_content=True))
+    decoded = decode.decode_files(_completed(spark, data_dir, with_content=True), any_device=True)
     return decoded.where(F.col("status").isNull()).select("path", *decode.decoded_samples(decoded).columns)
 
 

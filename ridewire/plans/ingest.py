@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewire.sources import decode, manifest
+from ridewire.sources.file_index import add_to_index, loaded_file_index
 from ridewire.sources.fit import STATUS_CORRUPT, STATUS_EMPTY, STATUS_LOADED
 from ridewire.sources.tables import (
     append_samples,
@@ -35,7 +36,6 @@ from ridewire.sources.tables import (
     delete_own_folder,
     new_run_id,
     part_names,
-    read_ride_samples,
     table_exists,
     write_part,
 )
@@ -63,10 +63,8 @@ def _empty_loaded(spark: SparkSession) -> DataFrame:
 
 
 def loaded_names(spark: SparkSession, raw_path: str) -> DataFrame:
-    """(rider_id, file_name) already loaded; empty when the raw table does not exist yet."""
-    if not table_exists(spark, raw_path):
-        return _empty_loaded(spark)
-    return manifest.loaded_files(read_ride_samples(spark, raw_path))
+    """(rider_id, file_name) already loaded, from the index; empty when the raw table does not exist yet."""
+    return loaded_file_index(spark, raw_path).select("rider_id", "file_name").distinct()
 
 
 def set_aside_names(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -81,11 +79,14 @@ def files_to_load(
     spark: SparkSession, files: DataFrame, paths: IngestPaths, loaded_elsewhere: DataFrame | None = None
 ) -> DataFrame:
     """Completed files of the listing that are neither loaded nor set aside; their content is not read."""
-    completed = manifest.completed_files(manifest.activity_manifest(files))
+    return _not_loaded(spark, manifest.completed_files(manifest.activity_manifest(files)), paths, loaded_elsewhere)
+
+
+def _not_loaded(spark: SparkSession, candidates: DataFrame, paths: IngestPaths, loaded_elsewhere: DataFrame | None) -> DataFrame:
     loaded = loaded_names(spark, paths.raw)
     if loaded_elsewhere is not None:
         loaded = loaded.unionByName(loaded_elsewhere.select("rider_id", "file_name"))
-    pending = manifest.new_files(completed, loaded)
+    pending = manifest.new_files(candidates, loaded)
     return pending.join(set_aside_names(spark, paths.quarantine), ["rider_id", "file_name"], "left_anti")
 
 
@@ -106,6 +107,8 @@ def _publish(spark: SparkSession, paths: IngestPaths, part: str) -> None:
     decoded = spark.read.schema(decode.DECODED_SCHEMA).parquet(f"{paths.staged}/{part}")
     status = status_rows(decode.decoded_status(decoded))
     append_samples(decode.decoded_samples(decoded), paths.raw, part)
+    loaded = status.where(F.col("status") == STATUS_LOADED)
+    add_to_index(loaded.select("rider_id", "file_name", F.col("rows_loaded").alias("samples")), paths.raw, part)
     write_part(status.where(F.col("status") != STATUS_LOADED), paths.quarantine, part)
     write_part(status, paths.status, part)
 
@@ -143,17 +146,36 @@ def ingest_activity_files(
     Returns the status of every new file, those of a stopped run that this one finished
     included.
     """
-    run_ids = [*finish_stopped_runs(spark, paths), new_run_id()]
-    part = f"run_id={run_ids[-1]}"
+    stopped = finish_stopped_runs(spark, paths)
     pending = cut_lineage(files_to_load(spark, files, paths, loaded_elsewhere))
     if open_files is None:
         opened = manifest.activity_manifest(files, with_content=True).join(pending.select("path"), "path", "left_semi")
     else:
         opened = open_files(pending)
-    write_part(decode.decode_files(opened), paths.staged, part)
+    return latest_statuses(spark, paths, [*stopped, _load(spark, decode.decode_files(opened), paths)])
+
+
+def _load(spark: SparkSession, decoded: DataFrame, paths: IngestPaths) -> str:
+    """Stage decoded files and publish them; returns the id of the run."""
+    run_id = new_run_id()
+    part = f"run_id={run_id}"
+    write_part(decoded, paths.staged, part)
     _publish(spark, paths, part)
     delete_own_folder(spark, f"{paths.staged}/{part}")
-    return latest_statuses(spark, paths, run_ids)
+    return run_id
+
+
+def import_device_files(spark: SparkSession, files: DataFrame, paths: IngestPaths, loaded_elsewhere: DataFrame | None = None) -> DataFrame:
+    """Load exports of head units and other apps into the raw table; returns the status of every file tried.
+
+    Every listed file whose name isn't loaded yet is tried, whatever its name. It may lack
+    sensors and hold several recordings. Each file gets a status, and those that can't be
+    read go to the quarantine list and stay where they are. A rerun appends nothing.
+    """
+    stopped = finish_stopped_runs(spark, paths)
+    listed = manifest.device_manifest(files)
+    opened = _not_loaded(spark, listed, paths, loaded_elsewhere)
+    return latest_statuses(spark, paths, [*stopped, _load(spark, decode.decode_files(opened, any_device=True), paths)])
 
 
 def arrival_cuts(files: DataFrame, batch_bytes: int) -> list[int]:

@@ -14,6 +14,7 @@ File bytes travel to Python once; only the six sample fields come back.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,74 +58,52 @@ _ARROW_SCHEMA = pa.schema(
 
 # Rows per emitted Arrow batch; a 4-hour ride is about 14 400 rows.
 _OUTPUT_BATCH_ROWS = 65536
+# Files have two parts each: a status row and their samples.
+_OUTPUT_BATCH_PARTS = 16
 
 
-def _emit(parts: list[dict[str, list]]) -> pa.RecordBatch:
-    merged: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
-    for part in parts:
-        for name in merged:
-            merged[name].extend(part[name])
+def _rows(n: int, **columns: object) -> pa.RecordBatch:
+    """``n`` rows with the given columns, each an array or one value for all rows; the others are null."""
     arrays = []
-    for f in _ARROW_SCHEMA:
-        values = merged[f.name]
-        if f.name == "timestamp":
-            arrays.append(pa.array([None if v is None else v * 1_000_000 for v in values], pa.int64()).cast(f.type))
-        else:
-            arrays.append(pa.array(values, f.type))
+    for own in _ARROW_SCHEMA:
+        value = columns.get(own.name)
+        if own.name == "timestamp" and value is not None:
+            value = value.cast(pa.timestamp("s")).cast(pa.timestamp("us")).cast(own.type)
+        if value is None:
+            value = pa.nulls(n, own.type)
+        arrays.append(value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, own.type), n))
     return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[dict[str, list]] = []
-    pending_rows = 0
+def _decode_batches(batches: Iterator[pa.RecordBatch], any_device: bool) -> Iterator[pa.RecordBatch]:
+    pending: list[pa.RecordBatch] = []
     for batch in batches:
-        riders = batch.column("rider_id").to_pylist()
-        names = batch.column("file_name").to_pylist()
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
+        files = zip(*[batch.column(name).to_pylist() for name in ("rider_id", "file_name", "path")], batch.column("content"))
+        for rider, name, path, content in files:
             try:
-                decoded = decode_activity(contents[i].as_py())
+                decoded = decode_activity(content.as_py(), any_device)
             except Exception as exc:  # one unreadable file must not fail the task
                 decoded = DecodedFile(STATUS_ERROR, detail=f"unreadable: {type(exc).__name__}")
-            rider, name, path = riders[i], names[i], paths[i]
-            status_row = {
-                "rider_id": [rider],
-                "file_name": [name],
-                "path": [path],
-                "status": [decoded.status],
-                "n_records": [decoded.n_records],
-                **{c: [None] for c in ("timestamp", "heart_rate", "power", "cadence", "speed", "enhanced_speed")},
-            }
-            pending.append(status_row)
-            pending_rows += 1
+            file = {"rider_id": rider, "file_name": name, "path": path}
+            pending.append(_rows(1, **file, status=decoded.status, n_records=decoded.n_records))
             if decoded.status == STATUS_LOADED:
-                n = decoded.n_records
-                pending.append(
-                    {
-                        "rider_id": [rider] * n,
-                        "file_name": [name] * n,
-                        "path": [path] * n,
-                        "status": [None] * n,
-                        "n_records": [None] * n,
-                        **decoded.columns,
-                    }
-                )
-                pending_rows += n
-            if pending_rows >= _OUTPUT_BATCH_ROWS:
-                yield _emit(pending)
-                pending, pending_rows = [], 0
+                pending.append(_rows(decoded.n_records, **file, **decoded.arrays))
+            if sum(rows.num_rows for rows in pending[-2:]) >= _OUTPUT_BATCH_ROWS or len(pending) >= _OUTPUT_BATCH_PARTS:
+                yield pa.concat_batches(pending)
+                pending = []
     if pending:
-        yield _emit(pending)
+        yield pa.concat_batches(pending)
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, any_device: bool = False) -> DataFrame:
     """Decode every file of a manifest with content into status rows and sample rows.
 
     ``files`` needs rider_id, file_name, path and content. Files are independent, so
     the job is embarrassingly parallel over the input partitions; nothing shuffles.
+    ``any_device`` also loads files that lack sensors or hold several recordings.
     """
-    return files.select("rider_id", "file_name", "path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    decode = partial(_decode_batches, any_device=any_device)
+    return files.select("rider_id", "file_name", "path", "content").mapInArrow(decode, DECODED_SCHEMA)
 
 
 def decoded_samples(decoded: DataFrame) -> DataFrame:

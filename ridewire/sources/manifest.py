@@ -91,6 +91,11 @@ def activity_manifest(files: DataFrame, with_content: bool = False) -> DataFrame
     return files.where(is_activity_candidate("path")).select(*cols)
 
 
+def device_manifest(files: DataFrame) -> DataFrame:
+    """Every listed file with its content: exports may bear any name."""
+    return files.select("rider_id", file_basename("path").alias("file_name"), "path", "length", "modification_time", "content")
+
+
 def completed_files(manifest: DataFrame, in_progress_name: str = IN_PROGRESS_NAME) -> DataFrame:
     """The manifest without the ride still being recorded (exact, case-sensitive name)."""
     return manifest.where(F.col("file_name") != F.lit(in_progress_name))

@@ -7,6 +7,7 @@ and so column pruning and filter pushdown reach the files.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -124,6 +125,22 @@ def part_names(spark: SparkSession, table: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def loose_files(spark: SparkSession, table: str) -> tuple[str | None, str]:
+    """A checksum of the data files in a table's own folder, and a path that reads just them; None if there are none.
+
+    A table may also be a single file. Names, sizes and times count, not content.
+    """
+    fs, folder = _fs(spark, table)
+    if not fs.exists(folder):
+        return None, table
+    files = [s for s in fs.listStatus(folder) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    if not files:
+        return None, table
+    listing = sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in files)
+    single = fs.getFileStatus(folder).isFile()
+    return hashlib.sha256("\n".join(listing).encode()).hexdigest()[:16], table if single else f"{table}/*.parquet"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once in the shared checkpoint folder and read it from there.
 
