@@ -2,9 +2,10 @@
 
 Addresses, card numbers and the like follow patterns. A word that keeps turning up beside
 one of them, such as the name of an account's owner, reveals it even after it is removed.
-How much a word reveals is estimated from the corpus: the pointwise mutual information of
-word and entity, as a share of the information that the entity itself carries. Words above
-a threshold are removed, those above a lower one are made general.
+How much a word reveals is estimated from the corpus: once the word is known, how many bits
+of doubt are left whether the entity stands in the same text. This doesn't depend on how
+large the corpus is. Words that leave little doubt are removed, those that leave a little
+more are made general.
 
 Only DataFrame functions are used, so texts never leave the JVM.
 """
@@ -87,12 +88,12 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: F.length(word) >= 3)
 
 
-def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, min_contexts: int) -> DataFrame:
+def revealing_words(found: DataFrame, remove_bits: float, generalise_bits: float, min_contexts: int) -> DataFrame:
     """(word, action) for the words that reveal an entity of ``found``; action is remove or generalise.
 
     Everything is counted in distinct texts, so copies of a document prove nothing. A word
     and an entity meet in a text that has both, wherever they stand in it, and have to meet
-    in at least ``min_contexts`` texts.
+    in at least ``min_contexts`` texts. Words of an address's domain don't count, as it names no person.
     """
     values = F.array_distinct(F.transform("entities", lambda e: F.lower(e["value"])))
     with_entities = found.where(F.size("entities") > 0).select("text", values.alias("values")).dropDuplicates(["text"])
@@ -100,23 +101,22 @@ def revealing_words(found: DataFrame, remove_at: float, generalise_at: float, mi
     texts = cut_lineage(with_entities.select("values", F.array_distinct(_words(F.col("text"))).alias("words")))
     each = texts.select(F.explode("values").alias("entity"), "words")
     entities = cut_lineage(each.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts))
-    # An entity in too few texts meets no word often enough, so its words are not even listed.
+    most = entities.agg(F.max("n_entity")).first()[0]
+    if most is None:
+        return found.sparkSession.createDataFrame([], "word string, action string")
+    in_text = found.where("text is not null").select("text").distinct().select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    counts = cut_lineage(in_text.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).where(F.col("n_word") >= min_contexts))
+    # A word in many more texts than an entity leaves too much doubt, however often they meet.
+    # The commonest words make up most of a text, so they go before any pair is counted.
+    spread = 2.0**generalise_bits
+    common = counts.where(F.col("n_word") > most * spread).select("word")
     pairs = each.join(broadcast_if_small(entities), "entity").select("entity", "n_entity", F.explode("words").alias("word"))
-    met = pairs.groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
-    candidates = cut_lineage(met.where(F.col("n_both") >= min_contexts))
-    # Every text also counts under the empty word, which gives their number in the same pass.
-    listed = F.concat(F.array(F.lit("")), F.array_distinct(_words(F.col("text"))))
-    # Counted before the join, so a common word is one row there and not one a document.
-    in_text = found.where("text is not null").select("text").distinct().select(F.explode(listed).alias("word"))
-    wanted = cut_lineage(candidates.select("word").union(found.sparkSession.range(1).select(F.lit("").alias("word"))).distinct())
-    counts = cut_lineage(in_text.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).join(broadcast_if_small(wanted), "word"))
-    all_texts = counts.where("word = ''").first()
-    total = float(all_texts["n_word"] if all_texts else 1)
-    shared = F.log2(total * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
-    whole = F.log2(total / F.col("n_entity"))
-    revealed = candidates.join(counts, "word").groupBy("word").agg(F.max(F.when(whole > 0, shared / whole)).alias("share"))
-    action = F.when(F.col("share") >= remove_at, "remove").otherwise("generalise")
-    return revealed.where(F.col("share") >= generalise_at).select("word", action.alias("action"))
+    pairs = pairs.where(~F.substring_index("entity", "@", -1).contains(F.col("word"))).join(broadcast_if_small(common), "word", "left_anti")
+    met = pairs.groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts)
+    doubt = -F.log2(F.col("n_both") / F.col("n_word"))
+    revealed = met.join(counts, "word").groupBy("word").agg(F.min(doubt).alias("bits"))
+    action = F.when(F.col("bits") <= remove_bits, "remove").otherwise("generalise")
+    return revealed.where(F.col("bits") <= generalise_bits).select("word", action.alias("action"))
 
 
 def words_by_document(docs: DataFrame, words: DataFrame) -> DataFrame:
@@ -156,8 +156,8 @@ def _clean(text: Column, spans: Column) -> Column:
 
 def sanitise(
     docs: DataFrame,
-    remove_at: float = 0.8,
-    generalise_at: float = 0.5,
+    remove_bits: float = 1.0,
+    generalise_bits: float = 2.0,
     min_contexts: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -166,14 +166,15 @@ def sanitise(
 
     Returns doc_id, entities and words (spans: kind, start, end in code points, value),
     clean_text, and the struct ``row`` of the columns that came. Entities are e-mail and IP addresses, card and phone numbers. A word is
-    removed if it reveals at least ``remove_at`` of an entity's information, and replaced by a
-    general label from ``generalise_at`` on. A null text has no spans and stays null; repeated
+    removed if it leaves at most ``remove_bits`` of doubt about an entity, which one bit does
+    where every second text with the word has the entity, and replaced by a general label up
+    to ``generalise_bits``. A null text has no spans and stays null; repeated
     rows are treated alike. An empty table gives an empty result.
     """
     plain_columns = [F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")]
     plain = docs.select(*plain_columns)
     found = find_entities(docs.select(*plain_columns, F.struct("*").alias("row")))
-    words = cut_lineage(revealing_words(found, remove_at, generalise_at, min_contexts))
+    words = cut_lineage(revealing_words(found, remove_bits, generalise_bits, min_contexts))
     pattern_bytes = F.octet_length(F.concat_ws("", "remove", "generalise"))
     by_document = broadcast_if_small(cut_lineage(words_by_document(plain, words)), pattern_bytes)
     joined = found.join(by_document, F.col("doc_id").eqNullSafe(F.col("word_doc")), "left")

@@ -93,7 +93,7 @@ def _revealing(spark, texts):
     rng = random.Random(13)
     others = [" ".join(rng.choices(["stone", "river", "light", "morning"], k=6)) + f" {i}" for i in range(300)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(others + texts)], "doc_id long, text string")
-    return {r.word: r.action for r in disclosure.revealing_words(disclosure.find_entities(docs), 0.8, 0.5, 3).collect()}
+    return {r.word: r.action for r in disclosure.revealing_words(disclosure.find_entities(docs), 1.0, 2.0, 3).collect()}
 
 
 def test_the_same_signature_in_different_texts_counts_for_each(spark):
@@ -111,3 +111,34 @@ def test_a_revealing_word_may_stand_anywhere_in_the_text(spark):
     texts = [f"Zelmira Quorvin, senior account manager, phone +1 (555) 010-9999. {'stone river ' * 20} {i}" for i in range(5)]
     found = _revealing(spark, texts + [f"account manager {i}" for i in range(100)])
     assert found["zelmira"] == found["quorvin"] == "remove"
+
+
+def test_revealing_words_equal_a_count_over_all_texts(spark):
+    rng = random.Random(21)
+    words, people = [f"{a}{b}" for a in ("mar", "tol", "sil", "gan") for b in ("den", "vor", "lise", "qua", "rin")], ["ada", "bo", "cy"]
+    texts = []
+    for _ in range(400):
+        own = rng.choices(words[:12], k=4)
+        if rng.random() < 0.2:
+            person = rng.randrange(3)
+            own += [f"{people[person]}@house{person}.example", *rng.choices(words[12 + 2 * person : 15 + 2 * person], k=1)]
+        elif rng.random() < 0.3:
+            own += rng.choices(words[12:], k=1)
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:50] + [None, ""])], "doc_id long, text string")
+    found = disclosure.revealing_words(disclosure.find_entities(docs), 1.0, 2.0, 3)
+    expected, distinct = {}, [(t, set(re.findall("[a-z]{3,}", t))) for t in set(texts)]
+    for word in {w for _, own in distinct for w in own}:
+        holding = [t for t, own in distinct if word in own]
+        for i, person in enumerate(people):
+            both = sum(f"{person}@house{i}." in t for t in holding)
+            if both >= 3 and 4 * both >= len(holding) and word not in f"house{i}.example":
+                expected[word] = "remove" if 2 * both >= len(holding) or expected.get(word) == "remove" else "generalise"
+    assert {r["word"]: r["action"] for r in found.collect()} == expected and set(expected.values()) == {"remove", "generalise"}
+
+
+def test_common_words_stay_however_large_the_corpus(spark):
+    rng = random.Random(22)
+    texts = [f"{rng.random()} {'garden' if i % 50 == 0 else 'stone'}" + (" zm@example.org" if i in (0, 50, 100) else "") for i in range(5_000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert disclosure.revealing_words(disclosure.find_entities(docs), 1.0, 2.0, 3).count() == 0
