@@ -26,3 +26,13 @@ def test_run_and_empty_table(spark, data_root):
     nothing = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, folder).count() == 0
+
+
+def test_extra_columns_may_bear_any_name(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    names = ("row", "lang_pred", "score", "clean_text", "entities", "words", "fingerprint", "component_id", "sampled", "topic", "word_doc", "remove")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *[f"'own' as {name}" for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert kept.select(*names).distinct().collect() == [("own",) * len(names)]
