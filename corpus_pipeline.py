@@ -8,7 +8,7 @@ ones before it, and a failed run leaves the finished stages to look at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.llm import disclosure, language_profiles, mixing, packing, simhash
@@ -24,7 +24,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     profiles = language_profiles.learn_profiles(docs)
     found = language_profiles.identify_languages(docs, profiles, whole_rows=True)
     known = found.where((F.col("lang_pred") != language_profiles.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return known.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return _rows_with(known, docs, lang=F.coalesce("row.lang", "lang_pred"))
+
+
+def _rows_with(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from the struct ``row``, some of them changed; other columns of ``found`` may bear any name."""
+    return found.select(*[changed.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put labels in the place of personal data and of words that give it away."""
-    clean = disclosure.sanitise(docs).select("row.*", "clean_text")
-    return clean.withColumn("text", F.col("clean_text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    text = F.col("clean_text")
+    return _rows_with(disclosure.sanitise(docs), docs, text=text, n_chars=F.length(text).cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
