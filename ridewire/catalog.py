@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.functions import DEFAULT_BIRTH_YEAR
-from ridewire.operators import dedupe, enrich, fitness, inventory, marts, pages, power, quality, reports
+from ridewire.operators import clocks, dedupe, enrich, fitness, inventory, marts, pages, power, quality, reports, rides
 from ridewire.plans import history, ingest, refresh
 from ridewire.sources import decode, manifest
 from ridewire.sources.tables import (
@@ -25,6 +25,7 @@ from ridewire.sources.tables import (
     read_ride_samples,
     read_riders,
 )
+from ridewire.streaming import marts_stream, rides_stream
 
 # Year shown by the period reports.
 REPORT_YEAR = 2024
@@ -418,9 +419,43 @@ def file_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.replay_daily_loads(_completed(spark, data_dir, with_content=True), manifest.loaded_files(_raw(spark, data_dir)), log)
 
 
-def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    from ridewire.streaming import marts_stream
+def _samples_of_all_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table and the samples of device files that it doesn't hold yet."""
+    raw = _raw(spark, data_dir)
+    exports = manifest.device_manifest(read_activity_files(spark, f"{data_dir}/device_files.parquet"))
+    decoded = decode.decode_files(manifest.new_files(exports, manifest.loaded_files(raw)), any_device=True)
+    return raw.unionByName(cut_lineage(decode.decoded_samples(decoded)))
+
+
+def build_ride_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row for each ride of any device: told apart by pauses, not by dates."""
+    table = rides.ride_table(_samples_of_all_devices(spark, data_dir))
+    return refresh.replace_plain_table(table, new_staging_dir(spark, "warehouse"), "rides")
+
+
+def ride_training_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized power, intensity and training stress of each ride of any device."""
+    return rides.ride_training_stress(_samples_of_all_devices(spark, data_dir), _riders(spark, data_dir))
+
 
+def repair_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sample table with true times for samples from before the clock was set, and a list of files without any."""
+    raw, warehouse = _raw(spark, data_dir), new_staging_dir(spark, "warehouse")
+    shifts = cut_lineage(clocks.clock_shifts(raw))
+    unrepaired = shifts.where("shift is null").select("rider_id", "file_name")
+    refresh.replace_plain_table(unrepaired, warehouse, "files_without_true_time")
+    return refresh.replace_plain_table(clocks.repair_device_clocks(raw, shifts), warehouse, "repaired_samples")
+
+
+def stream_ride_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride table kept current while the raw table arrives as a stream."""
+    root = new_staging_dir(spark, "stream-rides")
+    samples = marts_stream.raw_sample_stream(spark, data_dir, name_glob="ride_samples.parquet")
+    rides_stream.stream_rides(spark, samples, root).awaitTermination()
+    return rides_stream.read_rides(spark, root)
+
+
+def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     root = new_staging_dir(spark, "stream-marts")
     samples = marts_stream.raw_sample_stream(spark, data_dir, name_glob="ride_samples.parquet")
     query = marts_stream.stream_daily_marts(spark, samples, f"{root}/training", f"{root}/zone", f"{root}/checkpoint")

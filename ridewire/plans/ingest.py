@@ -34,6 +34,7 @@ from ridewire.sources.tables import (
     append_samples,
     cut_lineage,
     delete_own_folder,
+    finish_replacement,
     new_run_id,
     part_names,
     table_exists,
@@ -114,7 +115,8 @@ def _publish(spark: SparkSession, paths: IngestPaths, part: str) -> None:
 
 
 def finish_stopped_runs(spark: SparkSession, paths: IngestPaths) -> list[str]:
-    """Publish what earlier runs staged but did not finish; returns their ids."""
+    """Publish what earlier runs staged but did not finish; returns their ids. A stopped compaction is finished too."""
+    finish_replacement(spark, paths.raw)
     finished = set(part_names(spark, paths.status))
     stopped = [part for part in part_names(spark, paths.staged) if part not in finished]
     for part in stopped:

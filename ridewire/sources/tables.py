@@ -116,6 +116,24 @@ def publish_folder(spark: SparkSession, written: str, final: str) -> None:
         raise OSError(f"could not move {written} to {final}")
 
 
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Put the table that waits at ``replacement_path``, if any, in the place of ``table``.
+
+    The replaced table stays beside it under a name of its own, to be pruned by your own
+    retention rule. If this stops between the two renames, the next call does the second one.
+    """
+    waiting = replacement_path(table)
+    if table_exists(spark, waiting):
+        if table_exists(spark, table):
+            publish_folder(spark, table, f"{table}-replaced-{new_run_id()}")
+        publish_folder(spark, waiting, table)
+
+
+def replacement_path(table: str) -> str:
+    """Where a fully written new version of a table waits to take its place."""
+    return f"{table}-replacement"
+
+
 def part_names(spark: SparkSession, table: str) -> list[str]:
     """Names of the folders of a table in ascending order, without hidden ones; none if there is no table."""
     fs, folder = _fs(spark, table)
