@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from support import assert_same_rows, spark_rows
 
 from ridewire.operators.clocks import clock_shifts, repair_device_clocks
 from ridewire.operators.rides import ride_table, ride_training_stress
@@ -15,7 +16,6 @@ from ridewire.sources.file_index import loaded_file_index
 from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, append_samples, publish_folder, read_ride_samples, replacement_path
 from ridewire.streaming.marts_stream import raw_sample_stream
 from ridewire.streaming.rides_stream import read_rides, stream_rides
-from tests.support import assert_same_rows, spark_rows
 
 UTC = dt.timezone.utc
 MIDNIGHT = int(dt.datetime(2024, 5, 2, tzinfo=UTC).timestamp())
