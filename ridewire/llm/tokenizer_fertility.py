@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewire.llm.vocabulary import PartCache, groups, tokenizer_file
+from ridewire.llm.vocabulary import PartCache, groups, joined, tokenizer_file
 from ridewire.sources.tables import cut_lineage
 
 WINDOW_WORDS = 8
@@ -37,7 +37,7 @@ class WordVocabulary:
         model = SentencePieceProcessor(model_file=path)
         self.size = model.get_piece_size()
         self.is_byte = np.array([model.is_byte(i) for i in range(self.size)])
-        self.cache = PartCache(lambda words: model.encode(words, num_threads=1))
+        self.cache = PartCache(lambda words: joined(model.encode(words, num_threads=1)))
 
 
 @lru_cache(maxsize=2)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +29,29 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def joined(encoded: list[list[int]]) -> Encoded:
+    """The number of ids of each part, and all ids one after another."""
+    lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
+    return lengths, np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
+
+
 class PartCache(dict):
     """Maps each distinct part to a number, and numbers to token ids.
 
-    ``encode`` turns a list of parts into lists of ids. The cache is emptied once it holds
-    about ``max_chars`` characters, so its memory doesn't grow with the input.
+    ``encode`` turns a list of parts into their lengths and ids, as ``joined`` gives them. Once
+    the cache holds about ``max_chars`` characters, only the parts asked for most often stay,
+    so its memory doesn't grow with the input.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 32_000_000):
+    def __init__(self, encode: Callable[[list[str]], Encoded], max_chars: int = 20_000_000):
         super().__init__()
         self._encode, self._max_chars = encode, max_chars
-        self._empty()
-
-    def _empty(self) -> None:
-        self.clear()
         self._new: list[str] = []
         self._chars = 0
-        self._lengths, self._ids = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self._lengths, self._ids, self._uses = (np.zeros(0, np.int32) for _ in range(3))
         self._starts = np.zeros(0, np.int64)
 
     def __missing__(self, part: str) -> int:
@@ -54,17 +60,21 @@ class PartCache(dict):
         self._chars += len(part) + 50
         return number
 
+    def _hold(self, lengths: np.ndarray, ids: np.ndarray) -> None:
+        self._lengths, self._ids = lengths, ids
+        self._starts = np.cumsum(lengths, dtype=np.int64) - lengths
+
     def numbers(self, parts: list[str]) -> np.ndarray:
         """The number of each part. Numbers hold until ``trim`` is called."""
         numbers = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
         if self._new:
-            lengths, ids = [self._lengths], [self._ids]
-            for i in range(0, len(self._new), 2000):  # what an encoder returns takes much more memory than the ids
-                encoded = self._encode(self._new[i : i + 2000])
-                lengths.append(np.fromiter(map(len, encoded), np.int32, len(encoded)))
-                ids.append(np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths[-1].sum())))
-            self._lengths, self._ids, self._new = np.concatenate(lengths), np.concatenate(ids), []
-            self._starts = np.cumsum(self._lengths, dtype=np.int64) - self._lengths
+            # In slices, as what an encoder returns takes much more memory than the ids.
+            encoded = [self._encode(self._new[i : i + 2000]) for i in range(0, len(self._new), 2000)]
+            lengths, ids = zip((self._lengths, self._ids), *encoded)
+            self._hold(np.concatenate(lengths), np.concatenate(ids))
+            self._uses = np.append(self._uses, np.zeros(len(self._new), np.int32))
+            self._new = []
+        self._uses[numbers] += 1
         return numbers
 
     def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +84,18 @@ class PartCache(dict):
         return self._ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))], lengths
 
     def trim(self) -> None:
-        if self._chars > self._max_chars:
-            self._empty()
+        """Drop at least half of a full cache, the parts that were used least."""
+        if self._chars <= self._max_chars:
+            return
+        parts = list(self)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 50
+        order = np.argsort(-self._uses, kind="stable")
+        kept = order[(np.cumsum(sizes[order]) <= self._max_chars // 2) & (self._uses[order] > 1)]
+        ids, lengths = self.ids(kept)
+        self.clear()
+        self.update((parts[old], new) for new, old in enumerate(kept.tolist()))
+        self._chars, self._uses = int(sizes[kept].sum()), self._uses[kept] // 2
+        self._hold(lengths, ids)
 
 
 def groups(texts: pa.Array) -> Iterator[pa.Array]:
@@ -99,11 +119,31 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self.size = self._tokenizer.get_vocab_size()
-        self._cache = PartCache(self._encode)
+        # In a byte-level vocabulary each character of an entry stands for a byte.
+        self._bytes = np.zeros(self.size, np.int64)
+        for entry, number in self._tokenizer.get_vocab().items():
+            self._bytes[number] = len(entry)
+        self._cache = PartCache(self._encode_parts)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_parts(self, parts: list[str]) -> Encoded:
+        """Parts that begin with their only space are encoded as one text, which is cheaper, and told apart by their bytes."""
+        lengths, ids = [], []
+        for spaced, run in groupby(parts, lambda part: part[:1] == " " and not part[-1].isspace()):
+            if spaced:
+                text = "".join(run)
+                found = np.array(self._encode([text])[0], np.int32)
+                begins = np.cumsum(self._bytes[found]) - self._bytes[found]
+                starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(" "))
+                lengths.append(np.diff(np.append(np.searchsorted(begins, starts), len(found))).astype(np.int32))
+            else:
+                own, found = joined(self._encode(list(run)))
+                lengths.append(own)
+            ids.append(found)
+        return np.concatenate(lengths), np.concatenate(ids)
+
     def each(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text, then ``end_id``; only ``end_id`` for a null or empty text."""
         end = np.array([end_id], np.int32)
