@@ -3,8 +3,9 @@
 To find every repeated string of ``length`` bytes without one suffix array over all texts,
 the work is dealt to shards by content. Each window of ``length`` bytes is known by the
 smallest hash among its short substrings, its anchor: equal windows have equal anchors, and
-neighbouring windows mostly share theirs. Only runs of windows whose anchor occurs again are
-looked at, and at most two copies of each distinct run. A shard sorts the suffixes of its
+neighbouring windows mostly share theirs. A run of such neighbours that occurs again as a
+whole is repeated, all of it. What is left to search is one copy of each distinct run whose
+anchor has others. A shard sorts the suffixes of its
 runs by Larsson-Sadakane refinement and gets their common prefixes by Kasai's rule. An
 anchor with very many runs is split over several shards, whose sorted windows are then
 merged by binary search.
@@ -19,14 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewire.llm.small_tables import broadcast_if_small
 from ridewire.sources.tables import cut_lineage
 
 FACTOR = 0x9E3779B97F4A7C15
 # Windows looked at together and bytes in a suffix array: they bound the memory of a task.
 SECTION, SHARD_BYTES = 1_000_000, 2_000_000
-# What a run and a span take in a list of a row.
-RUN_BYTES, SPAN_BYTES = 64, 32
 # The lowest bits of an anchor's hash give way to its place in the section.
 PLACE = np.uint64(2**21 - 1)
 
@@ -237,13 +235,21 @@ def _merge_shards(found: DataFrame) -> DataFrame:
     return merged.withColumn("stop", F.col("start") + 1)
 
 
-def _distinct_runs(runs: DataFrame, shard_runs: int) -> DataFrame:
-    """For each text the runs to take from it: up to two copies of each distinct run whose anchor occurs again."""
-    place = F.struct("doc_key", "text_key", "first", "count")
-    distinct = runs.groupBy("anchor", "body").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n"))
-    anchors = distinct.groupBy("anchor").agg(F.sum("n").alias("times"), F.count(F.lit(1)).alias("runs")).where("times > 1")
-    parts = F.ceil(F.col("runs") / shard_runs)
-    each = distinct.join(anchors, "anchor").select("anchor", "body", parts.alias("parts"), F.explode(F.array_distinct(F.array("a", "b"))).alias("at"))
+def _distinct_runs(runs: DataFrame) -> DataFrame:
+    """(anchor, body, times, at, others): each distinct run that is repeated as a whole or shares its anchor with ``others``.
+
+    ``at`` is one of its places.
+    """
+    place = F.min(F.struct("doc_key", "text_key", "first", "count")).alias("at")
+    distinct = runs.groupBy("anchor", "body").agg(place, F.count(F.lit(1)).alias("times"))
+    anchors = distinct.groupBy("anchor").agg(F.sum("times").alias("all"), (F.count(F.lit(1)) - 1).alias("others")).where("all > 1")
+    return distinct.join(anchors, "anchor").select("anchor", "body", "times", "at", "others")
+
+
+def _runs_to_search(distinct: DataFrame, shard_runs: int) -> DataFrame:
+    """For each text the runs to take from it: one copy of each distinct run that shares its anchor with others."""
+    parts = F.ceil((F.col("others") + 1) / shard_runs)
+    each = distinct.where("others > 0").withColumn("parts", parts)
     run = F.struct("at.first", "at.count", "anchor", F.pmod("body", "parts").alias("part"), "parts", "body")
     return each.groupBy("at.doc_key", "at.text_key").agg(F.collect_list(run).alias("runs"))
 
@@ -268,7 +274,8 @@ def remove_repeated_passages(
     )
     keys = ["doc_key", "text_key"]
     runs = cut_lineage(_find_runs(texts, length))
-    wanted = broadcast_if_small(cut_lineage(_distinct_runs(runs, shard_runs)), F.size("runs") * RUN_BYTES)
+    distinct = cut_lineage(_distinct_runs(runs))
+    wanted = _runs_to_search(distinct, shard_runs)
 
     def cut(run: Column) -> Column:
         taken = F.substring("bytes", run["first"].cast("int") + 1, (run["count"] + length - 1).cast("int"))
@@ -277,7 +284,9 @@ def remove_repeated_passages(
     records = texts.join(wanted, keys).select(F.explode(F.transform("runs", cut)).alias("r")).select("r.*")
     found = cut_lineage(_search_shards(records, length))
     inside = found.dropDuplicates(["anchor", "body"]).select("anchor", "body", F.explode(F.arrays_zip("start", "stop")).alias("hit"))
-    hits = inside.select("anchor", "body", "hit.start", "hit.stop").union(_merge_shards(found).distinct())
+    # All windows of a run that occurs again as a whole are repeated.
+    copied = distinct.where("times > 1").select("anchor", "body", F.lit(0).cast("long").alias("start"), F.col("at.count").alias("stop"))
+    hits = inside.select("anchor", "body", "hit.start", "hit.stop").union(_merge_shards(found).distinct()).union(copied)
     span = F.struct((F.col("first") + F.col("start")).alias("begin"), (F.col("first") + F.col("stop") + length - 1).alias("end"))
     spans = runs.join(hits, ["anchor", "body"]).groupBy(*keys).agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
@@ -297,6 +306,5 @@ def remove_repeated_passages(
             columns = [pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 4, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = broadcast_if_small(cut_lineage(spans), F.size("spans") * SPAN_BYTES)
     joined = texts.join(spans, keys, "left").select(F.col("doc_id").cast("long"), "bytes", "spans")
     return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
