@@ -1,113 +1,165 @@
 """Adaptive coding of token ids: three predictions are mixed and drive an arithmetic coder.
 
-Each block starts from nothing and learns as it goes. The id that last followed the same
-two ids, the id that last followed the same one, and the frequencies of all ids so far each
-give a prediction. Their weights follow how often each was right lately. Blocks are
-independent, so many of them are coded side by side, one id of each at a time.
+Each block starts from nothing and learns as it goes. The id that last followed the same two
+ids, the id that last followed the same one, and the frequencies of all ids so far each give
+every id a probability. The coder uses their weighted sum. The weight of a context follows
+how often contexts seen as often as this one were right lately.
+
+Blocks are independent, so many of them are coded side by side, one id of each at a time.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-ONE_ID, TWO_IDS = 4096, 16384  # remembered contexts
+# Remembered contexts of one and of two ids.
+CONTEXTS = {1: 4096, 2: 16_384}
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(2**32 - 1)
-# An id seen once weighs this many times as much as one never seen.
+# An id seen once weighs this many times as much as a rare one never seen.
 SEEN = 32
 # Above every total frequency of a block, so that each lane's sums lie in a range of their own.
 LANE = 1 << 21
 MAX_BLOCK = 32_768
+# Weights are parts of ONE; shares of the coder's interval are finer by SCALE bits.
+ONE, SCALE = 1 << 16, 12
+# How often a context is taken to be right at first, if it was never seen, seen once, twice, or more often.
+FIRST_RATES = (64, 12_000, 32_000, 50_000)
+
+
+class Context:
+    """The id that last followed each context of ``order`` ids, and how far to trust it."""
+
+    def __init__(self, order: int, lanes: int):
+        self.order, self.size = order, CONTEXTS[order]
+        self.slots = np.zeros(lanes * self.size, np.int32)  # four times the id, plus how often it came: 0 to 3
+        self.rates = np.tile(np.array(FIRST_RATES, np.int64), lanes)
+
+    def guess(self, lane: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id that each lane expects, and how often such guesses were right, as parts of ``ONE``."""
+        self.at = lane * self.size + (last if self.order == 1 else last * 31 + before * 7) % self.size
+        self.found = self.slots[self.at]
+        self.rate_at = lane * 4 + (self.found & 3)
+        self.rate, self.id = self.rates[self.rate_at], self.found >> 2
+        return self.id, self.rate
+
+    def learn(self, ids: np.ndarray, explained: np.ndarray) -> np.ndarray:
+        """Take in the ids that came; where a longer context ``explained`` them, the rate stays. Returns what is explained now."""
+        right = self.id == ids
+        self.slots[self.at] = np.where(right, self.found + ((self.found & 3) < 3), ids * 4 + 1)
+        self.rates[self.rate_at] += np.where(explained, 0, (right * 65_000 + 16 - self.rate) >> 4)
+        return explained | right
 
 
 class Predictor:
     """The state of all lanes; lane i codes block i."""
 
-    def __init__(self, lanes: int, vocabulary: int):
-        if vocabulary + SEEN * MAX_BLOCK >= LANE or lanes > 2**32 // LANE:
+    def __init__(self, lanes: int, vocabulary: int, orders: tuple[int, ...]):
+        # Vocabularies number their entries by frequency, so a small id is likelier before any was seen.
+        self.prior = (1 + 20_000 // (np.arange(vocabulary) + 100)).astype(np.uint32)
+        if int(self.prior.sum()) + SEEN * MAX_BLOCK >= LANE or lanes > 2**32 // LANE:
             raise ValueError("too many ids or lanes")
         self.vocabulary, self.lane = vocabulary, np.arange(lanes)
-        self.after_one = np.zeros(lanes * ONE_ID, np.int32)
-        self.after_two = np.zeros(lanes * TWO_IDS, np.int32)
+        self.contexts = [Context(order, lanes) for order in sorted(orders, reverse=True)]
         self.counts = np.zeros((lanes, vocabulary), np.uint16)
-        self.sums = (self.lane[:, None] * LANE + np.arange(vocabulary + 1)).astype(np.uint32)
-        self.right = np.full((2, lanes), 1 << 14, np.int64)  # how often the two contexts were right, out of 65,536
+        self.sums = np.zeros((lanes, vocabulary + 1), np.uint32)
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.step, self.next_sums = 0, 256
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For the first ``n`` lanes the ids that the contexts expect, and the ends of their shares of 65,536."""
-        last = self.last[:n]
-        self.one = self.lane[:n] * ONE_ID + last % ONE_ID
-        self.two = self.lane[:n] * TWO_IDS + (last * 31 + self.before[:n] * 7) % TWO_IDS
-        first = self.right[0, :n]
-        return self.after_two[self.two], self.after_one[self.one], first, first + ((65_536 - first) * self.right[1, :n] >> 16)
-
-    def learn(self, n: int, ids: np.ndarray, kind: np.ndarray) -> None:
-        """Take in the ids that came; ``kind`` is 0 or 1 where a context was right, else 2."""
-        self.after_two[self.two] = self.after_one[self.one] = ids
-        first, second = self.right[0, :n], self.right[1, :n]
-        first += (np.where(kind == 0, 65_000, 100) - first) >> 5
-        second += np.where(kind == 0, 0, (np.where(kind == 1, 65_000, 100) - second) >> 5)
-        self.counts[self.lane[:n], ids] += 1
-        self.before[:n], self.last[:n] = self.last[:n], ids
+        self._add_up(lanes)
+
+    def _add_up(self, n: int) -> None:
+        """Bring the frequencies of the first ``n`` lanes up to date."""
+        self.sums[:n, 0] = self.lane[:n] * LANE
+        for i in range(n):  # lane by lane, to stay in the processor's cache
+            weights = self.counts[i] * np.uint32(SEEN)
+            weights += self.prior
+            weights[0] += self.sums[i, 0]
+            np.cumsum(weights, dtype=np.uint32, out=self.sums[i, 1:])
+        self.begin = self.lane * LANE
+        self.all = self.sums[:, -1] - self.begin
+
+    def mix(self, n: int) -> np.ndarray:
+        """Weigh the predictions of the first ``n`` lanes for the next id. Returns the total of all shares."""
+        self.n, self.masses, rest = n, [], np.full(n, ONE)
+        for context in self.contexts:
+            guess, rate = context.guess(self.lane[:n], self.last[:n], self.before[:n])
+            weight = rest * rate >> 16
+            rest = rest - weight
+            self.masses.append((guess, weight << SCALE))
+        self.unit = np.maximum((rest << SCALE) // self.all[:n], 1)
+        return self.unit * self.all[:n] + sum(mass for _, mass in self.masses)
+
+    def shares(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and size of the ids' shares: the sums of what each prediction gives to smaller ids, and to the ids."""
+        place = self.lane[: self.n] * (self.vocabulary + 1) + ids
+        sums = self.sums.reshape(-1)
+        start = sums[place]
+        begin, size = self.unit * (start - self.begin[: self.n]), self.unit * (sums[place + 1] - start)
+        for guess, mass in self.masses:
+            begin += mass * (guess < ids)
+            size += mass * (guess == ids)
+        return begin, size
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids in whose shares the values lie."""
+        plain, ids, guessed = values.copy(), np.zeros(self.n, np.int64), np.zeros(self.n, bool)
+        for guess, mass in self.masses:
+            begin, size = self.shares(guess)
+            plain -= mass * (values >= begin + size)
+            here = (values >= begin) & (values < begin + size)
+            ids[here] = guess[here]
+            guessed |= here
+        rest = np.flatnonzero(~guessed)
+        keys = (self.begin[rest] + plain[rest] // self.unit[rest]).astype(np.uint32)
+        ids[rest] = np.searchsorted(self.sums.reshape(-1), keys, "right") - 1 - rest * (self.vocabulary + 1)
+        return ids
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Take in the ids that came."""
+        explained = np.zeros(self.n, bool)
+        for context in self.contexts:
+            explained = context.learn(ids, explained)
+        self.counts.reshape(-1)[self.lane[: self.n] * self.vocabulary + ids] += 1
+        self.before[: self.n], self.last[: self.n] = self.last[: self.n], ids
         self.step += 1
         if self.step == self.next_sums:
-            self.next_sums += min(self.next_sums, 4096)
-            for i in range(0, n, 16):  # a few lanes at a time, to save memory
-                some = slice(i, min(i + 16, n))
-                sums = np.cumsum(self.counts[some] * np.uint32(SEEN) + np.uint32(1), axis=1, dtype=np.uint32)
-                self.sums[some, 1:] = sums + self.sums[some, :1]
-
-    def frequencies(self, lanes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Begin and end of the ids' shares by frequency, and the total."""
-        begin = lanes * LANE
-        return self.sums[lanes, ids] - begin, self.sums[lanes, ids + 1] - begin, self.sums[lanes, -1] - begin
-
-    def find(self, lanes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The ids in whose shares the values lie."""
-        place = np.searchsorted(self.sums.reshape(-1), (lanes * LANE + values).astype(np.uint32), "right") - 1
-        return place - lanes * (self.vocabulary + 1)
+            self.next_sums *= 2
+            self._add_up(self.n)
 
 
-def _narrow(low: np.ndarray, size: np.ndarray, lanes: np.ndarray | slice, begin: np.ndarray, end: np.ndarray, total) -> tuple[np.ndarray, np.ndarray]:
-    """Narrow the lanes' intervals to a share. Returns the lanes whose first word is settled, and the words."""
-    unit = size[lanes] // np.asarray(total, np.uint64)
-    at, left = low[lanes] + unit * begin.astype(np.uint64), unit * (end - begin).astype(np.uint64)
+def _narrow(low: np.ndarray, size: np.ndarray, unit: np.ndarray, begin: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Narrow the intervals of the first lanes to a share. Returns the lanes whose first word is settled, and the words."""
+    n = len(unit)
+    at, left = low[:n] + unit * begin.astype(np.uint64), unit * width.astype(np.uint64)
+    low[:n], size[:n] = at, left
     same = (at ^ (at + left - np.uint64(1))) <= LOW_WORD
-    settled = same | (left <= LOW_WORD)
-    left = np.where(settled, np.minimum(np.where(same, left, -at & LOW_WORD), LOW_WORD) << WORD, left)
-    low[lanes], size[lanes] = np.where(settled, at << WORD, at), left
-    done = np.flatnonzero(settled)
-    return (done if isinstance(lanes, slice) else lanes[done]), at[done] >> WORD
+    done = np.flatnonzero(same | (left <= LOW_WORD))
+    at, left, same = at[done], left[done], same[done]
+    low[done] = at << WORD
+    size[done] = np.minimum(np.where(same, left, -at & LOW_WORD), LOW_WORD) << WORD
+    return done, at >> WORD
 
 
-def encode_blocks(blocks: list[np.ndarray], vocabulary: int) -> list[bytes]:
-    """The code of each block; every block has at least one and at most ``MAX_BLOCK`` ids below ``vocabulary``."""
+def encode_blocks(blocks: list[np.ndarray], vocabulary: int, orders: tuple[int, ...] = (1, 2)) -> list[bytes]:
+    """The code of each block; every block has at least one and at most ``MAX_BLOCK`` ids below ``vocabulary``.
+
+    ``orders`` names the contexts to mix with the frequencies, by how many ids they look back.
+    """
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     lengths = np.array([len(blocks[i]) for i in order])
     ids = np.zeros((lengths[0], len(blocks)), np.int64)
     for lane, i in enumerate(order):
         ids[: lengths[lane], lane] = blocks[i]
-    predictor = Predictor(len(blocks), vocabulary)
+    predictor = Predictor(len(blocks), vocabulary, orders)
     low, size = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
-    words, used = np.zeros((len(blocks), 2 * lengths[0] + 2), np.uint32), np.zeros(len(blocks), np.int64)
-
-    def code(*share) -> None:
-        lanes, settled = _narrow(low, size, *share)
-        words[lanes, used[lanes]] = settled
-        used[lanes] += 1
-
+    words, used = np.zeros((len(blocks), lengths[0] + 2), np.uint32), np.zeros(len(blocks), np.int64)
     for step in range(lengths[0]):
         n = int(np.searchsorted(-lengths, -step, "left"))
-        now = ids[step, :n]
-        two, one, first, second = predictor.predict(n)
-        kind = np.where(two == now, 0, np.where(one == now, 1, 2))
-        code(slice(0, n), np.choose(kind, (0, first, second)), np.choose(kind, (first, second, 65_536)), 65_536)
-        rest = np.flatnonzero(kind == 2)
-        if len(rest):
-            code(rest, *predictor.frequencies(rest, now[rest]))
-        predictor.learn(n, now, kind)
+        total = predictor.mix(n)
+        lanes, settled = _narrow(low, size, size[:n] // total.astype(np.uint64), *predictor.shares(ids[step, :n]))
+        words[lanes, used[lanes]] = settled
+        used[lanes] += 1
+        predictor.learn(ids[step, :n])
     for word in (low >> WORD, low & LOW_WORD):
         words[np.arange(len(blocks)), used] = word
         used += 1
@@ -117,40 +169,27 @@ def encode_blocks(blocks: list[np.ndarray], vocabulary: int) -> list[bytes]:
     return codes
 
 
-def decode_blocks(codes: list[bytes], counts: list[int], vocabulary: int) -> list[np.ndarray]:
+def decode_blocks(codes: list[bytes], counts: list[int], vocabulary: int, orders: tuple[int, ...] = (1, 2)) -> list[np.ndarray]:
     """The ids of each block, given its code and how many ids it has."""
     order = sorted(range(len(codes)), key=lambda i: -counts[i])
     lengths = np.array([counts[i] for i in order])
     words = np.zeros((len(codes), max(map(len, codes)) // 4 + 2), np.uint64)
     for lane, i in enumerate(order):
         words[lane, : len(codes[i]) // 4] = np.frombuffer(codes[i], "<u4")
-    predictor = Predictor(len(codes), vocabulary)
+    predictor = Predictor(len(codes), vocabulary, orders)
     low, size = np.zeros(len(codes), np.uint64), np.full(len(codes), 2**64 - 1, np.uint64)
     value, used = words[:, 0] << WORD | words[:, 1], np.full(len(codes), 2)
     ids = np.zeros((lengths[0], len(codes)), np.int64)
-
-    def place(lanes, total) -> np.ndarray:
-        unit = size[lanes] // np.asarray(total, np.uint64)
-        return np.minimum((value[lanes] - low[lanes]) // unit, np.asarray(total, np.uint64) - np.uint64(1)).astype(np.int64)
-
-    def take(*share) -> None:
-        lanes, _ = _narrow(low, size, *share)
-        value[lanes] = value[lanes] << WORD | words[lanes, np.minimum(used[lanes], words.shape[1] - 1)]
-        used[lanes] += 1
-
     for step in range(lengths[0]):
         n = int(np.searchsorted(-lengths, -step, "left"))
-        two, one, first, second = predictor.predict(n)
-        at = place(slice(0, n), 65_536)
-        kind = (at >= first).astype(np.int64) + (at >= second)
-        take(slice(0, n), np.choose(kind, (0, first, second)), np.choose(kind, (first, second, 65_536)), 65_536)
-        now = np.where(kind == 0, two, one).astype(np.int64)
-        rest = np.flatnonzero(kind == 2)
-        if len(rest):
-            now[rest] = predictor.find(rest, place(rest, predictor.sums[rest, -1] - rest * LANE))
-            take(rest, *predictor.frequencies(rest, now[rest]))
-        ids[step, :n] = now
-        predictor.learn(n, now, kind)
+        total = predictor.mix(n).astype(np.uint64)
+        unit = size[:n] // total
+        # A damaged code can point outside the interval.
+        ids[step, :n] = predictor.find(np.minimum((value[:n] - low[:n]) // unit, total - np.uint64(1)).astype(np.int64))
+        lanes, _ = _narrow(low, size, unit, *predictor.shares(ids[step, :n]))
+        value[lanes] = value[lanes] << WORD | words[lanes, np.minimum(used[lanes], words.shape[1] - 1)]
+        used[lanes] += 1
+        predictor.learn(ids[step, :n])
     blocks: list[np.ndarray] = [ids[:0, 0]] * len(codes)
     for lane, i in enumerate(order):
         blocks[i] = ids[: lengths[lane], lane]

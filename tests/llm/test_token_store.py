@@ -31,6 +31,16 @@ def test_repeating_ids_cost_little():
     assert len(range_coder.encode_blocks([block], 50_257)[0]) < 0.25 * len(block)
 
 
+def test_the_mix_beats_each_prediction_alone():
+    rng = np.random.default_rng(15)
+    phrases = [rng.integers(0, 3000, rng.integers(2, 9)) for _ in range(150)]
+    block = np.concatenate([phrases[i] for i in np.minimum(rng.geometric(0.03, 1500), 150) - 1])
+    sizes = {orders: len(range_coder.encode_blocks([block], 50_257, orders)[0]) for orders in ((), (1,), (2,), (1, 2))}
+    assert sizes[1, 2] < min(sizes[()], sizes[(1,)], sizes[(2,)])
+    code = range_coder.encode_blocks([block], 50_257, (2,))
+    assert np.array_equal(range_coder.decode_blocks(code, [len(block)], 50_257, (2,))[0], block)
+
+
 def test_store_round_trip(spark, scratch_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rng = random.Random(14)
