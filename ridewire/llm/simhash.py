@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewire.llm.arrow_text import map_texts
-from ridewire.llm.components import connected_components
+from ridewire.llm.components import connected_components, joining_links
 from ridewire.sources.tables import cut_lineage
 
 BITS = 64
@@ -117,13 +117,15 @@ def near_duplicate_groups(
     member has an id. An empty table gives an empty result.
     """
     prints = cut_lineage(fingerprints(docs, shingle_words, id_col, text_col))
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(nodes.select("fingerprint"), max_bits, segments))
-    linked = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = linked.join(smallest, "component").select("fingerprint", "component_id")
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    links = joining_links(near_links(first.select("fingerprint"), max_bits, segments))
+    # Named by its smallest id, a fingerprint tells its whole component that id; those without an id come last.
+    name = F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fingerprint")
+    named = first.select(F.col("fingerprint").alias("of"), name.alias("name"))
+    for end in ("a", "b"):
+        links = links.join(named, F.col(end) == F.col("of")).withColumn(end, F.col("name")).select("a", "b")
+    groups = connected_components(links).select("node.fingerprint", F.col("component.first_id").alias("component_id"))
+    members = first.join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(members, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

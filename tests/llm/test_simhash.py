@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ridewire.llm import simhash
-from ridewire.llm.components import connected_components
+from ridewire.llm.components import connected_components, joining_links
 
 SCHEMA = "doc_id long, text string, component_id string, fingerprint int"
 
@@ -80,3 +80,25 @@ def test_long_chains_become_one_component(spark):
     others = spark.createDataFrame([(100, 101), (101, 100), (200, 200), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(chain.union(others)).collect()}
     assert got == {i: 0 for i in range(60)} | {100: 100, 101: 100}
+
+
+def test_thousands_of_near_copies_bring_few_links(spark):
+    rng = random.Random(8)
+    centre = rng.getrandbits(63)
+    near = sorted({centre ^ sum(1 << b for b in rng.sample(range(63), 2)) for _ in range(3000)})
+    prints = spark.createDataFrame([(v,) for v in near], "fingerprint long")
+    links = simhash.near_links(prints)
+    kept = joining_links(links.coalesce(2)).cache()
+    assert kept.count() <= 2 * len(near) < links.count() / 100
+    assert {r.component for r in connected_components(kept).collect()} == {near[0]}
+
+
+def test_forgotten_nodes_change_no_group(spark, monkeypatch):
+    monkeypatch.setattr("ridewire.llm.components.MAX_REMEMBERED", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        ring = spark.range(40).select(F.col("id").alias("a"), ((F.col("id") * 7 + 1) % 40).alias("b")).coalesce(1)
+        expected = sorted(connected_components(ring).collect())
+        assert sorted(connected_components(joining_links(ring)).collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
