@@ -1,7 +1,8 @@
 """Run a function over whole texts, batch by batch, inside the tasks of a DataFrame.
 
 Spark limits a batch by bytes as well as rows, so very long texts make small batches and
-a task never holds more than one batch of them.
+a task never holds more than one batch of them. Only a slice of a batch is turned into
+Python objects at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SLICE_ROWS = 2000
+
 
 def map_texts(
     docs: DataFrame,
@@ -30,8 +33,9 @@ def map_texts(
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            if batch.num_rows:
+        for whole in rows:
+            for start in range(0, whole.num_rows, SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
                 key, texts = batch.column(0), batch.column(0).field(place) if whole_rows else batch.column(1)
                 texts = texts.cast(pa.binary()) if as_bytes else texts
                 yield pa.RecordBatch.from_pydict({name: key, **run(texts.to_pylist())})

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 WHITE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 JOINED_SPACES = f"{WHITE} {WHITE}|{WHITE} \\z"
 # Texts are encoded in groups of about this many bytes, which bounds the memory of a task.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 
 def tokenizer_file(name: str) -> str:
