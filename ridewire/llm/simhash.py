@@ -96,7 +96,8 @@ def near_links(prints: DataFrame, max_bits: int = 4, segments: int = 3) -> DataF
     probes = prints.select(F.col("fingerprint").alias("b"), F.explode(looked_up).alias("at")).select("b", "at.*")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     same_key = (table["segment"] == probes["segment"]) & (table["key"] == probes["key"])
-    return table.join(probes, same_key & (F.col("a") < F.col("b")) & near).select("a", "b")
+    # Spark takes the size before explode() for the size of a side, and would broadcast far more than fits the driver.
+    return table.hint("merge").join(probes, same_key & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def near_duplicate_groups(

@@ -102,3 +102,9 @@ def test_forgotten_nodes_change_no_group(spark, monkeypatch):
         assert sorted(connected_components(joining_links(ring)).collect()) == expected
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_looked_up_places_are_never_broadcast(spark):
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in range(100)], "fingerprint long").distinct())
+    assert links.collect()  # the plan changes as sizes become known
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
