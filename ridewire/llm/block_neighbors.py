@@ -102,7 +102,8 @@ def nearest_neighbors(
     candidates, count = _blocks(usable.withColumn("place", place).where(F.col("place") <= k + 1).select("id", "v"), candidate_block, "c")
     queries, _ = _blocks(usable.where(is_query), query_block, "q")
     asked = queries.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    tiles = asked.join(candidates, ["c_block", "width"]).select("width", "q_ids", "q_vectors", "c_ids", "c_vectors")
+    # Spark takes the size before explode() for the size of a side, and would broadcast all copies of the query blocks.
+    tiles = asked.hint("merge").join(candidates, ["c_block", "width"]).select("width", "q_ids", "q_vectors", "c_ids", "c_vectors")
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:

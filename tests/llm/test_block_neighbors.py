@@ -36,3 +36,10 @@ def test_few_or_no_vectors(spark):
     got = block_neighbors.nearest_neighbors(two, "id % 2 = 0", 5).collect()
     assert [(r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in got] == [(0, 1, 1, round(math.sqrt(0.5), 9))]
     assert block_neighbors.nearest_neighbors(two.limit(0), "id % 2 = 0").count() == 0
+
+
+def test_query_blocks_are_never_broadcast(spark):
+    rows = [(i, [1.0, float(i)], "", 0) for i in range(200)]
+    found = block_neighbors.nearest_neighbors(spark.createDataFrame(rows, SCHEMA), "id % 2 = 0", query_block=10, candidate_block=10)
+    assert len(found.collect()) == 500  # the plan changes as sizes become known
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
