@@ -450,14 +450,14 @@ def repair_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ride_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride table kept current while the raw table arrives as a stream."""
     root = new_staging_dir(spark, "stream-rides")
-    samples = marts_stream.raw_sample_stream(spark, data_dir, name_glob="ride_samples.parquet")
+    samples = marts_stream.raw_sample_stream(spark, f"{data_dir}/ride_samples.parquet")
     rides_stream.stream_rides(spark, samples, root).awaitTermination()
     return rides_stream.read_rides(spark, root)
 
 
 def _stream_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     root = new_staging_dir(spark, "stream-marts")
-    samples = marts_stream.raw_sample_stream(spark, data_dir, name_glob="ride_samples.parquet")
+    samples = marts_stream.raw_sample_stream(spark, f"{data_dir}/ride_samples.parquet")
     query = marts_stream.stream_daily_marts(spark, samples, f"{root}/training", f"{root}/zone", f"{root}/checkpoint")
     query.awaitTermination()
     return refresh.read_mart(spark, f"{root}/{mart}")

@@ -19,19 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewire.operators import enrich, marts
-from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, table_exists
+from ridewire.sources.tables import RAW_SAMPLES_SCHEMA, is_single_file, table_exists
 
 
-def raw_sample_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw sample table as a file stream: the Parquet files of ``folder``, optionally
-    only those whose names match ``name_glob``."""
-    reader = spark.readStream.schema(RAW_SAMPLES_SCHEMA)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
+def raw_sample_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw sample table as a file stream; ``table`` is a folder of Parquet files or a single one."""
+    reader = spark.readStream.schema(RAW_SAMPLES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if is_single_file(spark, table):  # Spark streams folders only
+        table, name = table.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(table)
 
 
 def stream_daily_marts(spark: SparkSession, samples: DataFrame, training_path: str, zone_path: str,

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import golden
+import pytest
 
+from ridewire import catalog
 from ridewire.operators import enrich, marts
 from ridewire.plans import refresh
 from ridewire.sources.tables import RAW_SAMPLES_SCHEMA
@@ -36,3 +41,13 @@ def test_stream_marts_restart_equals_batch(spark, scratch_dir):
     for mart in ("training", "zone"):
         got = refresh.read_mart(spark, paths[mart]).select(*expected[mart].columns)
         assert _rows(got) == _rows(expected[mart])
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_a_table_of_one_or_many_files(spark, scratch_dir, files):
+    table = f"{scratch_dir}/ride_samples.parquet"
+    written = table if files > 1 else f"{scratch_dir}/written"
+    spark.createDataFrame(golden.rows(), RAW_SAMPLES_SCHEMA).repartition(files).write.parquet(written)
+    if files == 1:
+        shutil.copy(next(Path(written).glob("part-*")), table)
+    assert _rows(catalog.stream_daily_training(spark, scratch_dir)) == _rows(catalog.build_training_table(spark, scratch_dir))
