@@ -51,3 +51,4 @@ def test_streams_read_a_table_of_one_or_many_files(spark, scratch_dir, files):
     if files == 1:
         shutil.copy(next(Path(written).glob("part-*")), table)
     assert _rows(catalog.stream_daily_training(spark, scratch_dir)) == _rows(catalog.build_training_table(spark, scratch_dir))
+    assert _rows(catalog.stream_daily_zone_time(spark, scratch_dir)) == _rows(catalog.build_zone_table(spark, scratch_dir))
