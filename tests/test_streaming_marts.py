@@ -9,7 +9,7 @@ import golden
 import pytest
 
 from ridewire import catalog
-from ridewire.operators import enrich, marts
+from ridewire.operators import enrich, marts, rides
 from ridewire.plans import refresh
 from ridewire.sources.tables import RAW_SAMPLES_SCHEMA
 from ridewire.streaming import marts_stream
@@ -52,3 +52,4 @@ def test_streams_read_a_table_of_one_or_many_files(spark, scratch_dir, files):
         shutil.copy(next(Path(written).glob("part-*")), table)
     assert _rows(catalog.stream_daily_training(spark, scratch_dir)) == _rows(catalog.build_training_table(spark, scratch_dir))
     assert _rows(catalog.stream_daily_zone_time(spark, scratch_dir)) == _rows(catalog.build_zone_table(spark, scratch_dir))
+    assert _rows(catalog.stream_ride_table(spark, scratch_dir)) == _rows(rides.ride_table(spark.read.parquet(table)))
