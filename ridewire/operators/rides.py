@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewire.functions import N_ZONES, age_max_heart_rate, hr_zone, local_date, percent_of_max, speed_fallback, to_local_timestamp
+from ridewire.sources.tables import deal_rows
 
 DAY_SECONDS = 86_400
 # A rider's next sample after a longer pause belongs to a new ride.
@@ -35,7 +36,7 @@ def _with_neighbours(rows: DataFrame, before: int, after: int) -> DataFrame:
     """Rows by day, those of the last ``after`` seconds also in the next day and of the first ``before`` in the previous one."""
     day, in_day = _day_of("second"), F.pmod("second", F.lit(DAY_SECONDS))
     days = F.array(day, F.when(in_day < before, day - 1), F.when(in_day >= DAY_SECONDS - after, day + 1))
-    return rows.withColumn("day", F.explode(F.array_compact(days))).repartition("rider_id", "day")
+    return deal_rows(rows.withColumn("day", F.explode(F.array_compact(days))), "rider_id", "day")
 
 
 def ride_seconds(samples: DataFrame) -> DataFrame:

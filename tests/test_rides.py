@@ -165,3 +165,8 @@ def test_compaction_keeps_rows_and_later_loads(spark, scratch_dir):
     publish_folder(spark, paths.raw, replacement_path(paths.raw))
     finish_stopped_runs(spark, paths)
     assert sorted(map(tuple, loaded_file_index(spark, paths.raw).collect())) == expected
+
+
+def test_samples_are_dealt_to_a_fixed_number_of_tasks(spark):
+    samples = spark.createDataFrame(made_up_samples(), RAW_SAMPLES_SCHEMA)
+    assert "REPARTITION_BY_NUM" in ride_table(samples)._jdf.queryExecution().executedPlan().toString()
