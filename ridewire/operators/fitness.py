@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridewire.functions import N_ZONES
 from ridewire.operators.marts import zone_columns
+from ridewire.sources.tables import deal_rows
 
 # Durations of the power curve in seconds: sprint, minute, five minutes, twenty minutes, hour.
 CURVE_SECONDS = (5, 60, 300, 1200, 3600)
@@ -41,7 +42,7 @@ def power_duration_curve(samples: DataFrame, seconds: Sequence[int] = CURVE_SECO
     early = F.pmod("second", F.lit(CHUNK_SECONDS)) < reach - 1
     days = F.explode(F.when(early, F.array("day", F.col("day") - 1)).otherwise(F.array("day"))).alias("day")
     # Grouping by second after the shuffle by day moves no row a second time.
-    dealt = dated.select("rider_id", days, "second", "power").repartition("rider_id", "day")
+    dealt = deal_rows(dated.select("rider_id", days, "second", "power"), "rider_id", "day")
     by_second = dealt.groupBy("rider_id", "day", "second").agg(F.max("power").alias("power"))
     day = Window.partitionBy("rider_id", "day").orderBy("second")
     so_far = by_second.withColumn("total", F.sum("power").over(day.rowsBetween(Window.unboundedPreceding, 0)))

@@ -46,6 +46,7 @@ def test_power_curve_over_gaps_midnight_and_repeats(spark):
 def test_a_busy_rider_is_spread_by_day(spark):
     days = spark.range(0, 40).selectExpr("id div 100 as rider_id", f"timestamp_seconds({MIDNIGHT} + id * 86400) as timestamp", "id as power")
     plan = power_duration_curve(days)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan  # tasks that Spark doesn't merge
     assert "hashpartitioning(rider_id" in plan and "day" in plan.split("hashpartitioning(rider_id")[-1].split(")")[0]
 
 
