@@ -1,8 +1,8 @@
 """Declared data tests on the derived tables: not-null and per-rider uniqueness.
 
 Each table's not-null checks are one aggregation of ``count_if`` columns; uniqueness
-is a grouped count over (rider, value) whose partial aggregation runs map-side, so a
-repeated value with many rows never gathers in one task.
+is a grouped count over (rider, value). Nearly every sample is a group of its own, so samples
+are dealt out by rider and value first; those without a value spread over all tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewire.sources.tables import deal_rows
+
 # Declared not-null columns of each derived table.
 NOT_NULL_RULES = (
     ("augmented_data", ("file_name", "local_timestamp", "date", "time")),
@@ -47,7 +49,10 @@ def check_not_null(augmented: DataFrame, training: DataFrame, zones: DataFrame)
 
 def _repeated(df: DataFrame, table: str, column: str, keys: tuple[str, ...]) -> DataFrame:
     value = F.col(column)
-    counted = df.where(value.isNotNull()).groupBy(*keys, column).count().where(F.col("count") > 1)
+    filled = df.where(value.isNotNull())
+    if table == "augmented_data":
+        filled = deal_rows(filled.select(*keys, column), *keys, column)
+    counted = filled.groupBy(*keys, column).count().where(F.col("count") > 1)
     # Dates print as yyyy-MM-dd; local times as yyyy-MM-dd HH:mm:ss (fractions dropped).
     text = value.cast("string") if column == "date" else F.substring(value.cast("string"), 1, 19)
     return counted.select(
@@ -102,8 +107,14 @@ def run_data_tests(augmented: DataFrame, training: DataFrame, zones: DataFrame,
     """
     tables = _tables(augmented, training, zones)
     unique_of = dict(UNIQUE_RULES)
+    keys_of = dict.fromkeys(tables, keys) | {"augmented_data": (*keys, "_spread")}
+    time = unique_of["augmented_data"]
+    # Rows without a time are only counted, so they need not meet in one group.
+    spread = augmented.withColumn("_spread", F.when(F.col(time).isNull(), F.monotonically_increasing_id() % 1000))
+    used = dict.fromkeys([*keys_of["augmented_data"], time, *dict(NOT_NULL_RULES)["augmented_data"]])
+    tables["augmented_data"] = deal_rows(spread.select(*used), *keys, time, "_spread")
     parts = [
-        _table_checks(tables[table], table, cols, unique_of[table], keys) for table, cols in NOT_NULL_RULES
+        _table_checks(tables[table], table, cols, unique_of[table], keys_of[table]) for table, cols in NOT_NULL_RULES
     ]
     return reduce(DataFrame.unionByName, parts)
 

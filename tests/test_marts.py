@@ -222,3 +222,14 @@ def test_busy_rider_is_spread_over_tasks(spark):
     assert joined.groupBy("rider_id", "profile_time_zone").count().count() == 2 and joined.count() == 5000
     plan = enrich.join_riders(samples.hint("merge"), riders)._jdf.queryExecution().toString()
     assert "hashpartitioning(rider_id" in plan and "_salt" in plan.split("hashpartitioning(rider_id")[1][:40]
+
+
+def test_checks_deal_samples_to_a_fixed_number_of_tasks(spark):
+    times = [None, None, None, dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 1, 13)]
+    aug = enrich.augment_records(spark.createDataFrame([(1, "a", t, None, None, None, None, None) for t in times], RAW_SAMPLES_SCHEMA))
+    tables = aug, marts.daily_training(aug), marts.daily_zones(enrich.hr_intensity(aug))
+    report = quality.run_data_tests(*tables)
+    found = {(r["column_name"], r["test"]): r["failures"] for r in report.where("table_name = 'augmented_data'").collect()}
+    assert found == {("file_name", "not_null"): 0, ("local_timestamp", "not_null"): 3, ("date", "not_null"): 3, ("time", "not_null"): 3, ("local_timestamp", "unique"): 1}
+    for checks in (report, quality.check_unique(*tables)):
+        assert "REPARTITION_BY_NUM" in checks._jdf.queryExecution().executedPlan().toString()
