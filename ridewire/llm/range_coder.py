@@ -1,143 +1,129 @@
-"""Adaptive coding of token ids: three predictions are mixed and drive an arithmetic coder.
+"""Coding of token ids: three predictions are mixed and drive a range coder.
 
-Each block starts from nothing and learns as it goes. The id that last followed the same two
-ids, the id that last followed the same one, and the frequencies of all ids so far each give
-every id a probability. The coder uses their weighted sum. The weight of a context follows
-how often contexts seen as often as this one were right lately.
+The id that last followed the same two ids, the id that last followed the same one, and the
+frequencies of the block's ids each give every id a probability. The coder uses their weighted
+sum. A block begins with its frequencies and with the weights, which are how often contexts
+seen as often as this one were right in the block.
 
 Blocks are independent, so many of them are coded side by side, one id of each at a time.
+While coding, an id is known by its place among the sorted ids of its block.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 
-# Remembered contexts of one and of two ids.
-CONTEXTS = {1: 4096, 2: 16_384}
-WORD = np.uint64(32)
-LOW_WORD = np.uint64(2**32 - 1)
-# An id seen once weighs this many times as much as a rare one never seen.
-SEEN = 32
-# Above every total frequency of a block, so that each lane's sums lie in a range of their own.
-LANE = 1 << 21
-MAX_BLOCK = 32_768
-# Weights are parts of ONE; shares of the coder's interval are finer by SCALE bits.
-ONE, SCALE = 1 << 16, 12
-# How often a context is taken to be right at first, if it was never seen, seen once, twice, or more often.
-FIRST_RATES = (64, 12_000, 32_000, 50_000)
-
-
-class Context:
-    """The id that last followed each context of ``order`` ids, and how far to trust it."""
-
-    def __init__(self, order: int, lanes: int):
-        self.order, self.size = order, CONTEXTS[order]
-        self.slots = np.zeros(lanes * self.size, np.int32)  # four times the id, plus how often it came: 0 to 3
-        self.rates = np.tile(np.array(FIRST_RATES, np.int64), lanes)
-
-    def guess(self, lane: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The id that each lane expects, and how often such guesses were right, as parts of ``ONE``."""
-        self.at = lane * self.size + (last if self.order == 1 else last * 31 + before * 7) % self.size
-        self.found = self.slots[self.at]
-        self.rate_at = lane * 4 + (self.found & 3)
-        self.rate, self.id = self.rates[self.rate_at], self.found >> 2
-        return self.id, self.rate
-
-    def learn(self, ids: np.ndarray, explained: np.ndarray) -> np.ndarray:
-        """Take in the ids that came; where a longer context ``explained`` them, the rate stays. Returns what is explained now."""
-        right = self.id == ids
-        self.slots[self.at] = np.where(right, self.found + ((self.found & 3) < 3), ids * 4 + 1)
-        self.rates[self.rate_at] += np.where(explained, 0, (right * 65_000 + 16 - self.rate) >> 4)
-        return explained | right
-
-
-class Predictor:
-    """The state of all lanes; lane i codes block i."""
-
-    def __init__(self, lanes: int, vocabulary: int, orders: tuple[int, ...]):
-        # Vocabularies number their entries by frequency, so a small id is likelier before any was seen.
-        self.prior = (1 + 20_000 // (np.arange(vocabulary) + 100)).astype(np.uint32)
-        if int(self.prior.sum()) + SEEN * MAX_BLOCK >= LANE or lanes > 2**32 // LANE:
-            raise ValueError("too many ids or lanes")
-        self.vocabulary, self.lane = vocabulary, np.arange(lanes)
-        self.contexts = [Context(order, lanes) for order in sorted(orders, reverse=True)]
-        self.counts = np.zeros((lanes, vocabulary), np.uint16)
-        self.sums = np.zeros((lanes, vocabulary + 1), np.uint32)
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.step, self.next_sums = 0, 256
-        self._add_up(lanes)
-
-    def _add_up(self, n: int) -> None:
-        """Bring the frequencies of the first ``n`` lanes up to date."""
-        self.sums[:n, 0] = self.lane[:n] * LANE
-        for i in range(n):  # lane by lane, to stay in the processor's cache
-            weights = self.counts[i] * np.uint32(SEEN)
-            weights += self.prior
-            weights[0] += self.sums[i, 0]
-            np.cumsum(weights, dtype=np.uint32, out=self.sums[i, 1:])
-        self.begin = self.lane * LANE
-        self.all = self.sums[:, -1] - self.begin
-
-    def mix(self, n: int) -> np.ndarray:
-        """Weigh the predictions of the first ``n`` lanes for the next id. Returns the total of all shares."""
-        self.n, self.masses, rest = n, [], np.full(n, ONE)
-        for context in self.contexts:
-            guess, rate = context.guess(self.lane[:n], self.last[:n], self.before[:n])
-            weight = rest * rate >> 16
-            rest = rest - weight
-            self.masses.append((guess, weight << SCALE))
-        self.unit = np.maximum((rest << SCALE) // self.all[:n], 1)
-        return self.unit * self.all[:n] + sum(mass for _, mass in self.masses)
-
-    def shares(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Begin and size of the ids' shares: the sums of what each prediction gives to smaller ids, and to the ids."""
-        place = self.lane[: self.n] * (self.vocabulary + 1) + ids
-        sums = self.sums.reshape(-1)
-        start = sums[place]
-        begin, size = self.unit * (start - self.begin[: self.n]), self.unit * (sums[place + 1] - start)
-        for guess, mass in self.masses:
-            begin += mass * (guess < ids)
-            size += mass * (guess == ids)
-        return begin, size
-
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The ids in whose shares the values lie."""
-        plain, ids, guessed = values.copy(), np.zeros(self.n, np.int64), np.zeros(self.n, bool)
-        for guess, mass in self.masses:
-            begin, size = self.shares(guess)
-            plain -= mass * (values >= begin + size)
-            here = (values >= begin) & (values < begin + size)
-            ids[here] = guess[here]
-            guessed |= here
-        rest = np.flatnonzero(~guessed)
-        keys = (self.begin[rest] + plain[rest] // self.unit[rest]).astype(np.uint32)
-        ids[rest] = np.searchsorted(self.sums.reshape(-1), keys, "right") - 1 - rest * (self.vocabulary + 1)
-        return ids
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids that came."""
-        explained = np.zeros(self.n, bool)
-        for context in self.contexts:
-            explained = context.learn(ids, explained)
-        self.counts.reshape(-1)[self.lane[: self.n] * self.vocabulary + ids] += 1
-        self.before[: self.n], self.last[: self.n] = self.last[: self.n], ids
-        self.step += 1
-        if self.step == self.next_sums:
-            self.next_sums *= 2
-            self._add_up(self.n)
-
-
-def _narrow(low: np.ndarray, size: np.ndarray, unit: np.ndarray, begin: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Narrow the intervals of the first lanes to a share. Returns the lanes whose first word is settled, and the words."""
-    n = len(unit)
-    at, left = low[:n] + unit * begin.astype(np.uint64), unit * width.astype(np.uint64)
-    low[:n], size[:n] = at, left
-    same = (at ^ (at + left - np.uint64(1))) <= LOW_WORD
-    done = np.flatnonzero(same | (left <= LOW_WORD))
-    at, left, same = at[done], left[done], same[done]
-    low[done] = at << WORD
-    size[done] = np.minimum(np.where(same, left, -at & LOW_WORD), LOW_WORD) << WORD
-    return done, at >> WORD
+MAX_BLOCK = 16_384
+# Each order has 2**BITS slots for its contexts. A context's slot is the upper bits of a sum of its places times odd
+# factors, by which places far apart are as good as neighbours. The factor of the place before the last stands by order.
+BITS, LAST, BEFORE = 12, 40_503, {1: 0, 2: 24_571}
+# Shares are parts of TOTAL. All numbers of the coder are whole and below 2**53, so floats hold them exactly.
+TOTAL, WORD = 2.0**20, 2.0**24
+# Steps whose shares are worked out together.
+CHUNK = 64
+
+
+class Contexts:
+    """The place that last followed each context, for every order and lane: four times the place, plus how often it came, 0 to 3."""
+
+    def __init__(self, orders: tuple[int, ...], lanes: int):
+        self.slots = np.zeros(len(orders) * lanes << BITS, np.uint16)
+        self.begins = np.arange(len(orders) * lanes).reshape(len(orders), lanes) << BITS
+        self.factors = np.array([BEFORE[order] for order in orders], np.uint16).reshape(-1, 1)
+        self.last = self.before = np.zeros(lanes, np.uint16)
+
+    def keep(self, n: int) -> None:
+        """Go on with the first ``n`` lanes."""
+        self.begins, self.last, self.before = self.begins[:, :n], self.last[:n], self.before[:n]
+
+    def look_up(self) -> np.ndarray:
+        self.at = (self.before * self.factors + self.last * np.uint16(LAST) >> 16 - BITS) + self.begins
+        self.found = self.slots.take(self.at)
+        return self.found
+
+    def learn(self, places: np.ndarray) -> None:
+        """Take in the places of the ids that came."""
+        new = places << 2
+        seen = self.found ^ new  # above 3 if another place was expected
+        seen *= seen < 4
+        seen += 1
+        self.slots[self.at] = np.minimum(seen, 3, out=seen) + new
+        self.before, self.last = self.last, places
+
+
+def _classes(found: np.ndarray) -> np.ndarray:
+    """One number for how often each of the contexts found its id."""
+    if not len(found):
+        return np.zeros(found.shape[1:], np.uint16)
+    seen = found & 3
+    number = seen[0]
+    for one in seen[1:]:
+        number = (number << 2) + one
+    return number
+
+
+def _spans(lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Ranges of steps in which the same first lanes have ids, and how many lanes; ``lengths`` descend."""
+    ends = np.unique(lengths)
+    for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+        yield begin, end, int(np.searchsorted(-lengths, -end, "right"))
+
+
+def _masses(weights: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By context and by lane and class: what a context's id gets, and what each place of the block gets."""
+    room = np.repeat(TOTAL - lengths, weights.shape[2])
+    masses = np.floor(weights.reshape(len(weights), room.size) * room / 256)
+    units = (TOTAL - masses.sum(0)) // np.repeat(lengths, weights.shape[2])
+    return masses.astype(np.float32), units.astype(np.float32)
+
+
+def _shares(
+    places: np.ndarray, counts: np.ndarray, guesses: np.ndarray, masses: np.ndarray, unit: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and size of the ids' shares: the sums of what each prediction gives to smaller ids, and to the ids."""
+    begin, size = unit * places, unit * counts
+    for smaller, same in zip(masses * (guesses < places), masses * (guesses == places)):
+        begin += smaller
+        size += same
+    return begin, size
+
+
+def _place(values: np.ndarray, guesses: np.ndarray, masses: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """The places in whose shares the values lie: what contexts give stands before the place's own share, and is taken out."""
+    begins = unit * guesses
+    for k in reversed(range(len(guesses))):
+        for j in range(k):
+            begins[k] += masses[j] * (guesses[j] < guesses[k])
+        inside = values - begins[k]
+        np.maximum(inside, 0.0, out=inside)
+        np.minimum(inside, masses[k], out=inside)
+        values = values - inside
+    return (values / unit).astype(np.int64)
+
+
+def _pack(ids: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> bytes:
+    numbers = np.concatenate([np.diff(ids, prepend=0), counts]).astype("<u4").view(np.uint8).reshape(-1, 4)
+    packed = zlib.compress(weights.astype(np.uint8).tobytes() + numbers.T.tobytes(), 1)
+    return len(packed).to_bytes(4, "little") + packed
+
+
+def _unpack(code: bytes, n: int, vocabulary: int, weights: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids, their counts, the weights and the coder's words."""
+    end = 4 + int.from_bytes(code[:4], "little")
+    try:
+        head = np.frombuffer(zlib.decompress(code[4:end]), np.uint8)
+    except zlib.error as error:
+        raise ValueError("a block of token ids is damaged") from error
+    numbers = np.ascontiguousarray(head[weights:].reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    steps, counts = numbers.reshape(2, -1)
+    words = np.frombuffer(code[end:], np.uint8)
+    ids = np.cumsum(steps)
+    if counts.sum() != n or ids[-1] >= vocabulary or len(words) % 3:
+        raise ValueError("a block of token ids is damaged")
+    return ids, counts, head[:weights], words.reshape(-1, 3) @ np.array([1.0, 2.0**8, 2.0**16])
 
 
 def encode_blocks(blocks: list[np.ndarray], vocabulary: int, orders: tuple[int, ...] = (1, 2)) -> list[bytes]:
@@ -147,50 +133,116 @@ def encode_blocks(blocks: list[np.ndarray], vocabulary: int, orders: tuple[int,
     """
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     lengths = np.array([len(blocks[i]) for i in order])
-    ids = np.zeros((lengths[0], len(blocks)), np.int64)
+    if lengths[0] > MAX_BLOCK:
+        raise ValueError("a block has too many ids")
+    lanes, classes = len(blocks), 4 ** len(orders)
+    places, counts = (np.zeros((lanes, lengths[0]), np.uint16) for _ in range(2))
+    place_of, count_of, distinct = np.zeros(vocabulary, np.uint16), np.zeros(vocabulary, np.uint16), []
     for lane, i in enumerate(order):
-        ids[: lengths[lane], lane] = blocks[i]
-    predictor = Predictor(len(blocks), vocabulary, orders)
-    low, size = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
-    words, used = np.zeros((len(blocks), lengths[0] + 2), np.uint32), np.zeros(len(blocks), np.int64)
-    for step in range(lengths[0]):
-        n = int(np.searchsorted(-lengths, -step, "left"))
-        total = predictor.mix(n)
-        lanes, settled = _narrow(low, size, size[:n] // total.astype(np.uint64), *predictor.shares(ids[step, :n]))
-        words[lanes, used[lanes]] = settled
-        used[lanes] += 1
-        predictor.learn(ids[step, :n])
-    for word in (low >> WORD, low & LOW_WORD):
-        words[np.arange(len(blocks)), used] = word
-        used += 1
-    codes = [b""] * len(blocks)
+        ids = np.sort(blocks[i])
+        first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        own, count = ids[first], np.diff(first, append=len(ids))
+        place_of[own], count_of[own] = first, count
+        places[lane, : len(ids)], counts[lane, : len(ids)] = place_of[blocks[i]], count_of[blocks[i]]
+        distinct.append((own, count))
+    places, counts = np.ascontiguousarray(places.T), np.ascontiguousarray(counts.T)
+
+    contexts, found = Contexts(orders, lanes), np.zeros((len(orders), lengths[0], lanes), np.uint16)
+    for begin, end, n in _spans(lengths):
+        contexts.keep(n)
+        for step in range(begin, end):
+            found[:, step, :n] = contexts.look_up()
+            contexts.learn(places[step, :n])
+    # Of the contexts that were right, the longest takes the credit.
+    tally = np.zeros((len(orders) + 1, lanes * classes))
+    of_lane = np.arange(lanes) * classes
+    for begin, end, n in _spans(lengths):
+        for a in range(begin, end, CHUNK):
+            chunk = slice(a, min(a + CHUNK, end))
+            part = found[:, chunk, :n]
+            right = np.zeros(part.shape[1:], np.int64)
+            for k in range(len(orders)):
+                right = np.where(part[k] >> 2 == places[chunk, :n], k + 1, right)
+            key = (right * lanes * classes + _classes(part) + of_lane[:n]).ravel()
+            tally += np.bincount(key, minlength=tally.size).reshape(tally.shape)
+    weights = np.floor(255 * tally[1:] / np.maximum(tally.sum(0), 1)).reshape(len(orders), lanes, classes)
+    masses, units = _masses(weights, lengths)
+
+    low, size, ends = np.zeros(lanes), np.full(lanes, WORD * WORD), np.zeros(lanes)
+    words = np.zeros((lanes, lengths[0] + 2), np.uint32)
+    flat, free, used = words.reshape(-1), np.arange(lanes) * words.shape[1], np.zeros(lanes, np.int64)
+    for begin, end, n in _spans(lengths):
+        low, size, free = low[:n], size[:n], free[:n]
+        for a in range(begin, end, CHUNK):
+            chunk = slice(a, min(a + CHUNK, end))
+            guesses = found[:, chunk, :n]
+            key = _classes(guesses) + of_lane[:n]
+            came, often, expected = (x.astype(np.float32) for x in (places[chunk, :n], counts[chunk, :n], guesses >> 2))
+            for start, width in zip(*_shares(came, often, expected, masses.take(key, 1), units.take(key))):
+                unit = np.floor(size * (1 / TOTAL))
+                low, size = low + start * unit, width * unit
+                settled = size < WORD
+                word = np.floor(low * (1 / WORD)) * settled
+                flat[free] = word
+                free = free + settled
+                scale = settled * (WORD - 1) + 1
+                low, size = (low - word * WORD) * scale, size * scale
+        ends[:n], used[:n] = low, free
+    flat[used], flat[used + 1] = ends // WORD, ends % WORD
+    used += 2 - np.arange(lanes) * words.shape[1]
+    while (carry := words >> 24).any():
+        words &= 2**24 - 1
+        words[:, :-1] += carry[:, 1:]
+    codes = [b""] * lanes
     for lane, i in enumerate(order):
-        codes[i] = words[lane, : used[lane]].astype("<u4").tobytes()
+        code = words[lane, : used[lane]].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        codes[i] = _pack(*distinct[lane], weights[:, lane]) + code.tobytes()
     return codes
 
 
+@np.errstate(all="ignore")  # a damaged code can point outside the interval
 def decode_blocks(codes: list[bytes], counts: list[int], vocabulary: int, orders: tuple[int, ...] = (1, 2)) -> list[np.ndarray]:
     """The ids of each block, given its code and how many ids it has."""
     order = sorted(range(len(codes)), key=lambda i: -counts[i])
     lengths = np.array([counts[i] for i in order])
-    words = np.zeros((len(codes), max(map(len, codes)) // 4 + 2), np.uint64)
+    lanes, classes = len(codes), 4 ** len(orders)
+    weights = np.zeros((len(orders), lanes, classes))
+    # For each place of a sorted block: the first place of its id, and how often the id occurs.
+    known, ids_at = np.zeros((lanes, lengths[0]), np.int32), []
+    words = np.zeros((lanes, max(map(len, codes)) // 3 + 2), np.float32)
     for lane, i in enumerate(order):
-        words[lane, : len(codes[i]) // 4] = np.frombuffer(codes[i], "<u4")
-    predictor = Predictor(len(codes), vocabulary, orders)
-    low, size = np.zeros(len(codes), np.uint64), np.full(len(codes), 2**64 - 1, np.uint64)
-    value, used = words[:, 0] << WORD | words[:, 1], np.full(len(codes), 2)
-    ids = np.zeros((lengths[0], len(codes)), np.int64)
-    for step in range(lengths[0]):
-        n = int(np.searchsorted(-lengths, -step, "left"))
-        total = predictor.mix(n).astype(np.uint64)
-        unit = size[:n] // total
-        # A damaged code can point outside the interval.
-        ids[step, :n] = predictor.find(np.minimum((value[:n] - low[:n]) // unit, total - np.uint64(1)).astype(np.int64))
-        lanes, _ = _narrow(low, size, unit, *predictor.shares(ids[step, :n]))
-        value[lanes] = value[lanes] << WORD | words[lanes, np.minimum(used[lanes], words.shape[1] - 1)]
-        used[lanes] += 1
-        predictor.learn(ids[step, :n])
-    blocks: list[np.ndarray] = [ids[:0, 0]] * len(codes)
+        ids, count, head, code = _unpack(codes[i], lengths[lane], vocabulary, len(orders) * classes)
+        weights[:, lane], words[lane, : len(code)] = head.reshape(len(orders), classes), code
+        first = np.cumsum(count) - count
+        known[lane, : lengths[lane]] = np.repeat(first * 2**16 + count, count)
+        ids_at.append(np.repeat(ids, count))
+    masses, units = _masses(weights, lengths)
+
+    contexts, places = Contexts(orders, lanes), np.zeros((lengths[0], lanes), np.uint16)
+    flat, used = words.reshape(-1), np.arange(lanes) * words.shape[1] + 2
+    value, size = words[:, 0].astype(float) * WORD + words[:, 1], np.full(lanes, WORD * WORD)
+    of_lane, of_place = np.arange(lanes) * classes, np.arange(lanes) * lengths[0]
+    for begin, end, n in _spans(lengths):
+        contexts.keep(n)
+        value, size, used, of_lane, of_place = value[:n], size[:n], used[:n], of_lane[:n], of_place[:n]
+        for step in range(begin, end):
+            found = contexts.look_up()
+            key = _classes(found) + of_lane
+            guesses, mass, each = (found >> 2).astype(np.float32), masses.take(key, 1), units.take(key)
+            unit = np.floor(size * (1 / TOTAL))
+            place = _place((value / unit).astype(np.int32).astype(np.float32), guesses, mass, each)
+            both = known.take(of_place + place, mode="clip")
+            came = (both >> 16).astype(np.uint16)
+            start, width = _shares(came.astype(np.float32), (both & 0xFFFF).astype(np.float32), guesses, mass, each)
+            value, size = value - start * unit, width * unit
+            settled = size < WORD
+            scale = settled * (WORD - 1) + 1
+            value, size = value * scale + flat.take(used, mode="clip") * settled, size * scale
+            used = used + settled
+            contexts.learn(came)
+            places[step, :n] = came
+    places = np.ascontiguousarray(places.T)
+    blocks: list[np.ndarray] = [places[0]] * lanes
     for lane, i in enumerate(order):
-        blocks[i] = ids[: lengths[lane], lane]
+        blocks[i] = ids_at[lane].take(places[lane, : lengths[lane]], mode="clip")
     return blocks

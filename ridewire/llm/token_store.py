@@ -20,7 +20,7 @@ from ridewire.llm.range_coder import decode_blocks, encode_blocks
 from ridewire.llm.small_tables import broadcast_if_small
 from ridewire.llm.vocabulary import text_encoder, tokenizer_file
 
-BLOCK_IDS, ROW_BLOCKS = 8192, 400
+BLOCK_IDS, ROW_BLOCKS = 8192, 800
 BLOCK = pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("code", pa.binary())])
 FILE_SCHEMA = (
     "part int, before long, vocabulary int, doc_ids array<long>, doc_lengths array<long>, "

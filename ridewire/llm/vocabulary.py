@@ -159,7 +159,10 @@ class TextEncoder:
         """The ids of texts that may be cut before every space."""
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
-        numbers = self._cache.numbers([f" {w}" for w in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
+        # No word holds a space, so all of them pass to Python as one string, which is much cheaper than one by one.
+        distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py()
+        spaced = list(map(" ".__add__, distinct.split(" ")))[: len(coded.dictionary)]
+        numbers = self._cache.numbers(spaced)[coded.indices.to_numpy()]
         starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
         numbers[starts] = self._cache.numbers(words.flatten().take(pa.array(starts)).to_pylist())
         ids, lengths = self._cache.ids(numbers)

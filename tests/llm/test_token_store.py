@@ -31,6 +31,14 @@ def test_repeating_ids_cost_little():
     assert len(range_coder.encode_blocks([block], 50_257)[0]) < 0.25 * len(block)
 
 
+def test_rare_ids_that_are_frequent_in_a_block_cost_little():
+    rng = np.random.default_rng(16)
+    block = rng.permutation(50_257)[np.minimum(rng.geometric(0.05, 4000), 200)]
+    shares = np.unique(block, return_counts=True)[1] / len(block)
+    entropy = -(shares * np.log2(shares)).sum() * len(block) / 8
+    assert len(range_coder.encode_blocks([block], 50_257)[0]) < 1.15 * entropy
+
+
 def test_the_mix_beats_each_prediction_alone():
     rng = np.random.default_rng(15)
     phrases = [rng.integers(0, 3000, rng.integers(2, 9)) for _ in range(150)]
